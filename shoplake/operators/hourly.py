@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import exact_mean, exact_sum, ratio
 
-HOUR = F.date_trunc("hour", F.col("event_timestamp")).alias("hour")
+
+
+def hour_of(col: str = "event_timestamp"):
+    """The event-time hour bucket (UTC)."""
+    return F.date_trunc("hour", F.col(col)).alias("hour")
 
 # Relative standard error of the approximate distinct counts.
 APPROX_RSD = 0.05
@@ -25,7 +29,7 @@ def revenue_per_hour(silver: DataFrame) -> DataFrame:
     purchases = silver.filter(F.col("event_type") == "purchase")
     n = F.count(F.lit(1))
     return (
-        purchases.groupBy(HOUR)
+        purchases.groupBy(hour_of())
         .agg(
             exact_sum(F.col("price")).alias("total_revenue"),
             n.alias("purchase_count"),
@@ -38,7 +42,7 @@ def revenue_per_hour(silver: DataFrame) -> DataFrame:
 def active_users_per_hour(silver: DataFrame) -> DataFrame:
     """Per hour: exact distinct users, events, and distinct products over all event types."""
     return (
-        silver.groupBy(HOUR)
+        silver.groupBy(hour_of())
         .agg(
             F.countDistinct("user_id").alias("active_users"),
             F.count(F.lit(1)).alias("total_events"),
@@ -62,7 +66,7 @@ def active_users_per_hour_approx(silver: DataFrame) -> DataFrame:
     """
     n = F.count(F.lit(1))
     return (
-        silver.groupBy(HOUR)
+        silver.groupBy(hour_of())
         .agg(
             approx_distinct("user_id", n).alias("active_users"),
             n.alias("total_events"),
@@ -89,7 +93,7 @@ def conversion_rate(silver: DataFrame) -> DataFrame:
     """
     v, c, p = F.col("view_count"), F.col("cart_count"), F.col("purchase_count")
     return (
-        funnel_counts(silver, HOUR)
+        funnel_counts(silver, hour_of())
         .select(
             "hour",
             "view_count",

@@ -84,7 +84,8 @@ _PRICE_VARIANT = T.StructType([T.StructField("price", T.VariantType())])
 def is_json_object(text: Column, typed: Column) -> Column:
     """Whether message text is a JSON object.
 
-    ``typed`` is the typed parse of ``text``.  Its corrupt-record field is empty
+    ``typed`` is the typed parse of ``text``; it is null for blank text.  Its
+    corrupt-record field is empty
     for a well-formed object whose fields all have the expected JSON types.  A
     field of another type (a quoted id, say) also marks the record, so only
     then is the text parsed again with every field read as text, which marks
@@ -92,7 +93,7 @@ def is_json_object(text: Column, typed: Column) -> Column:
     """
     retry = F.from_json(text, _TEXT_SCHEMA, _JSON_OPTIONS).getField(_CORRUPT).isNull()
     return (
-        F.when(text.isNull() | (F.length(text) == 0), F.lit(False))
+        F.when(text.isNull() | (F.length(text) == 0) | typed.isNull(), F.lit(False))
         .when(typed.getField(_CORRUPT).isNull(), F.lit(True))
         .otherwise(retry)
     )
