@@ -255,12 +255,19 @@ def column_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.column_profile(bronze(spark, data_dir), approx=True)
 
 
+def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table as written by the feature run, so profiling reads a stored table."""
+    path = os.path.join(run_dir(spark, "features"), "user_features")
+    jobs.build_user_features_job(silver(spark, data_dir), path)
+    return tables.read_table(spark, path)
+
+
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.summary_stats(user_features(spark, data_dir))
+    return profile.summary_stats(_stored_features(spark, data_dir))
 
 
 def summary_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.summary_stats(user_features(spark, data_dir), approx=True)
+    return profile.summary_stats(_stored_features(spark, data_dir), approx=True)
 
 
 def catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
