@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.typed_ids import typed_id_parses, typed_id_value
-from shoplake.operators.features import FEATURE_COLUMNS
 
 
 def resolve_requests(lookups: DataFrame) -> DataFrame:
@@ -31,7 +30,7 @@ def user_lookup(lookups: DataFrame, features: DataFrame) -> DataFrame:
     """
     feats = features.withColumn("_found", F.lit(True))
     joined = resolve_requests(lookups).join(feats, "user_id", "left")
-    cols = [c for c in FEATURE_COLUMNS if c != "user_id"]
+    cols = [c for c in features.columns if c != "user_id"]
     return joined.select("request_id", _status("_found").alias("status"), "user_id", *cols)
 
 
