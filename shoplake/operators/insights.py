@@ -212,3 +212,49 @@ __all__ = [
     "top_products",
     "top_spenders",
 ]
+
+
+def overview_kpis_from_silver(silver: DataFrame) -> DataFrame:
+    """The same headline row as :func:`overview_kpis`, in one pass over silver.
+
+    A ``rollup`` over the hour gives every hourly value and the all-time totals
+    (including the all-time distinct users) from a single aggregation; the row
+    is then folded from the at most one row per hour.
+    """
+    from shoplake.functions import ratio
+    from shoplake.functions.money import MONEY, exact_mean, exact_sum
+
+    t = F.col("event_type")
+    price = F.when(t == "purchase", F.col("price"))
+    finite = F.when(~(F.isnan(price) | (F.abs(price) == F.lit(float("inf")))), price)
+    n_purchases = F.count_if(t == "purchase")
+    hours = (
+        silver.rollup(F.date_trunc("hour", "event_timestamp").alias("hour"))
+        .agg(
+            F.grouping_id().alias("_total"),
+            n_purchases.alias("purchases"),
+            F.count_if(t == "view").alias("views"),
+            exact_sum(price).alias("revenue"),
+            exact_mean(price, n_purchases).alias("order_value"),
+            F.countDistinct("user_id").alias("users"),
+            F.sum(finite.try_cast(MONEY)).alias("_exact_sum"),
+            F.sum(price).alias("_double_sum"),
+            F.max(F.coalesce(F.isnan(price) | (F.abs(price) == F.lit(float("inf"))), F.lit(False))).alias("_nonfinite"),
+        )
+    )
+    hourly = F.col("_total") == 0
+    in_revenue = hourly & (F.col("purchases") > 0)
+    conversion = ratio(F.col("purchases"), F.col("views"), 2, 100)
+    pooled_ov = F.when(F.col("_nonfinite"), F.try_divide(F.col("_double_sum"), F.col("purchases"))).otherwise(
+        F.try_divide(F.col("_exact_sum"), F.col("purchases")).cast("double"))
+    total = ~hourly
+    return hours.agg(
+        F.coalesce(F.sum(F.when(in_revenue, F.col("revenue"))), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(F.sum(F.when(hourly, F.col("users"))), F.lit(0)).cast("bigint").alias("active_user_hours"),
+        F.coalesce(F.max(F.when(total, F.col("users"))), F.lit(0)).cast("bigint").alias("unique_users"),
+        F.coalesce(F.avg(F.when(hourly, conversion)), F.lit(0.0)).alias("mean_hourly_conversion"),
+        F.coalesce(F.max(F.when(total, F.try_divide(F.col("purchases") * F.lit(100.0), F.col("views")))),
+                   F.lit(0.0)).alias("pooled_conversion"),
+        F.coalesce(F.avg(F.when(in_revenue, F.col("order_value"))), F.lit(0.0)).alias("mean_hourly_order_value"),
+        F.coalesce(F.max(F.when(total, pooled_ov)), F.lit(0.0)).alias("pooled_order_value"),
+    )

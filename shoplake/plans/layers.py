@@ -25,9 +25,20 @@ def landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan has fewer splits than the session has cores.
+
+    Decoding JSON is the costly step, and a file with few row groups would
+    decode in few tasks.  A large input already has many splits and is left
+    as it is, so no extra shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows decoded from the landed messages."""
-    return messages.decode_events(landed(spark, data_dir, "event_messages"))
+    return messages.decode_events(spread(landed(spark, data_dir, "event_messages")))
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,20 +50,6 @@ def latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.latest_events(bronze(spark, data_dir))
 
 
-def read_table_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write evolving bronze rows as per-date part files without all-null columns, then read the folder back."""
-    rows = decode_events_evolving(spark, data_dir)
-    folder = run_dir(spark, "bronze-parts")
-    extra = [c for c in rows.columns if c not in messages.BRONZE_COLUMNS]
-    days = [r.d for r in rows.select(F.to_date("kafka_timestamp").alias("d")).distinct().collect()]
-    for d in days:
-        part = rows.filter(F.to_date("kafka_timestamp") == F.lit(d))
-        filled = part.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in extra]).collect()[0] if extra else {}
-        keep = [c for c in rows.columns if c not in extra or filled[c] > 0]
-        part.select(*[F.col(f"`{c}`") for c in keep]).write.mode("append").parquet(folder)
-    return tables.read_table_folder(spark, folder).select(*[F.col(f"`{c}`") for c in rows.columns])
-
-
 # ---- quality and silver -----------------------------------------------------
 
 
@@ -142,17 +128,16 @@ def tables_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
     s = silver(spark, data_dir)
     jobs.gold_refresh(s, out)
     jobs.build_user_features_job(s, os.path.join(out, "user_features"))
-    names = (*jobs.GOLD_TABLES, "user_features")
-    return jobs.tables_nonempty(spark, {n: os.path.join(out, n) for n in names})
+    paths = {n: os.path.join(out, n) for n in jobs.GOLD_TABLES}
+    paths["build_user_features"] = os.path.join(out, "user_features")
+    return jobs.tables_nonempty(spark, paths)
 
 
 # ---- dashboard --------------------------------------------------------------
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = silver(spark, data_dir)
-    return insights.overview_kpis(s, hourly.revenue_per_hour(s), hourly.active_users_per_hour(s),
-                                  hourly.conversion_rate(s))
+    return insights.overview_kpis_from_silver(silver(spark, data_dir))
 
 
 def metric_trend(spark: SparkSession, data_dir: str) -> DataFrame:

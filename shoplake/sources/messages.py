@@ -172,14 +172,14 @@ def decode_events_evolving(messages: DataFrame, extra_fields: Sequence[str] | No
     """Bronze rows that also carry the payload fields newer app releases add.
 
     Each added field is a nullable text column: the string value, or the JSON
-    text of any other value.  Without ``extra_fields`` the names are discovered
-    from the messages: the known release fields first, in release order, then
-    any others by name.
+    text of any other value.  The known release fields are always present, in
+    release order, so the schema does not depend on which of them a batch
+    happens to hold; other names found in the messages follow, sorted.  A name
+    holding U+FFFD came from bytes that are not UTF-8, so it is not a field.
     """
     if extra_fields is None:
-        found = payload_field_names(messages)
-        known = [n for n in KNOWN_EXTRA_FIELDS if n in found]
-        extra_fields = known + [n for n in found if n not in KNOWN_EXTRA_FIELDS]
+        found = [n for n in payload_field_names(messages) if "\ufffd" not in n]
+        extra_fields = list(KNOWN_EXTRA_FIELDS) + [n for n in found if n not in KNOWN_EXTRA_FIELDS]
     return decode(messages, extra_fields)
 
 

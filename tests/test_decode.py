@@ -92,6 +92,11 @@ def test_evolving_fields(spark):
     assert out[0].session_id is None
     assert out[1].session_id == "s1" and json.loads(out[1].device) == {"os": "x"}
     assert out[2].session_id is None
+    # A field name garbled by bytes that are not UTF-8 (made up for the test) is not a column.
+    garbled = envelope(spark, [b'{"user_i\xff\xfed": 1, "debug_trace": "x"}'])
+    cols = messages.decode_events_evolving(garbled).columns
+    assert cols[-6:] == list(messages.KNOWN_EXTRA_FIELDS)
+    assert not any("\ufffd" in c for c in cols)
 
 
 def test_encode_then_decode_round_trip(spark):

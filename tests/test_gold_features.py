@@ -102,6 +102,10 @@ def test_top_lists_and_kpis(spark, golden):
     assert k.pooled_conversion == pytest.approx(100.0)
     assert k.mean_hourly_order_value == pytest.approx(10.005)
     assert k.pooled_order_value == pytest.approx(35.01 / 3)
+    one_pass = insights.overview_kpis_from_silver(golden).collect()[0]
+    assert tuple(one_pass) == pytest.approx(tuple(k))
+    empty = insights.overview_kpis_from_silver(golden.limit(0)).collect()[0]
+    assert tuple(empty) == (0.0, 0, 0, 0.0, 0.0, 0.0, 0.0)
 
 
 def test_top_list_puts_nan_last(spark):
