@@ -120,15 +120,16 @@ SELECT rule, violations FROM (
     SELECT 5, 'invalid_purchase_price', invalid_purchase_price::BIGINT FROM r
 ) ORDER BY o"""
 
-REVENUE_PER_HOUR_SQL = _with(BRONZE, SILVER) + f"""
+_REVENUE = f"""
 SELECT date_trunc('hour', event_timestamp) AS hour,
        CASE WHEN bool_or(isnan(price) OR isinf(price)) THEN sum(price)
             ELSE round(sum(({_FINITE})::{_MONEY}), 2)::DOUBLE END AS total_revenue,
        count(*)::BIGINT AS purchase_count,
        CASE WHEN bool_or(isnan(price) OR isinf(price)) THEN sum(price) / count(*)
             ELSE {_money(f"sum(({_FINITE})::{_MONEY})", "count(*)")} END AS avg_order_value
-FROM silver WHERE event_type = 'purchase'
+FROM {{src}} WHERE event_type = 'purchase'
 GROUP BY 1 ORDER BY hour DESC"""
+REVENUE_PER_HOUR_SQL = _with(BRONZE, SILVER) + _REVENUE.format(src="silver")
 
 ACTIVE_USERS_PER_HOUR_SQL = _with(BRONZE, SILVER) + """
 SELECT date_trunc('hour', event_timestamp) AS hour, count(DISTINCT user_id)::BIGINT AS active_users,
@@ -136,7 +137,7 @@ SELECT date_trunc('hour', event_timestamp) AS hour, count(DISTINCT user_id)::BIG
 FROM silver GROUP BY 1 ORDER BY hour DESC"""
 
 
-CONVERSION_RATE_SQL = _with(BRONZE, SILVER) + f"""
+_CONVERSION = f"""
 SELECT hour, view_count, cart_count, purchase_count, unique_users,
        {_half_up("100 * cart_count", "view_count", 2)} AS view_to_cart_rate,
        {_half_up("100 * purchase_count", "cart_count", 2)} AS cart_to_purchase_rate,
@@ -147,8 +148,9 @@ FROM (
            count(*) FILTER (WHERE event_type = 'cart')::BIGINT AS cart_count,
            count(*) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchase_count,
            count(DISTINCT user_id)::BIGINT AS unique_users
-    FROM silver GROUP BY 1
+    FROM {{src}} GROUP BY 1
 ) ORDER BY hour DESC"""
+CONVERSION_RATE_SQL = _with(BRONZE, SILVER) + _CONVERSION.format(src="silver")
 
 EVENTS_BY_HOUR_OF_DAY_SQL = _with(BRONZE, SILVER) + """
 SELECT hour(event_timestamp)::INTEGER AS hour_of_day, count(*)::BIGINT AS events
@@ -172,14 +174,44 @@ SELECT minute, count(*)::BIGINT AS events FROM (
 
 _TOP = """
 SELECT row_number() OVER (ORDER BY isnan({v}), {v} DESC, {k})::INTEGER AS rank, {k}, {v}
-FROM (SELECT {k}, coalesce(sum(price), 0.0) AS {v} FROM silver
+FROM (SELECT {k}, coalesce(sum(price), 0.0) AS {v} FROM {src}
       WHERE event_type = 'purchase' {extra} GROUP BY {k})
 ORDER BY rank LIMIT {n}"""
 
 TOP_PRODUCTS_SQL = _with(BRONZE, SILVER) + _TOP.format(
-    k="product_id", v="revenue", extra="AND product_id IS NOT NULL", n=15)
+    k="product_id", v="revenue", extra="AND product_id IS NOT NULL", n=15, src="silver")
 
-TOP_SPENDERS_SQL = _with(BRONZE, SILVER) + _TOP.format(k="user_id", v="total_spent", extra="", n=10)
+TOP_SPENDERS_SQL = _with(BRONZE, SILVER) + _TOP.format(k="user_id", v="total_spent", extra="", n=10, src="silver")
+
+# Default dashboard slice: 2026-02-09 to 2026-02-16, segment 'vip' (spaces stripped, case ignored).
+_SLICE = """
+sliced AS (
+    SELECT * FROM silver
+    WHERE event_timestamp >= TIMESTAMP '2026-02-09 00:00:00' AND event_timestamp < TIMESTAMP '2026-02-16 00:00:00'
+      AND event_type IN ({types})
+      AND user_id IN (SELECT user_id FROM user_segments WHERE lower(trim(segment, ' ')) = 'vip')
+)"""
+
+SLICE_EVENTS_SQL = _with(BRONZE, SILVER, _SLICE.format(types="'view', 'purchase'")) + "\nSELECT * FROM sliced"
+SLICED_REVENUE_PER_HOUR_SQL = _with(BRONZE, SILVER, _SLICE.format(types="'purchase'")) + _REVENUE.format(src="sliced")
+SLICED_CONVERSION_RATE_SQL = (_with(BRONZE, SILVER, _SLICE.format(types="'view', 'cart', 'purchase'"))
+                              + _CONVERSION.format(src="sliced"))
+SLICED_TOP_PRODUCTS_SQL = _with(BRONZE, SILVER, _SLICE.format(types="'purchase'")) + _TOP.format(
+    k="product_id", v="revenue", extra="AND product_id IS NOT NULL", n=15, src="sliced")
+SLICED_TOP_SPENDERS_SQL = _with(BRONZE, SILVER, _SLICE.format(types="'purchase'")) + _TOP.format(
+    k="user_id", v="total_spent", extra="", n=10, src="sliced")
+
+LATEST_EVENTS_SQL = _with(BRONZE) + f"""
+SELECT *, CASE WHEN regexp_full_match(event_timestamp, '{ISO_INSTANT}')
+               THEN timezone('UTC', TRY_CAST(event_timestamp AS TIMESTAMPTZ)) END AS event_time
+FROM bronze ORDER BY event_time DESC NULLS LAST, "partition", "offset" LIMIT 20"""
+
+UNDECODABLE_MESSAGES_SQL = _with(BRONZE) + """
+SELECT topic, "partition", "offset", kafka_key, kafka_timestamp, txt AS raw_value,
+       CASE WHEN value IS NULL THEN 'null_value' WHEN octet_length(value) = 0 THEN 'empty'
+            WHEN json_valid(txt) AND txt NOT IN ('NaN', 'Infinity', '-Infinity') THEN 'not_object'
+            ELSE 'malformed' END AS reason
+FROM objects WHERE obj IS NULL"""
 
 PEAK_PURCHASE_HOUR_SQL = (
     "WITH rev AS (" + REVENUE_PER_HOUR_SQL + ")\n"
@@ -257,4 +289,81 @@ QUERIES = {
     "user_activity_features": USER_ACTIVITY_FEATURES_SQL,
     "user_conversion_features": USER_CONVERSION_FEATURES_SQL,
     "user_purchase_features": USER_PURCHASE_FEATURES_SQL,
+    "slice_events": SLICE_EVENTS_SQL,
+    "sliced_revenue_per_hour": SLICED_REVENUE_PER_HOUR_SQL,
+    "sliced_conversion_rate": SLICED_CONVERSION_RATE_SQL,
+    "sliced_top_products": SLICED_TOP_PRODUCTS_SQL,
+    "sliced_top_spenders": SLICED_TOP_SPENDERS_SQL,
+    "latest_events": LATEST_EVENTS_SQL,
+    "undecodable_messages": UNDECODABLE_MESSAGES_SQL,
 }
+
+
+def _body(statement: str) -> str:
+    """A per-user statement without its shared bronze and silver expressions, for use as a CTE."""
+    prefix = _with(BRONZE, SILVER)
+    assert statement.startswith(prefix)
+    return statement[len(prefix):]
+
+
+def _zero(col: str, dtype: str) -> str:
+    return f"CASE WHEN p.{col} IS NULL OR isnan(p.{col}::DOUBLE) THEN 0 ELSE p.{col} END::{dtype} AS {col}"
+
+
+BUILD_USER_FEATURES_SQL = _with(
+    BRONZE, SILVER,
+    f"act AS ({_body(USER_ACTIVITY_FEATURES_SQL)})",
+    f"conv AS ({_body(USER_CONVERSION_FEATURES_SQL)})",
+    f"pur AS ({_body(USER_PURCHASE_FEATURES_SQL)})",
+) + f"""
+SELECT a.user_id, {_zero("purchases_last_24h", "BIGINT")}, {_zero("total_purchases", "BIGINT")},
+       {_zero("total_revenue", "DOUBLE")}, {_zero("avg_order_value", "DOUBLE")},
+       {_zero("max_purchase_value", "DOUBLE")}, {_zero("min_purchase_value", "DOUBLE")},
+       a.total_events, a.view_count, a.cart_count, a.unique_products, a.activity_span_hours, a.events_per_hour,
+       c.view_to_cart_ratio, c.cart_to_purchase_ratio, c.overall_conversion, a.first_activity, a.last_activity,
+       {_AS_OF} AS feature_timestamp,
+       (CASE WHEN coalesce(p.total_purchases, 0) > 0 THEN 1 ELSE 0 END)::INTEGER AS is_purchaser
+FROM act a LEFT JOIN conv c USING (user_id) LEFT JOIN pur p USING (user_id)"""
+
+_TRAIN_AS_OF = "TIMESTAMP '2026-02-28 00:00:00'"
+
+_LABELS = f"""
+labels AS (
+    SELECT user_id,
+           (max(CASE WHEN event_type = 'purchase' AND event_timestamp > {_TRAIN_AS_OF}
+                      AND event_timestamp <= {_TRAIN_AS_OF} + INTERVAL 48 HOUR THEN 1 ELSE 0 END))::INTEGER AS label,
+           (max(CASE WHEN event_type = 'purchase' AND event_timestamp <= {_TRAIN_AS_OF} THEN 1 ELSE 0 END))::INTEGER
+               AS is_purchaser
+    FROM silver GROUP BY user_id
+    HAVING count(*) FILTER (WHERE event_timestamp <= {_TRAIN_AS_OF}) > 0
+)"""
+
+FORWARD_PURCHASE_LABELS_SQL = _with(BRONZE, SILVER, _LABELS) + "\nSELECT user_id, label, is_purchaser FROM labels"
+
+CLASS_BALANCE_SQL = _with(BRONZE, SILVER, _LABELS) + """
+SELECT label, count(*)::BIGINT AS users, 100.0 * count(*) / sum(count(*)) OVER () AS percent
+FROM labels GROUP BY label ORDER BY label"""
+
+TRAINING_READINESS_SQL = _with(BRONZE, SILVER, _LABELS) + """
+SELECT count(*)::BIGINT AS "rows", count(DISTINCT label)::BIGINT AS classes,
+       count(*) >= 100 AND count(DISTINCT label) = 2 AS ready
+FROM labels"""
+
+TABLE_PROFILE_SQL = _with(BRONZE) + """
+SELECT count(*)::BIGINT AS "rows", 10::BIGINT AS columns,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE 100.0 * (
+           count(*) FILTER (WHERE kafka_key IS NULL) + count(*) FILTER (WHERE user_id IS NULL)
+           + count(*) FILTER (WHERE product_id IS NULL) + count(*) FILTER (WHERE event_type IS NULL)
+           + count(*) FILTER (WHERE price IS NULL OR isnan(price)) + count(*) FILTER (WHERE event_timestamp IS NULL)
+           + count(*) FILTER (WHERE topic IS NULL) + count(*) FILTER (WHERE "partition" IS NULL)
+           + count(*) FILTER (WHERE "offset" IS NULL) + count(*) FILTER (WHERE kafka_timestamp IS NULL)
+       ) / (count(*) * 10) END AS null_cell_percent
+FROM bronze"""
+
+QUERIES.update({
+    "build_user_features": BUILD_USER_FEATURES_SQL,
+    "forward_purchase_labels": FORWARD_PURCHASE_LABELS_SQL,
+    "class_balance": CLASS_BALANCE_SQL,
+    "training_readiness": TRAINING_READINESS_SQL,
+    "table_profile": TABLE_PROFILE_SQL,
+})

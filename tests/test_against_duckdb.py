@@ -9,7 +9,8 @@ import pytest
 from shoplake.plans import duckdb_sql, queries
 
 UNORDERED = {"decode_events", "clean_events", "dedup_events", "user_activity_features", "user_conversion_features",
-             "user_purchase_features"}
+             "user_purchase_features", "build_user_features", "forward_purchase_labels", "slice_events",
+             "undecodable_messages"}
 
 
 def norm(v):
