@@ -177,3 +177,25 @@ def build_user_features_job(silver: DataFrame, path: str, as_of=features.DEFAULT
     n = overwrite_table(features.build_user_features(silver, as_of), path)
     log.info("feature rows written: %d", n)
     return n
+
+
+def daily_run(spark: SparkSession, topic: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The daily run in order: land new messages in bronze, refresh silver and gold, features, model.
+
+    Bronze is appended by the streaming ingest, so a rerun adds only messages
+    not landed before.  Each table step raises on failure and stops the run;
+    a skipped or rejected model does not.  One row per table written.
+    """
+    from shoplake.streaming.ingest import bronze_ingest
+
+    bronze_path = os.path.join(out_dir, "bronze")
+    bronze_ingest(spark, topic, bronze_path, os.path.join(out_dir, "_checkpoints", "bronze"), fmt)
+    bronze = read_table(spark, bronze_path)
+    written = [("bronze", bronze.count())]
+    written += [(r.table_name, r.row_count) for r in scheduled_refresh(bronze, out_dir).collect()]
+    silver = read_table(spark, os.path.join(out_dir, "silver"))
+    written.append(("user_features", build_user_features_job(silver, os.path.join(out_dir, "user_features"))))
+    matrix = model.training_matrix(features.features_with_forward_label(silver))
+    outcome, _ = model_training(matrix, os.path.join(out_dir, "model"))
+    log.info("model %s", outcome.status)
+    return counts_frame(spark, written)

@@ -378,18 +378,7 @@ def user_prediction_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze, silver and gold, features, then training; one row per table written."""
-    out = run_dir(spark, "daily")
-    b = bronze(spark, data_dir)
-    n_bronze = tables.overwrite_table(b, os.path.join(out, "bronze"))
-    b = tables.read_table(spark, os.path.join(out, "bronze"))
-    written = [("bronze", n_bronze)]
-    written += [(r.table_name, r.row_count) for r in jobs.scheduled_refresh(b, out).collect()]
-    s = tables.read_table(spark, os.path.join(out, "silver"))
-    written.append(("user_features", jobs.build_user_features_job(s, os.path.join(out, "user_features"))))
-    matrix = model.training_matrix(features.features_with_forward_label(s))
-    try:
-        jobs.model_training(matrix, os.path.join(out, "model"))
-    except Exception as err:  # a model problem does not fail the table steps
-        jobs.log.warning("model training failed: %s", err)
-    return jobs.counts_frame(spark, written)
+    """Bronze by streaming ingest of the landed topic, silver and gold, features, then training."""
+    from shoplake.plans.layers import table_path
+
+    return jobs.daily_run(spark, table_path(data_dir, "event_messages"), run_dir(spark, "daily"))

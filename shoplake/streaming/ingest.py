@@ -27,6 +27,7 @@ def read_topic(spark: SparkSession, source: str, fmt: str = "parquet", max_files
             reader = reader.option(k, v)
         return reader.load()
     reader = reader.schema(ENVELOPE_SCHEMA)
+    source = _as_stream_path(spark, source)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     for k, v in (options or {}).items():
@@ -34,6 +35,16 @@ def read_topic(spark: SparkSession, source: str, fmt: str = "parquet", max_files
     return reader.load(source)
 
 
+def _as_stream_path(spark: SparkSession, path: str) -> str:
+    """A file stream needs a folder or a glob; a single file becomes a glob matching only that file."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
 def bronze_ingest(spark: SparkSession, source: str, bronze_path: str, checkpoint: str, fmt: str = "parquet",
                   max_files_per_trigger: int | None = None, wait: bool = True,
                   options: dict[str, str] | None = None) -> StreamingQuery:
