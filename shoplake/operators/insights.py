@@ -258,3 +258,69 @@ def overview_kpis_from_silver(silver: DataFrame) -> DataFrame:
         F.coalesce(F.avg(F.when(in_revenue, F.col("order_value"))), F.lit(0.0)).alias("mean_hourly_order_value"),
         F.coalesce(F.max(F.when(total, pooled_ov)), F.lit(0.0)).alias("pooled_order_value"),
     )
+
+
+# Arrival-delay buckets, in report order: (name, upper bound of broker time minus event time, in seconds).
+DELAY_BUCKETS = (
+    ("early", 0),
+    ("under_1_minute", 60),
+    ("up_to_90_minutes", 90 * 60),
+    ("up_to_72_hours", 72 * 3600),
+    ("over_72_hours", None),
+)
+
+
+def arrival_delays(bronze: DataFrame) -> DataFrame:
+    """How late messages reach the broker: rows per delay bucket, their share and the largest delay.
+
+    The delay is broker time minus the parsed event time (rows whose time does
+    not parse are left out); 'early' means a client clock running fast.  This
+    is what a stream's allowed lateness should be chosen from.
+    """
+    et = parse_instant(F.col("event_timestamp"))
+    delay = (F.unix_micros("kafka_timestamp") - F.unix_micros(et)) / F.lit(1e6)
+    bucket = None
+    for order, (name, upper) in enumerate(DELAY_BUCKETS):
+        cond = F.lit(True) if upper is None else (F.col("delay") < F.lit(upper))
+        label = F.struct(F.lit(order).alias("o"), F.lit(name).alias("bucket"))
+        bucket = F.when(cond, label) if bucket is None else bucket.when(cond, label)
+    rows = bronze.select(delay.alias("delay")).filter(F.col("delay").isNotNull())
+    counted = rows.groupBy(bucket.alias("b")).agg(
+        F.count(F.lit(1)).alias("events"), F.max("delay").alias("max_delay_seconds"))
+    w = Window.partitionBy()  # over at most five bucket rows
+    return counted.select(
+        F.col("b.bucket").alias("bucket"), "events",
+        (F.col("events") * F.lit(100.0) / F.sum("events").over(w)).alias("percent"),
+        "max_delay_seconds", F.col("b.o").alias("_o"),
+    ).orderBy("_o").drop("_o")
+
+
+def segment_funnel(silver: DataFrame, segments: DataFrame) -> DataFrame:
+    """Funnel per customer segment: users, events by type, revenue and conversion percentage.
+
+    Segments are compared with spaces stripped and case lowered; a user in
+    several segments counts in each, a repeated assignment once.  The join is
+    on distinct (user, segment) pairs; Spark broadcasts them only under its
+    size threshold, and adaptive execution splits a user with many events.
+    """
+    pairs = (
+        segments.select("user_id", normalize_type(F.col("segment")).alias("segment"))
+        .filter(F.col("segment").isNotNull() & F.col("user_id").isNotNull())
+        .distinct()
+    )
+    from shoplake.functions import exact_sum, ratio
+
+    t = F.col("event_type")
+    joined = silver.join(pairs, "user_id")
+    return (
+        joined.groupBy("segment")
+        .agg(
+            F.countDistinct("user_id").alias("users"),
+            F.count_if(t == "view").alias("views"),
+            F.count_if(t == "cart").alias("carts"),
+            F.count_if(t == "purchase").alias("purchases"),
+            exact_sum(F.when(t == "purchase", F.col("price"))).alias("revenue"),
+        )
+        .withColumn("conversion_rate", ratio(F.col("purchases"), F.col("views"), 2, 100))
+        .orderBy("segment")
+    )

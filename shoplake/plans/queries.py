@@ -168,6 +168,14 @@ def event_type_counts_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.event_type_counts(bronze(spark, data_dir))
 
 
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.arrival_delays(bronze(spark, data_dir))
+
+
+def segment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.segment_funnel(silver(spark, data_dir), landed(spark, data_dir, "user_segments"))
+
+
 def _slice(spark: SparkSession, data_dir: str, types) -> DataFrame:
     return insights.slice_events(silver(spark, data_dir), landed(spark, data_dir, "user_segments"), types=types)
 

@@ -123,3 +123,26 @@ def test_slice_semi_join(spark, golden):
                                 "vip").collect()
     assert sorted((r.user_id, r.event_type) for r in out) == [(1, "purchase"), (1, "purchase"), (1, "view")]
     assert insights.slice_events(golden, seg, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 3), [], "vip").count() == 0
+
+
+def test_arrival_delay_buckets(spark):
+    import datetime as _dt
+
+    base = _dt.datetime(2026, 2, 2, 12, 0, 0)
+    delays = [-5, 10, 59, 60, 3600, 5400, 5401, 72 * 3600 + 1]
+    rows = [(base + _dt.timedelta(seconds=d), (base).strftime("%Y-%m-%dT%H:%M:%S") + "Z") for d in delays]
+    rows.append((base, "nope"))
+    bronze = spark.createDataFrame(rows, "kafka_timestamp timestamp, event_timestamp string")
+    out = [(r.bucket, r.events, r.max_delay_seconds) for r in insights.arrival_delays(bronze).collect()]
+    assert out == [("early", 1, -5.0), ("under_1_minute", 2, 59.0), ("up_to_90_minutes", 3, 5400.0),
+                   ("up_to_72_hours", 1, 5401.0), ("over_72_hours", 1, 72 * 3600 + 1.0)]
+
+
+def test_segment_funnel(spark, golden):
+    seg = spark.createDataFrame([(1, " VIP"), (1, "vip"), (1, "new"), (2, "new"), (3, None), (9, "vip")],
+                                "user_id bigint, segment string")
+    out = {r.segment: r for r in insights.segment_funnel(golden, seg).collect()}
+    assert set(out) == {"new", "vip"}
+    assert (out["vip"].users, out["vip"].views, out["vip"].carts, out["vip"].purchases) == (1, 1, 1, 2)
+    assert out["vip"].revenue == 30.01 and out["vip"].conversion_rate == 200.0
+    assert (out["new"].users, out["new"].views, out["new"].purchases) == (2, 3, 2)

@@ -114,3 +114,27 @@ def test_table_folder_merges_schemas_and_refuses_logs(spark, tmp_path):
     os.makedirs(os.path.join(folder, "_delta_log"))
     with pytest.raises(tables.TransactionLogFolderError):
         tables.read_table_folder(spark, folder)
+
+
+def test_sketch_counts_exact_when_small(spark):
+    from pyspark.sql import functions as F
+
+    from shoplake.operators import hourly
+
+    # Hour h holds h + 1 distinct users, each seen twice.
+    rows = spark.range(0, 150).select(
+        F.col("id").alias("h"), F.explode(F.sequence(F.lit(0), F.col("id"))).alias("u"))
+    rows = rows.union(rows).select(
+        (F.col("u") * 7919 + 5).alias("user_id"), F.col("u").alias("product_id"), F.lit("view").alias("event_type"),
+        F.lit(0.0).alias("price"),
+        (F.lit("2024-01-01 00:00:00").cast("timestamp") + F.make_dt_interval(F.lit(0), F.col("h"))).alias(
+            "event_timestamp"))
+    approx = {r.hour: r for r in hourly.active_users_per_hour_approx(rows).collect()}
+    exact = {r.hour: r for r in hourly.active_users_per_hour(rows).collect()}
+    assert approx.keys() == exact.keys()
+    for h, r in exact.items():
+        a = approx[h]
+        assert a.total_events == r.total_events
+        if r.active_users <= 100:
+            assert (a.active_users, a.unique_products_viewed) == (r.active_users, r.unique_products_viewed)
+        assert abs(a.active_users - r.active_users) <= 0.15 * r.active_users
