@@ -260,13 +260,14 @@ def overview_kpis_from_silver(silver: DataFrame) -> DataFrame:
     )
 
 
-# Arrival-delay buckets, in report order: (name, upper bound of broker time minus event time, in seconds).
+# Arrival-delay buckets, in report order: (name, bound on broker time minus event time in seconds,
+# whether the bound itself belongs to the bucket).
 DELAY_BUCKETS = (
-    ("early", 0),
-    ("under_1_minute", 60),
-    ("up_to_90_minutes", 90 * 60),
-    ("up_to_72_hours", 72 * 3600),
-    ("over_72_hours", None),
+    ("early", 0, False),
+    ("under_1_minute", 60, False),
+    ("up_to_90_minutes", 90 * 60, True),
+    ("up_to_72_hours", 72 * 3600, True),
+    ("over_72_hours", None, False),
 )
 
 
@@ -280,8 +281,11 @@ def arrival_delays(bronze: DataFrame) -> DataFrame:
     et = parse_instant(F.col("event_timestamp"))
     delay = (F.unix_micros("kafka_timestamp") - F.unix_micros(et)) / F.lit(1e6)
     bucket = None
-    for order, (name, upper) in enumerate(DELAY_BUCKETS):
-        cond = F.lit(True) if upper is None else (F.col("delay") < F.lit(upper))
+    for order, (name, upper, inclusive) in enumerate(DELAY_BUCKETS):
+        if upper is None:
+            cond = F.lit(True)
+        else:
+            cond = (F.col("delay") <= F.lit(upper)) if inclusive else (F.col("delay") < F.lit(upper))
         label = F.struct(F.lit(order).alias("o"), F.lit(name).alias("bucket"))
         bucket = F.when(cond, label) if bucket is None else bucket.when(cond, label)
     rows = bronze.select(delay.alias("delay")).filter(F.col("delay").isNotNull())
