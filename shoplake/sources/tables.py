@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TRANSACTION_LOG = "_delta_log"
 
@@ -33,16 +34,26 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
-def read_table_folder(spark: SparkSession, path: str) -> DataFrame:
+def read_table_folder(spark: SparkSession, path: str, expected: T.StructType | None = None) -> DataFrame:
     """Read every Parquet part file of a folder as one table, merging drifting schemas by name.
 
-    A column missing from a file reads as null there.  Names starting with
-    ``_`` or ``.`` are not data.  A folder with a transaction log is refused,
-    since its folder also holds files of superseded versions.
+    A column missing from a file reads as null there.  With ``expected``, the
+    result has exactly those columns in that order, and one that no file
+    holds reads as null throughout.  Names starting with ``_`` or ``.`` are
+    not data.  A folder with a transaction log is refused, since its folder
+    also holds files of superseded versions.
     """
     if has_transaction_log(spark, path):
         raise TransactionLogFolderError(f"{path} holds a {TRANSACTION_LOG} folder; read it with its table format")
-    return spark.read.option("mergeSchema", "true").parquet(path)
+    df = spark.read.option("mergeSchema", "true").parquet(path)
+    if expected is None:
+        return df
+    present = set(df.columns)
+    return df.select(*[
+        F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) if f.name in present
+        else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in expected.fields
+    ])
 
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",

@@ -111,6 +111,9 @@ def test_table_folder_merges_schemas_and_refuses_logs(spark, tmp_path):
     spark.createDataFrame([(2,)], "a bigint").write.mode("append").parquet(folder)
     got = sorted((r.a, r.extra) for r in tables.read_table_folder(spark, folder).collect())
     assert got == [(1, "x"), (2, None)]
+    expected = "a bigint, extra string, never string"
+    full = tables.read_table_folder(spark, folder, spark.createDataFrame([], expected).schema)
+    assert full.columns == ["a", "extra", "never"] and full.filter("never IS NOT NULL").count() == 0
     os.makedirs(os.path.join(folder, "_delta_log"))
     with pytest.raises(tables.TransactionLogFolderError):
         tables.read_table_folder(spark, folder)
