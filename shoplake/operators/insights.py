@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions import normalize_type, parse_instant, strip_spaces
+from shoplake.functions import normalize_type, parse_instant
 
 
 def _nan_safe_sum(col: Column) -> Column:
@@ -197,23 +197,6 @@ def slice_events(
     return rows.join(segment_members(segments, segment), "user_id", "left_semi")
 
 
-__all__ = [
-    "event_type_counts",
-    "events_by_hour_of_day",
-    "events_per_minute",
-    "ingest_summary",
-    "latest_events",
-    "metric_trend",
-    "overview_kpis",
-    "peak_purchase_hour",
-    "segment_members",
-    "slice_events",
-    "strip_spaces",
-    "top_products",
-    "top_spenders",
-]
-
-
 def overview_kpis_from_silver(silver: DataFrame) -> DataFrame:
     """The same headline row as :func:`overview_kpis`, in one pass over silver.
 

@@ -94,15 +94,3 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-__all__ = [
-    "TransactionLogFolderError",
-    "append_table",
-    "has_transaction_log",
-    "overwrite_table",
-    "read_table",
-    "read_table_folder",
-    "table_exists",
-    "table_files",
-]
