@@ -367,3 +367,95 @@ QUERIES.update({
     "training_readiness": TRAINING_READINESS_SQL,
     "table_profile": TABLE_PROFILE_SQL,
 })
+
+_RULES = """
+ruled AS (
+    SELECT *, list_filter([
+        CASE WHEN user_id IS NULL THEN 'null_user_id' END,
+        CASE WHEN event_type IS NOT NULL AND lower(trim(event_type, ' ')) NOT IN ('view', 'cart', 'purchase')
+             THEN 'invalid_event_type' END,
+        CASE WHEN product_id IS NULL THEN 'null_product_id' END,
+        CASE WHEN price < 0 AND NOT isnan(price) THEN 'negative_price' END,
+        CASE WHEN lower(trim(event_type, ' ')) = 'purchase' AND (price IS NULL OR (price <= 0 AND NOT isnan(price)))
+             THEN 'invalid_purchase_price' END], lambda r: r IS NOT NULL) AS broken_rules
+    FROM bronze
+)"""
+
+QUARANTINE_EVENTS_SQL = _with(BRONZE, _RULES) + "\nSELECT * FROM ruled WHERE len(broken_rules) > 0"
+
+DEDUP_EVENTS_NORMALIZED_SQL = _with(BRONZE) + f"""
+SELECT kafka_key, user_id, product_id, event_type, price, event_timestamp, topic, "partition", "offset",
+       kafka_timestamp
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY user_id, product_id, lower(trim(event_type, ' ')), instant,
+                     CASE WHEN instant IS NULL THEN event_timestamp END
+        ORDER BY kafka_timestamp, "partition", "offset") AS copy_no
+    FROM (SELECT *, CASE WHEN regexp_full_match(event_timestamp, '{ISO_INSTANT}')
+                         THEN timezone('UTC', TRY_CAST(event_timestamp AS TIMESTAMPTZ)) END AS instant FROM bronze)
+) WHERE copy_no = 1"""
+
+OVERVIEW_KPIS_SQL = _with(
+    BRONZE, SILVER,
+    "rev AS (" + _REVENUE.format(src="silver") + ")",
+    "act AS (SELECT date_trunc('hour', event_timestamp) AS hour, count(DISTINCT user_id) AS active_users "
+    "FROM silver GROUP BY 1)",
+    "conv AS (" + _CONVERSION.format(src="silver") + ")",
+) + f"""
+SELECT coalesce((SELECT sum(total_revenue) FROM rev), 0.0) AS total_revenue,
+       coalesce((SELECT sum(active_users) FROM act), 0)::BIGINT AS active_user_hours,
+       (SELECT count(DISTINCT user_id) FROM silver)::BIGINT AS unique_users,
+       coalesce((SELECT avg(overall_conversion_rate) FROM conv), 0.0) AS mean_hourly_conversion,
+       coalesce((SELECT CASE WHEN count(*) FILTER (WHERE event_type = 'view') = 0 THEN 0.0
+                             ELSE 100.0 * count(*) FILTER (WHERE event_type = 'purchase')
+                                  / count(*) FILTER (WHERE event_type = 'view') END FROM silver), 0.0)
+           AS pooled_conversion,
+       coalesce((SELECT avg(avg_order_value) FROM rev), 0.0) AS mean_hourly_order_value,
+       coalesce((SELECT CASE WHEN count(*) = 0 THEN 0.0
+                             WHEN bool_or(isnan(price) OR isinf(price)) THEN sum(price) / count(*)
+                             ELSE (sum(({_FINITE})::{_MONEY}) / count(*))::DOUBLE END
+                 FROM silver WHERE event_type = 'purchase'), 0.0) AS pooled_order_value"""
+
+_BRONZE_COLUMNS = [("kafka_key", "string"), ("user_id", "bigint"), ("product_id", "bigint"),
+                   ("event_type", "string"), ("price", "double"), ("event_timestamp", "string"),
+                   ("topic", "string"), ("partition", "int"), ("offset", "bigint"),
+                   ("kafka_timestamp", "timestamp")]
+
+
+def _empty_sql(col: str, dtype: str) -> str:
+    return f'("{col}" IS NULL OR isnan("{col}"))' if dtype == "double" else f'"{col}" IS NULL'
+
+
+def _filled_sql(col: str, dtype: str) -> str:
+    return f'CASE WHEN NOT isnan("{col}") THEN "{col}" END' if dtype == "double" else f'"{col}"'
+
+
+COLUMN_PROFILE_SQL = _with(BRONZE) + "\n" + "\nUNION ALL\n".join(
+    f"SELECT {i + 1}::INTEGER AS position, '{c}' AS column_name, '{t}' AS data_type, "
+    f"count(*) FILTER (WHERE {_empty_sql(c, t)})::BIGINT AS nulls, "
+    f"count(*) FILTER (WHERE NOT ({_empty_sql(c, t)}))::BIGINT AS non_nulls, "
+    f"count(DISTINCT {_filled_sql(c, t)})::BIGINT AS distinct_values FROM bronze"
+    for i, (c, t) in enumerate(_BRONZE_COLUMNS)
+) + "\nORDER BY position"
+
+_NUMERIC_FEATURES = ["user_id", "purchases_last_24h", "total_purchases", "total_revenue", "avg_order_value",
+                     "max_purchase_value", "min_purchase_value", "total_events", "view_count", "cart_count",
+                     "unique_products", "activity_span_hours", "events_per_hour", "view_to_cart_ratio",
+                     "cart_to_purchase_ratio", "overall_conversion", "is_purchaser"]
+_FEATURE_POSITIONS = [1, *range(2, 17), 20]
+
+SUMMARY_STATS_SQL = "WITH feats AS (" + BUILD_USER_FEATURES_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT {pos}::INTEGER AS position, '{c}' AS column_name, count(v)::BIGINT AS count, avg(v) AS mean, "
+    f"stddev_samp(v) AS stddev, min(v) AS min, quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, "
+    f"quantile_cont(v, 0.75) AS q75, max(v) AS max "
+    f"FROM (SELECT CASE WHEN isnan(\"{c}\"::DOUBLE) THEN NULL ELSE \"{c}\"::DOUBLE END AS v FROM feats)"
+    for pos, c in zip(_FEATURE_POSITIONS, _NUMERIC_FEATURES)
+) + "\nORDER BY position"
+
+QUERIES.update({
+    "quarantine_events": QUARANTINE_EVENTS_SQL,
+    "dedup_events_normalized": DEDUP_EVENTS_NORMALIZED_SQL,
+    "overview_kpis": OVERVIEW_KPIS_SQL,
+    "column_profile": COLUMN_PROFILE_SQL,
+    "summary_stats": SUMMARY_STATS_SQL,
+})

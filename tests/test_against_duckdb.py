@@ -10,12 +10,14 @@ from shoplake.plans import duckdb_sql, queries
 
 UNORDERED = {"decode_events", "clean_events", "dedup_events", "user_activity_features", "user_conversion_features",
              "user_purchase_features", "build_user_features", "forward_purchase_labels", "slice_events",
-             "undecodable_messages"}
+             "undecodable_messages", "quarantine_events", "dedup_events_normalized"}
 
 
 def norm(v):
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, float):
-        return "NaN" if math.isnan(v) else round(v, 9)
+        return "NaN" if math.isnan(v) else float(f"{v:.12g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
