@@ -11,10 +11,15 @@ from shoplake.functions import EVENT_TYPES, normalize_type
 RULE_NAMES = ("null_user_id", "invalid_event_type", "null_product_id", "negative_price", "invalid_purchase_price")
 
 
-def rules() -> list[tuple[str, Column]]:
+# An optional sixth rule, off by default: prices that are NaN or infinite.
+FINITE_PRICE_RULE = "non_finite_price"
+
+
+def rules(finite_price: bool = False) -> list[tuple[str, Column]]:
     """Each rule as (name, predicate that is true on a violating bronze row).
 
     NaN is neither below nor at most zero, and a null type breaks no type rule.
+    With ``finite_price`` a sixth rule flags NaN and infinite prices.
     """
     t = normalize_type(F.col("event_type"))
     price = F.col("price")
@@ -24,37 +29,38 @@ def rules() -> list[tuple[str, Column]]:
         ("null_product_id", F.col("product_id").isNull()),
         ("negative_price", price < 0),
         ("invalid_purchase_price", (t == "purchase") & (price.isNull() | (price <= 0))),
-    ]
+    ] + ([(FINITE_PRICE_RULE, F.isnan(price) | (F.abs(price) == F.lit(float("inf"))))] if finite_price else [])
 
 
-def broken_rules() -> Column:
+def broken_rules(finite_price: bool = False) -> Column:
     """Names of the rules a row breaks, in report order; empty when it breaks none."""
-    return F.array_compact(F.array(*[F.when(pred, F.lit(name)) for name, pred in rules()]))
+    return F.array_compact(F.array(*[F.when(pred, F.lit(name)) for name, pred in rules(finite_price)]))
 
 
-def breaks_any() -> Column:
+def breaks_any(finite_price: bool = False) -> Column:
     """True when a row breaks at least one rule."""
     out = F.lit(False)
-    for _, pred in rules():
+    for _, pred in rules(finite_price):
         out = out | F.coalesce(pred, F.lit(False))
     return out
 
 
-def quality_report(bronze: DataFrame) -> DataFrame:
+def quality_report(bronze: DataFrame, finite_price: bool = False) -> DataFrame:
     """One row per rule with the number of bronze rows breaking it (one scan, one aggregate)."""
-    counts = bronze.agg(*[F.count_if(F.coalesce(pred, F.lit(False))).alias(name) for name, pred in rules()])
-    stacked = ", ".join(f"'{name}', `{name}`" for name in RULE_NAMES)
-    return counts.selectExpr(f"stack({len(RULE_NAMES)}, {stacked}) AS (rule, violations)")
+    chosen = rules(finite_price)
+    counts = bronze.agg(*[F.count_if(F.coalesce(pred, F.lit(False))).alias(name) for name, pred in chosen])
+    stacked = ", ".join(f"'{name}', `{name}`" for name, _ in chosen)
+    return counts.selectExpr(f"stack({len(chosen)}, {stacked}) AS (rule, violations)")
 
 
-def quarantine_events(bronze: DataFrame) -> DataFrame:
+def quarantine_events(bronze: DataFrame, finite_price: bool = False) -> DataFrame:
     """Every bronze row breaking a rule, with ``broken_rules`` listing them."""
-    return bronze.withColumn("broken_rules", broken_rules()).filter(F.size("broken_rules") > 0)
+    return bronze.withColumn("broken_rules", broken_rules(finite_price)).filter(F.size("broken_rules") > 0)
 
 
-def passing_rows(bronze: DataFrame) -> DataFrame:
+def passing_rows(bronze: DataFrame, finite_price: bool = False) -> DataFrame:
     """Bronze rows that break no rule."""
-    return bronze.filter(~breaks_any())
+    return bronze.filter(~breaks_any(finite_price))
 
 
 class QualityError(RuntimeError):

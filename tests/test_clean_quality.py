@@ -55,6 +55,10 @@ def test_nan_price_breaks_no_price_rule(spark):
     v = '{"user_id": 1, "product_id": 2, "event_type": "purchase", "price": NaN, "timestamp": "2024-01-01"}'
     bronze = messages.decode_events(envelope(spark, [v]))
     assert quality.quarantine_events(bronze).count() == 0
+    flagged = quality.quarantine_events(bronze, finite_price=True).collect()
+    assert [list(r.broken_rules) for r in flagged] == [["non_finite_price"]]
+    report = quality.quality_report(bronze, finite_price=True).collect()
+    assert [(r.rule, r.violations) for r in report][-1] == ("non_finite_price", 1)
 
 
 def test_quality_report_on_empty_input(spark):
