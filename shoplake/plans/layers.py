@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.operators import clean, features, hourly
 from shoplake.session import use_utc
@@ -30,10 +31,14 @@ def spread(df: DataFrame) -> DataFrame:
 
     Decoding JSON is the costly step, and a file with few row groups would
     decode in few tasks.  A large input already has many splits and is left
-    as it is, so no extra shuffle is added at scale.
+    as it is, so no extra shuffle is added at scale.  Rows are placed by a
+    hash of all their columns, which is deterministic on retry without the
+    local sort a round-robin split needs.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
