@@ -105,6 +105,18 @@ def scheduled_refresh(bronze: DataFrame, out_dir: str) -> DataFrame:
     return counts_frame(spark, written)
 
 
+class ModelRejectedError(RuntimeError):
+    """The new model's metrics are missing or its test accuracy is below the gate."""
+
+
+def require_accepted(gate: DataFrame) -> float:
+    """Raise unless the gate row accepts the model; return its accuracy."""
+    row = gate.collect()[0]
+    if not row.accepted:
+        raise ModelRejectedError(f"model rejected: accuracy {row.accuracy}")
+    return row.accuracy
+
+
 @dataclass
 class TrainingOutcome:
     status: str  # "skipped", "rejected" or "accepted"
@@ -147,9 +159,10 @@ def model_training(matrix: DataFrame, model_dir: str, run_date: dt.date | None =
         "accuracy", "precision", "recall", "f1", F.lit(auc).alias("auc"), "n_train", "n_test", "n_features",
         F.lit(run_date).cast("date").alias("training_date"),
     )
-    gate = model.model_gate(metrics, spark).collect()[0]
-    if not gate.accepted:
-        log.warning("model rejected: accuracy %s", gate.accuracy)
+    try:
+        require_accepted(model.model_gate(metrics, spark))
+    except ModelRejectedError as err:
+        log.warning("%s; the previous model stays in place", err)
         return TrainingOutcome("rejected", result, fitted, split), result
     save_model(fitted, result, scored, model_dir)
     return TrainingOutcome("accepted", result, fitted, split), result

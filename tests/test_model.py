@@ -113,3 +113,14 @@ def test_class_balance(spark):
     df = spark.createDataFrame([(1, 0), (2, 0), (3, 1), (4, 0)], "user_id bigint, label int")
     out = [(r.label, r.users, r.percent) for r in model.class_balance(df).collect()]
     assert out == [(0, 3, 75.0), (1, 1, 25.0)]
+
+
+def test_gate_rejects_missing_or_low_accuracy(spark):
+    from shoplake.plans import jobs
+
+    low = spark.createDataFrame([(0.4,)], "accuracy double")
+    ok = spark.createDataFrame([(0.5,)], "accuracy double")
+    assert model.model_gate(ok, spark).collect()[0].accepted is True
+    for metrics in (low, None):
+        with pytest.raises(jobs.ModelRejectedError):
+            jobs.require_accepted(model.model_gate(metrics, spark))
