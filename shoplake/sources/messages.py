@@ -153,19 +153,30 @@ def decode_events(messages: DataFrame) -> DataFrame:
     return decode(messages)
 
 
-def payload_field_names(messages: DataFrame) -> list[str]:
+# More distinct payload field names than this is taken as a broken producer, not a schema.
+MAX_PAYLOAD_FIELDS = 1000
+
+
+def payload_field_names(messages: DataFrame, max_fields: int = MAX_PAYLOAD_FIELDS) -> list[str]:
     """Top-level field names, besides the event fields, found in any object value.
 
     This is a distributed distinct over the key names; only the list of names,
-    a schema, reaches the driver.
+    a schema, reaches the driver.  Spark's key lister gives up on an object
+    holding a bare NaN or Infinity, so such an object is listed again with
+    those tokens read as null.  More than ``max_fields`` names is refused.
     """
     text = utf8_text(F.col("value"))
+    finite = F.regexp_replace(text, r"(:\s*)-?(NaN|Infinity)", "$1null")
     keys = (
-        messages.select(F.explode(F.json_object_keys(text)).alias("k"))
+        messages.select(F.explode(F.coalesce(F.json_object_keys(text), F.json_object_keys(finite))).alias("k"))
         .filter(~F.col("k").isin(*EVENT_FIELDS))
         .distinct()
+        .limit(max_fields + 1)
     )
-    return sorted(r.k for r in keys.collect())
+    names = sorted(r.k for r in keys.collect())
+    if len(names) > max_fields:
+        raise ValueError(f"more than {max_fields} distinct payload field names; refusing to widen bronze")
+    return names
 
 
 def decode_events_evolving(messages: DataFrame, extra_fields: Sequence[str] | None = None) -> DataFrame:
@@ -175,10 +186,12 @@ def decode_events_evolving(messages: DataFrame, extra_fields: Sequence[str] | No
     text of any other value.  The known release fields are always present, in
     release order, so the schema does not depend on which of them a batch
     happens to hold; other names found in the messages follow, sorted.  A name
-    holding U+FFFD came from bytes that are not UTF-8, so it is not a field.
+    holding U+FFFD came from bytes that are not UTF-8, so it is not a field,
+    and names of bronze columns are not repeated.
     """
     if extra_fields is None:
-        found = [n for n in payload_field_names(messages) if "\ufffd" not in n]
+        taken = set(BRONZE_COLUMNS) | {_CORRUPT}
+        found = [n for n in payload_field_names(messages) if "\ufffd" not in n and n not in taken]
         extra_fields = list(KNOWN_EXTRA_FIELDS) + [n for n in found if n not in KNOWN_EXTRA_FIELDS]
     return decode(messages, extra_fields)
 

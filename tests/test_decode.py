@@ -97,6 +97,10 @@ def test_evolving_fields(spark):
     cols = messages.decode_events_evolving(garbled).columns
     assert cols[-6:] == list(messages.KNOWN_EXTRA_FIELDS)
     assert not any("\ufffd" in c for c in cols)
+    # A field seen only next to a NaN price, and one named like a bronze column.
+    odd = envelope(spark, ['{"user_id": 1, "price": NaN, "coupon": "A"}', '{"user_id": 2, "topic": "x"}'])
+    cols = messages.decode_events_evolving(odd).columns
+    assert cols.count("topic") == 1 and cols[-1] == "coupon"
 
 
 def test_encode_then_decode_round_trip(spark):
