@@ -459,3 +459,46 @@ QUERIES.update({
     "column_profile": COLUMN_PROFILE_SQL,
     "summary_stats": SUMMARY_STATS_SQL,
 })
+
+
+def _re2_class(chars: str) -> str:
+    return "[" + "".join(f"\\x{{{ord(c):x}}}" for c in chars) + "]"
+
+
+def _user_lookup_sql() -> str:
+    from shoplake.functions.typed_ids import ASCII_DIGITS, DIGITS, SPACES
+
+    space, digit = _re2_class(SPACES), _re2_class(DIGITS)
+    digits_literal = DIGITS.replace("'", "''")
+    feats = BUILD_USER_FEATURES_SQL[BUILD_USER_FEATURES_SQL.index("\nSELECT a.user_id"):]
+    cols = ", ".join(f"f.{c}" for c in (
+        "purchases_last_24h", "total_purchases", "total_revenue", "avg_order_value", "max_purchase_value",
+        "min_purchase_value", "total_events", "view_count", "cart_count", "unique_products", "activity_span_hours",
+        "events_per_hour", "view_to_cart_ratio", "cart_to_purchase_ratio", "overall_conversion", "first_activity",
+        "last_activity", "feature_timestamp", "is_purchaser"))
+    return _with(
+        BRONZE, SILVER,
+        f"act AS ({_body(USER_ACTIVITY_FEATURES_SQL)})",
+        f"conv AS ({_body(USER_CONVERSION_FEATURES_SQL)})",
+        f"pur AS ({_body(USER_PURCHASE_FEATURES_SQL)})",
+        f"feats AS ({feats})",
+        f"""req AS (
+    SELECT request_id, regexp_replace(user_input, '^{space}+|{space}+$', '', 'g') AS s FROM lookup_requests
+)""",
+        f"""parsed AS (
+    SELECT request_id, coalesce(regexp_full_match(s, '[+-]?{digit}(_?{digit})*'), false) AS ok,
+           CASE WHEN regexp_full_match(s, '[+-]?{digit}(_?{digit})*')
+                THEN TRY_CAST(ltrim(translate(replace(s, '_', ''), '{digits_literal}', '{ASCII_DIGITS}'), '+') AS BIGINT)
+                END AS user_id
+    FROM req
+)""",
+    ) + f"""
+SELECT p.request_id,
+       CASE WHEN NOT p.ok THEN 'invalid_input' WHEN f.user_id IS NULL THEN 'not_found' ELSE 'found' END AS status,
+       p.user_id, {cols}
+FROM parsed p LEFT JOIN feats f ON p.user_id = f.user_id
+ORDER BY p.request_id"""
+
+
+USER_LOOKUP_SQL = _user_lookup_sql()
+QUERIES["user_lookup"] = USER_LOOKUP_SQL
