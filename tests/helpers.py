@@ -9,7 +9,10 @@ T0 = dt.datetime(2026, 2, 2, 0, 0, 0)
 
 
 def envelope(spark, values, keys=None, partition=0, start_offset=0):
-    """Envelope rows for raw message values (bytes, str or dict), one second apart in broker time."""
+    """Envelope rows for raw message values (bytes, str or dict), one second apart in broker time.
+
+    Every message built here is made up for the tests.
+    """
     rows = []
     for i, v in enumerate(values):
         if isinstance(v, dict):

@@ -8,7 +8,7 @@ BASE = event()  # a valid view message
 
 
 def dirty_cases():
-    # Each case changes one field of a valid message.
+    # Made up for the test: each case corrupts one field of a valid message.
     return [
         ("padded upper type", event(event_type=" VIEW "), [], True),
         ("tab before type", event(event_type="\tview"), ["invalid_event_type"], False),

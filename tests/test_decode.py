@@ -52,6 +52,7 @@ def test_decode_matches_python_json_on_dirty_table(spark, odd_dir):
 
 
 def test_field_types_and_non_objects(spark):
+    # Deliberately broken messages, made up for the test.
     values = [
         event(user_id="7"),                      # quoted id: null
         event(user_id=7.0),                      # decimal id: null
@@ -76,6 +77,7 @@ def test_field_types_and_non_objects(spark):
 
 
 def test_undecodable_reasons(spark):
+    # Made-up values: valid objects, blanks, broken JSON, non-objects and a byte that is not UTF-8.
     values = ['{"a": 1}', "{}", None, b"", "   ", "{bad", '"view"', "[1]", "null", "42", b"\xff"]
     out = messages.undecodable_messages(envelope(spark, values)).orderBy("offset").collect()
     assert [(r.offset, r.reason) for r in out] == [
