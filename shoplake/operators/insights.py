@@ -183,6 +183,9 @@ def slice_events(
 ) -> DataFrame:
     """Silver rows in [start, end), of the given types, from users in a segment.
 
+    On stored silver with an ``event_date`` partition column only the dates
+    of the range are read.
+
     The segment is a semi join on distinct member ids, so a user listed twice
     does not repeat events.  The member list is a deduplicated id column, and
     Spark broadcasts it only when its measured size is under the broadcast
@@ -191,6 +194,9 @@ def slice_events(
     types = list(types)
     t = F.col("event_timestamp")
     rows = silver.filter((t >= _ts(start)) & (t < _ts(end)))
+    if "event_date" in silver.columns:
+        # Stored silver is partitioned by event date: name the dates so the scan prunes partitions.
+        rows = rows.filter(F.col("event_date").between(F.to_date(_ts(start)), F.to_date(_ts(end))))
     rows = rows.filter(F.col("event_type").isin(*types)) if types else rows.filter(F.lit(False))
     if segment is None or segments is None:
         return rows

@@ -44,3 +44,19 @@ def test_segment_scan_is_pruned_and_filtered(spark, small_dir):
     seg_scan = [line for line in plan.split("\n") if "user_segments" in line][0]
     assert "PushedFilters" in seg_scan and "IsNotNull(user_id)" in seg_scan
     assert "ReadSchema: struct<user_id:bigint,segment:string>" in seg_scan
+
+
+def test_slice_prunes_stored_date_partitions(spark, tmp_path):
+    import datetime as dt
+
+    from helpers import GOLDEN, silver_frame
+    from shoplake.operators import insights
+
+    path = str(tmp_path / "silver")
+    silver_frame(spark, GOLDEN).withColumn("event_date", F.to_date("event_timestamp")).write.partitionBy(
+        "event_date").parquet(path)
+    stored = spark.read.parquet(path)
+    sliced = insights.slice_events(stored, None, dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 3), ["purchase"], None)
+    plan = executed(sliced)
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert [r.user_id for r in sliced.collect()] == [3]
