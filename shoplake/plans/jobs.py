@@ -199,11 +199,11 @@ def daily_run(spark: SparkSession, topic: str, out_dir: str, fmt: str = "parquet
     not landed before.  Each table step raises on failure and stops the run;
     a skipped or rejected model does not.  One row per table written.
     """
-    from shoplake.streaming.ingest import bronze_ingest
+    from shoplake.streaming.ingest import bronze_ingest, read_bronze
 
     bronze_path = os.path.join(out_dir, "bronze")
     bronze_ingest(spark, topic, bronze_path, os.path.join(out_dir, "_checkpoints", "bronze"), fmt)
-    bronze = read_table(spark, bronze_path)
+    bronze = read_bronze(spark, bronze_path)
     written = [("bronze", bronze.count())]
     written += [(r.table_name, r.row_count) for r in scheduled_refresh(bronze, out_dir).collect()]
     silver = read_table(spark, os.path.join(out_dir, "silver"))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.session import use_utc
-from shoplake.sources.messages import ENVELOPE_SCHEMA, decode_events
+from collections.abc import Sequence
+
+from shoplake.sources.messages import ENVELOPE_SCHEMA, decode
 
 
 def read_topic(spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None,
@@ -45,24 +48,50 @@ def _as_stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+# Storage column of bronze: the micro-batch that landed a row.
+BATCH_COLUMN = "ingest_batch"
+
+
+def land_batch(batch: DataFrame, batch_id: int, bronze_path: str, extra_fields: Sequence[str] = ()) -> None:
+    """Decode one micro-batch and store it as the bronze partition of that batch.
+
+    Replaying a batch after a failure overwrites only its own partition, so the
+    table never holds a batch twice.
+    """
+    (decode(batch, extra_fields).withColumn(BATCH_COLUMN, F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BATCH_COLUMN).parquet(bronze_path))
+
+
 def bronze_ingest(spark: SparkSession, source: str, bronze_path: str, checkpoint: str, fmt: str = "parquet",
                   max_files_per_trigger: int | None = None, wait: bool = True,
-                  options: dict[str, str] | None = None) -> StreamingQuery:
+                  options: dict[str, str] | None = None, extra_fields: Sequence[str] = ()) -> StreamingQuery:
     """Decode every message and append it to bronze, resuming from ``checkpoint``.
 
-    The file sink commits each micro-batch in its own log, so a restart after a
-    stop neither loses nor repeats rows, and a restart with no new data adds
-    nothing.  Nothing is filtered or deduplicated here.  The trigger processes
-    what is available and stops; a scheduler restarts it.
+    The stream itself carries only the envelope; each micro-batch is decoded
+    and stored as its own partition, replaced whole on a replay, so a restart
+    after a stop neither loses nor repeats rows and a restart with no new data
+    adds nothing.  Since decoding happens inside the batch, ``extra_fields``
+    (payload fields of newer app releases) can be added under the same
+    checkpoint; older partitions read back with nulls there.  Nothing is
+    filtered or deduplicated here.  The trigger processes what is available and
+    stops; a scheduler restarts it.
     """
-    stream = decode_events(read_topic(spark, source, fmt, max_files_per_trigger, options))
+    stream = read_topic(spark, source, fmt, max_files_per_trigger, options)
+    fields = tuple(extra_fields)
     query = (
-        stream.writeStream.format("parquet")
-        .outputMode("append")
+        stream.writeStream.foreachBatch(lambda df, bid: land_batch(df, bid, bronze_path, fields))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start(bronze_path)
+        .start()
     )
     if wait:
         query.awaitTermination()
     return query
+
+
+def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """The landed bronze rows, all batches, with columns merged across batches."""
+    from shoplake.sources.tables import read_table_folder
+
+    return read_table_folder(spark, bronze_path).drop(BATCH_COLUMN)
