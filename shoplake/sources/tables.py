@@ -80,15 +80,6 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     writer.save(path)
 
 
-def table_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per data file of a table: path, size and modification time."""
-    df = read_table(spark, path)
-    return df.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("modified"),
-    ).distinct()
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -107,8 +107,8 @@ def test_catalog_and_preview(spark):
 
 def test_table_folder_merges_schemas_and_refuses_logs(spark, tmp_path):
     folder = str(tmp_path / "parts")
-    spark.createDataFrame([(1, "x")], "a bigint, extra string").write.mode("append").parquet(folder)
-    spark.createDataFrame([(2,)], "a bigint").write.mode("append").parquet(folder)
+    tables.append_table(spark.createDataFrame([(1, "x")], "a bigint, extra string"), folder)
+    tables.append_table(spark.createDataFrame([(2,)], "a bigint"), folder)
     got = sorted((r.a, r.extra) for r in tables.read_table_folder(spark, folder).collect())
     assert got == [(1, "x"), (2, None)]
     expected = "a bigint, extra string, never string"
