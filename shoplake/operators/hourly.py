@@ -106,3 +106,38 @@ def conversion_rate(silver: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("hour").desc())
     )
+
+
+def hourly_summary(silver: DataFrame) -> DataFrame:
+    """Every hourly measure of the three gold tables, from one aggregation of silver."""
+    t = F.col("event_type")
+    price = F.when(t == "purchase", F.col("price"))
+    purchases = F.count_if(t == "purchase")
+    return silver.groupBy(hour_of()).agg(
+        exact_sum(price).alias("total_revenue"),
+        purchases.alias("purchase_count"),
+        exact_mean(price, purchases).alias("avg_order_value"),
+        F.countDistinct("user_id").alias("active_users"),
+        F.count(F.lit(1)).alias("total_events"),
+        F.countDistinct("product_id").alias("unique_products_viewed"),
+        F.count_if(t == "view").alias("view_count"),
+        F.count_if(t == "cart").alias("cart_count"),
+    )
+
+
+def gold_from_summary(summary: DataFrame) -> dict[str, DataFrame]:
+    """The three hourly tables as projections of :func:`hourly_summary` (store the summary first)."""
+    v, c, p = F.col("view_count"), F.col("cart_count"), F.col("purchase_count")
+    newest = F.col("hour").desc()
+    return {
+        "revenue_per_hour": summary.filter(p > 0)
+        .select("hour", "total_revenue", "purchase_count", "avg_order_value").orderBy(newest),
+        "active_users_per_hour": summary.select("hour", "active_users", "total_events", "unique_products_viewed")
+        .orderBy(newest),
+        "conversion_rate": summary.select(
+            "hour", "view_count", "cart_count", "purchase_count", F.col("active_users").alias("unique_users"),
+            ratio(c, v, 2, 100).alias("view_to_cart_rate"),
+            ratio(p, c, 2, 100).alias("cart_to_purchase_rate"),
+            ratio(p, v, 2, 100).alias("overall_conversion_rate"),
+        ).orderBy(newest),
+    }

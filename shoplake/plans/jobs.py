@@ -61,12 +61,16 @@ def silver_refresh(bronze: DataFrame, silver_path: str, quarantine_path: str) ->
 
 
 def gold_refresh(silver: DataFrame, gold_dir: str) -> list[tuple[str, int]]:
-    """Recompute and overwrite the three hourly tables; rows written per table."""
-    tables = {
-        "revenue_per_hour": hourly.revenue_per_hour(silver),
-        "active_users_per_hour": hourly.active_users_per_hour(silver),
-        "conversion_rate": hourly.conversion_rate(silver),
-    }
+    """Recompute and overwrite the three hourly tables; rows written per table.
+
+    One aggregation of silver gives every hourly measure; it is stored once
+    (one row per hour) and the three tables are projections of it, so silver is
+    read once rather than three times.
+    """
+    spark = silver.sparkSession
+    staging = os.path.join(gold_dir, "_hourly_summary")
+    overwrite_table(hourly.hourly_summary(silver), staging)
+    tables = hourly.gold_from_summary(read_table(spark, staging))
     return [(name, overwrite_table(df, os.path.join(gold_dir, name))) for name, df in tables.items()]
 
 

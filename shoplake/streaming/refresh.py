@@ -54,12 +54,12 @@ def refresh_batch(batch: DataFrame, batch_id: int, out_dir: str) -> dict[str, in
     silver = clean.clean_events(touched).withColumn("event_date", F.to_date("event_timestamp"))
     _overwrite_partitions(silver, paths["silver"], "event_date")
     day_silver = spark.read.parquet(paths["silver"]).filter(F.col("event_date").isin(dates)).drop("event_date")
-    gold = {
-        "revenue_per_hour": hourly.revenue_per_hour(day_silver),
-        "active_users_per_hour": hourly.active_users_per_hour(day_silver),
-        "conversion_rate": hourly.conversion_rate(day_silver),
-    }
-    for name, df in gold.items():
+    # One aggregation of the touched dates gives all hourly measures; the three tables are projections of it.
+    summary_path = os.path.join(out_dir, "_hourly_summary")
+    _overwrite_partitions(hourly.hourly_summary(day_silver).withColumn("event_date", F.to_date("hour")),
+                          summary_path, "event_date")
+    summary = spark.read.parquet(summary_path).filter(F.col("event_date").isin(dates)).drop("event_date")
+    for name, df in hourly.gold_from_summary(summary).items():
         _overwrite_partitions(df.withColumn("event_date", F.to_date("hour")), paths[name], "event_date")
     return counts
 

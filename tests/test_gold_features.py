@@ -146,3 +146,22 @@ def test_segment_funnel(spark, golden):
     assert (out["vip"].users, out["vip"].views, out["vip"].carts, out["vip"].purchases) == (1, 1, 1, 2)
     assert out["vip"].revenue == 30.01 and out["vip"].conversion_rate == 200.0
     assert (out["new"].users, out["new"].views, out["new"].purchases) == (2, 3, 2)
+
+
+def test_gold_from_one_summary_equals_separate_tables(spark, odd_dir):
+    from collections import Counter
+
+    from shoplake.plans import queries
+
+    silver = queries.clean_events(spark, odd_dir).cache()
+    derived = hourly.gold_from_summary(hourly.hourly_summary(silver))
+    separate = {"revenue_per_hour": hourly.revenue_per_hour(silver),
+                "active_users_per_hour": hourly.active_users_per_hour(silver),
+                "conversion_rate": hourly.conversion_rate(silver)}
+
+    def bag(df):
+        return Counter(tuple("NaN" if isinstance(v, float) and v != v else v for v in r) for r in df.collect())
+
+    for name, df in separate.items():
+        assert derived[name].columns == df.columns
+        assert bag(derived[name]) == bag(df), name
