@@ -63,14 +63,24 @@ def user_features(spark: SparkSession, data_dir: str, as_of=features.DEFAULT_AS_
     return features.build_user_features(silver(spark, data_dir), as_of)
 
 
-def layer_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The queryable layers by name, in catalog order."""
-    s = silver(spark, data_dir)
-    return {
-        "bronze": bronze(spark, data_dir),
-        "silver": s,
-        "revenue_per_hour": hourly.revenue_per_hour(s),
-        "active_users_per_hour": hourly.active_users_per_hour(s),
-        "conversion_rate": hourly.conversion_rate(s),
-        "user_features": features.build_user_features(s),
-    }
+def build_layers(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Write the layers in pipeline order, each read from the one stored before it, and return them as stored.
+
+    Bronze is decoded once; silver is cleaned from stored bronze; the hourly
+    tables come from one hourly summary of stored silver, and the features
+    from stored silver too.
+    """
+    from shoplake.plans import jobs
+    from shoplake.sources.tables import overwrite_table, read_table
+
+    path = {name: os.path.join(out_dir, name) for name in
+            ("bronze", "silver", "revenue_per_hour", "active_users_per_hour", "conversion_rate", "user_features")}
+    overwrite_table(bronze(spark, data_dir), path["bronze"])
+    overwrite_table(clean.clean_events(read_table(spark, path["bronze"])), path["silver"])
+    stored_silver = read_table(spark, path["silver"])
+    jobs.gold_refresh(stored_silver, out_dir)
+    jobs.build_user_features_job(stored_silver, path["user_features"])
+    out = {name: read_table(spark, p) for name, p in path.items()}
+    for name in ("revenue_per_hour", "active_users_per_hour", "conversion_rate"):
+        out[name] = out[name].orderBy(F.col("hour").desc())
+    return out

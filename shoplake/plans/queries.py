@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import catalog, clean, features, hourly, insights, lookup, model, profile, quality
 from shoplake.plans import jobs
-from shoplake.plans.layers import bronze, gold, landed, layer_tables, silver, user_features
+from shoplake.plans.layers import bronze, build_layers, gold, landed, silver, user_features
 from shoplake.session import run_dir
 from shoplake.sources import messages, tables
 
@@ -263,8 +263,12 @@ def summary_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.summary_stats(_stored_features(spark, data_dir), approx=True)
 
 
+def _stored_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return build_layers(spark, data_dir, run_dir(spark, "layers"))
+
+
 def catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.catalog_listing(layer_tables(spark, data_dir))
+    return catalog.catalog_listing(_stored_layers(spark, data_dir))
 
 
 def table_digest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,14 +278,12 @@ def table_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 def adhoc_query(spark: SparkSession, data_dir: str) -> DataFrame:
     sql = ("SELECT hour, total_revenue, purchase_count FROM revenue_per_hour "
            "WHERE avg_order_value > 50 ORDER BY total_revenue DESC, hour")
-    return catalog.adhoc_query(spark, sql, layer_tables(spark, data_dir))
+    return catalog.adhoc_query(spark, sql, _stored_layers(spark, data_dir))
 
 
 def layer_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "layers")
-    built = layer_tables(spark, data_dir)
-    for name, df in built.items():
-        tables.overwrite_table(df, os.path.join(out, name))
+    built = build_layers(spark, data_dir, out)
     time_cols = {"bronze": "kafka_timestamp", "silver": "ingestion_timestamp", "revenue_per_hour": "hour",
                  "active_users_per_hour": "hour", "conversion_rate": "hour", "user_features": "feature_timestamp"}
     return catalog.layer_freshness(spark, {n: (os.path.join(out, n), time_cols[n]) for n in built})
