@@ -8,7 +8,7 @@ from shoplake.sources import messages
 
 
 def python_decode(value):
-    """Reference decoding of one message value with the standard json module."""
+    """Plain decoding of one message value with the standard json module, for comparison."""
     if value is None:
         return (None,) * 5
     text = bytes(value).decode("utf-8", "replace")
