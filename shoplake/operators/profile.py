@@ -169,30 +169,30 @@ def _exact_quartiles(cells: DataFrame, stats: DataFrame, probes: list[float]) ->
     )
     # Bounded: one row per numeric column and quartile.
     joined = cells.join(F.broadcast(brackets), "position")
-    below = joined.groupBy("position", "q").agg(F.count_if(F.col("v") < F.col("lo")).alias("below"))
-    inside = (
-        joined.filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-        .groupBy("position", "q", "v")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    w = Window.partitionBy("position", "q").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    v, lo, hi = F.col("v"), F.col("lo"), F.col("hi")
+    # One aggregate: per (column, quartile), a count per distinct value inside the bracket, and the number of
+    # values below it (carried on the row whose in-bracket value is null).
+    grouped = joined.groupBy("position", "q", "rank", F.when((v >= lo) & (v <= hi), v).alias("vin")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(v < lo).alias("nb"))
+    per_target = Window.partitionBy("position", "q")
+    running = per_target.orderBy("vin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
-        inside.join(below, ["position", "q"])
-        .withColumn("upto", F.col("below") + F.sum("n").over(w))
+        grouped.withColumn("below", F.sum("nb").over(per_target))
+        .filter(F.col("vin").isNotNull())
+        .withColumn("upto", F.col("below") + F.sum("n").over(running))
         .withColumn("from", F.col("upto") - F.col("n"))
-        .join(brackets.select("position", "q", "rank"), ["position", "q"])
     )
     # Values at ranks floor(rank) and floor(rank) + 1, counted from 0.
     k = F.floor("rank")
-    at = ranked.groupBy("position", "q").agg(
-        F.min(F.when((F.col("from") <= k) & (k < F.col("upto")), F.col("v"))).alias("v0"),
-        F.min(F.when((F.col("from") <= k + 1) & (k + 1 < F.col("upto")), F.col("v"))).alias("v1"),
-        F.first("rank").alias("rank"),
+    at = ranked.groupBy("position", "q", "rank").agg(
+        F.min(F.when((F.col("from") <= k) & (k < F.col("upto")), F.col("vin"))).alias("v0"),
+        F.min(F.when((F.col("from") <= k + 1) & (k + 1 < F.col("upto")), F.col("vin"))).alias("v1"),
     )
     frac = F.col("rank") - F.floor("rank")
     value = F.when(frac == 0, F.col("v0")).otherwise(F.col("v0") + (F.col("v1") - F.col("v0")) * frac)
-    quart = at.groupBy("position").pivot("q", list(QUARTILES)).agg(F.first(value))
-    quart = quart.select("position", *[F.col(f"`{q}`").alias(f"q{int(q * 100)}") for q in QUARTILES])
+    quart = at.groupBy("position").agg(*[
+        F.max(F.when(F.col("q") == F.lit(q), value)).alias(f"q{int(q * 100)}") for q in QUARTILES
+    ])
     return stats.drop("_probe").join(quart, "position", "left")
 
 
