@@ -31,6 +31,15 @@ def rule_counts(bronze: DataFrame) -> dict[str, int]:
     return {r.rule: int(r.violations) for r in quality.quality_report(bronze).collect()}
 
 
+def quarantine_undecodable(messages_df: DataFrame, path: str) -> int:
+    """Write every message whose value is not a JSON object, with its raw text and reason, to a quarantine table."""
+    from shoplake.sources.messages import undecodable_messages
+
+    n = overwrite_table(undecodable_messages(messages_df), path)
+    log.info("undecodable messages quarantined: %d", n)
+    return n
+
+
 def silver_refresh_strict(bronze: DataFrame, silver_path: str) -> DataFrame:
     """Check all of bronze; write silver only when no rule is broken, else fail without writing."""
     counts = rule_counts(bronze)

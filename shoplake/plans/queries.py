@@ -31,7 +31,10 @@ def decode_events_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def undecodable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.undecodable_messages(landed(spark, data_dir, "event_messages"))
+    """Undecodable messages, written to a quarantine table and read back from it."""
+    path = os.path.join(run_dir(spark, "undecodable"), "undecodable_messages")
+    jobs.quarantine_undecodable(landed(spark, data_dir, "event_messages"), path)
+    return tables.read_table(spark, path)
 
 
 def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
