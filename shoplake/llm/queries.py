@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import byte_bpe, fingerprints, language_id, packing, pii, quality_rules, toxicity, url_rules
+from shoplake.llm import byte_bpe, fingerprints, language_id, near_duplicates, packing, pii, quality_rules, toxicity, url_rules
 from shoplake.llm.storage import stored
 
 
@@ -99,3 +99,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shingle count and near-duplicate group of every document."""
+    return near_duplicates.near_duplicate_groups(read(spark, data_dir, "documents"))
