@@ -182,16 +182,24 @@ def has_letter(block: words.TextBlock) -> np.ndarray:
 
 
 def identify_languages(
-    docs: DataFrame, network: ByteNetwork, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    network: ByteNetwork,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """The likeliest language of every whole text.
 
     Every window of a text is scored and the log-probabilities are averaged.
-    Returns one row per input row: the id column, ``lang_pred`` and ``score``
-    (0 to 1).  A null text, or one without a letter, is ``und`` with score 0.
-    Other columns are left out.
+    Returns one row per input row: the id column, the columns of ``keep``,
+    ``lang_pred`` and ``score`` (0 to 1).  A null text, or one without a
+    letter, is ``und`` with score 0.  Other columns are left out.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    schema = docs.select(id_col, *keep).schema
+    carried = [f"_c{i}" for i in range(len(schema))]
+    rows = docs.select(
+        *[F.col(field.name).alias(name) for field, name in zip(schema, carried, strict=True)], F.col(text_col).alias("text")
+    )
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*network.languages, UNKNOWN], object)
@@ -208,12 +216,13 @@ def identify_languages(
             if langs:
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("id"),
+                        *[batch.column(name) for name in carried],
                         pa.array(names[np.concatenate(langs)], pa.string()),
                         pa.array(np.concatenate(scores), pa.float64()),
                     ],
-                    names=["id", "lang_pred", "score"],
+                    names=[*carried, "lang_pred", "score"],
                 )
 
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, lang_pred string, score double"
-    return rows.mapInArrow(identify, schema).withColumnRenamed("id", id_col)
+    types = ", ".join(f"{name} {field.dataType.simpleString()}" for field, name in zip(schema, carried, strict=True))
+    found = rows.mapInArrow(identify, f"{types}, lang_pred string, score double")
+    return found.select(*[F.col(n).alias(f.name) for f, n in zip(schema, carried, strict=True)], "lang_pred", "score")

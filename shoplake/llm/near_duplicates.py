@@ -392,3 +392,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     named = grouped.join(firsts, "component", "left")
     first = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("id"))
     return named.select(F.col("id").alias(id_col), "n_shingles", first.alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates: the one with the smallest id.
+
+    Of repeated rows with that id one stays.  All columns are kept.
+    """
+    groups = near_duplicate_groups(docs, id_col, text_col)
+    chosen = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_chosen"))
+    left = docs.join(chosen.distinct(), F.col(id_col).eqNullSafe(F.col("_chosen")), "left_semi")
+    return left.withColumn("_text", F.xxhash64(text_col)).dropDuplicates([id_col, "_text"]).drop("_text")

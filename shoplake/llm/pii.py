@@ -229,13 +229,19 @@ def sanitise(text: str, spans: list[Span]) -> str:
     return "".join(parts) + text[done:]
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Personal data in every whole text, and the text without it.
+def find_personal_data(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    keep: tuple[str, ...] = (),
+    clean: bool = False,
+) -> DataFrame:
+    """Personal data in every whole text and, if ``clean`` is set, the text without it.
 
     Returns one row per input row: the id column, the columns of ``keep``,
     ``spans`` (an array of start, end and kind, in code points, end exclusive,
-    by start) and ``clean_text``, null where nothing was found.  A null text
-    has no spans.  Statistics come from all rows; other columns are left out.
+    by start) and, if asked for, ``clean_text``.  A null text has no spans and
+    stays null.  Statistics come from all rows; other columns are left out.
     """
     schema = docs.select(id_col, *keep).schema
     names = [f"_c{i}" for i in range(len(schema))]
@@ -261,9 +267,11 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                     _add_spans(block, terms, first, known)
                     spans = pa.array([[x._asdict() for x in row] for row in known], span_type)
                     text = part.column("text")
-                    if last:
-                        clean = [sanitise(_row_text(block, i), row) if row else None for i, row in enumerate(known)]
-                        text = pa.array(clean, pa.string())
+                    if last and not clean:
+                        text = pa.nulls(block.rows, pa.string())
+                    elif last and any(known):
+                        texts = zip(text.to_pylist(), known, strict=True)
+                        text = pa.array([sanitise(x, row) if row else x for x, row in texts], pa.string())
                     yield pa.RecordBatch.from_arrays(
                         [*[part.column(name) for name in names], text, spans], names=[*names, "text", "spans"]
                     )
@@ -273,5 +281,5 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     spans = F.transform("spans", lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), kinds[x["kind"]].alias("kind")))
     return rows.select(
         *[F.col(name).alias(field.name) for field, name in zip(schema, names, strict=True)],
-        spans.alias("spans"), F.col("text").alias("clean_text"),
+        spans.alias("spans"), *[F.col("text").alias("clean_text")] * clean,
     )

@@ -11,7 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import byte_bpe, fingerprints, language_id, near_duplicates, packing, pii, quality_rules, toxicity, url_rules
+from shoplake.llm import (
+    byte_bpe,
+    fingerprints,
+    language_id,
+    near_duplicates,
+    packing,
+    pii,
+    quality_rules,
+    substring_dedup,
+    toxicity,
+    url_rules,
+)
+from shoplake.llm.native import GAPS
 from shoplake.llm.storage import stored
 
 
@@ -104,3 +116,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shingle count and near-duplicate group of every document."""
     return near_duplicates.near_duplicate_groups(read(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document, those removed as repeated passages, and a digest of the rest."""
+    found = substring_dedup.remove_repeats(read(spark, data_dir, "documents"))
+    kept = F.regexp_replace(F.btrim(F.coalesce("kept_text", F.lit("")), F.lit(GAPS)), "[\\x20\\x09-\\x0D]+", " ")
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
