@@ -33,10 +33,16 @@ SMALL_SET = 160
 JOINED_CELLS = 40
 
 # Sets sharing a cell that are linked in pairs; larger groups are linked to one member.
-PAIRED_GROUP = 8
+PAIRED_GROUP = 12
+
+# Bits of the sketch that pairs are sifted by before their sets are gathered.
+SKETCH_BITS = 512
+
+# Added to the evidence of a pair that stands for a larger group.
+_HUB = 1 << 20
 
 # Sets compared in one task; larger groups are compared block by block.
-BLOCK_SETS = 4_000
+BLOCK_SETS = 8_000
 
 # Shingles known to be frequent: at most so many of a task, and of all tasks.
 TASK_FREQUENT = 5_000
@@ -70,6 +76,16 @@ def set_id(shingles: np.ndarray) -> int:
     return int(words.mix(shingles * np.uint64(0xD6E8FEB86659FD93)).sum(dtype=np.uint64).view(np.int64)) if len(shingles) else 0
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """Which bits an odd number of shingles falls on.
+
+    Every shingle that only one of two sets has changes one bit, so no more
+    bits differ than there are such shingles.
+    """
+    counts = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
 def _prefix(size: int) -> int:
     """Shingles of a set that must include one of any linked set's."""
     return size - -(-size * LEAST_PERCENT // 100) + 1
@@ -117,7 +133,7 @@ def _describe(docs: DataFrame) -> DataFrame:
     """Per document its set's size and id; per task also one row of frequent shingles."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["id", "n_shingles", "set_id", "shingles", "counts"]
+        names = ["id", "n_shingles", "set_id", "sketch", "shingles", "counts"]
         tally, counts, waiting, seen = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], set()
 
         def add_up() -> None:
@@ -133,9 +149,10 @@ def _describe(docs: DataFrame) -> DataFrame:
         for batch in batches:
             id_type = batch.schema.field("id").type
             for block in words.text_blocks(batch.column("text")):
-                sizes, ids = [], []
+                sizes, ids, sketches = [], [], []
                 for shingles in shingle_sets(block):
                     sizes.append(len(shingles))
+                    sketches.append(parity_sketch(shingles))
                     ids.append(set_id(shingles))
                     if ids[-1] not in seen and len(shingles) <= SMALL_SET * 100 // LEAST_PERCENT:
                         seen.add(ids[-1])
@@ -145,7 +162,7 @@ def _describe(docs: DataFrame) -> DataFrame:
                 nothing = pa.nulls(block.rows, pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(block.first, block.rows), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                     nothing, nothing],
+                     pa.array(sketches, pa.binary()), nothing, nothing],
                     names=names,
                 )
         if id_type is not None:
@@ -153,13 +170,13 @@ def _describe(docs: DataFrame) -> DataFrame:
             often = np.argsort(-counts, kind="stable")[:TASK_FREQUENT]
             often = often[counts[often] >= 4]
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(1, id_type), pa.array([0], pa.int64()), pa.array([0], pa.int64()),
+                [pa.nulls(1, id_type), pa.array([0], pa.int64()), pa.array([0], pa.int64()), pa.nulls(1, pa.binary()),
                  pa.array([tally[often].tobytes()]), pa.array([counts[often].tobytes()])],
                 names=names,
             )
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(describe, f"id {id_type}, n_shingles long, set_id long, shingles binary, counts binary")
+    return docs.mapInArrow(describe, f"id {id_type}, n_shingles long, set_id long, sketch binary, shingles binary, counts binary")
 
 
 def _frequent(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -206,10 +223,12 @@ def _pairs(keys: np.ndarray, sets: np.ndarray, first: np.ndarray) -> tuple[np.nd
     large = np.repeat(sizes > PAIRED_GROUP, sizes)
     heads = np.repeat(first, sizes)
     at = np.flatnonzero(large & (heads != np.arange(len(keys))))
+    direct = sum(map(len, left))
     left.append(sets[heads[at]])
     right.append(sets[at])
     weight.append(keys[at])
     evidence = (np.concatenate(weight) & np.uint64(1)).astype(np.int64) + 1
+    evidence[direct:] += _HUB
     return np.concatenate(left), np.concatenate(right), evidence
 
 
@@ -277,7 +296,32 @@ def _candidates(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], shards
 
     spread_out = docs.select("text").mapInArrow(spread, "shard int, keys binary, sets binary, inner binary")
     pairs = spread_out.groupBy("shard").applyInArrow(meet, "a long, b long, evidence long")
-    return pairs.groupBy("a", "b").agg(F.sum("evidence").alias("evidence")).where("evidence >= 2")
+    return pairs.groupBy("a", "b").agg(F.sum("evidence").alias("evidence")).where(F.col("evidence") % _HUB >= 2)
+
+
+def _sift(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    """``pairs`` without those whose sketches differ in more bits than linked sets can.
+
+    A pair that stands for a larger group stays, since others of the group may
+    be linked to each other.
+    """
+    sets = described.where("sketch is not null and n_shingles > 0").select("set_id", "n_shingles", "sketch")
+    sets = sets.groupBy("set_id").agg(F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
+    sides = [sets.select(*[F.col(c).alias(f"{side}{c}") for c in sets.columns]) for side in "xy"]
+    near = pairs.where(F.col("evidence") < _HUB)
+    near = near.join(sides[0], F.col("a") == F.col("xset_id")).join(sides[1], F.col("b") == F.col("yset_id"))
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x, y = (np.frombuffer(b"".join(batch.column(f"{side}sketch").to_pylist()), np.uint64) for side in "xy")
+                differ = np.bitwise_count(x ^ y).reshape(batch.num_rows, -1).sum(axis=1, dtype=np.int64)
+                sizes = batch.column("xsize").to_numpy() + batch.column("ysize").to_numpy()
+                close = (100 + LEAST_PERCENT) * differ <= (100 - LEAST_PERCENT) * sizes
+                yield batch.select(["a", "b"]).filter(pa.array(close))
+
+    close = near.select("a", "b", "xsize", "xsketch", "ysize", "ysketch").mapInArrow(sift, "a long, b long")
+    return close.union(pairs.where(F.col("evidence") >= _HUB).select("a", "b"))
 
 
 def link_sets(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -379,7 +423,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = stored(_describe(rows), "shingle-sets")
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    near = components(_candidates(rows, _frequent(described), shards))
+    pairs = stored(_candidates(rows, _frequent(described), shards), "pairs")
+    near = components(_sift(pairs, described))
     near = stored(near, "candidates")
     exact = components(_links(rows, near)) if not near.isEmpty() else near
     sets = described.where("shingles is null").select("id", "n_shingles", "set_id")
