@@ -26,34 +26,35 @@ def money_round(col: Column, scale: int = 2) -> Column:
     return F.round(col, scale).cast("double")
 
 
-def _any_nonfinite(col: Column) -> Column:
-    return F.max(F.coalesce(nonfinite(col), F.lit(False)))
+def has_inexact(col: Column) -> Column:
+    """Whether any value is no decimal: NaN, infinite or too large for one."""
+    return F.coalesce(F.max(col.isNotNull() & col.try_cast(MONEY).isNull()), F.lit(False))
 
 
 def exact_sum(col: Column, scale: int | None = 2) -> Column:
     """Sum of the non-null values; null when there are none.
 
-    Finite values are summed as decimals and rounded half up to ``scale``
-    places (``None`` keeps every digit); a NaN or an infinity makes it the
-    double sum.
+    Values are summed as decimals and rounded half up to ``scale`` places
+    (``None`` keeps every digit).  A NaN, an infinity, or a value or sum too
+    large for a decimal makes it the double sum.
     """
-    dec = F.sum(col.try_cast(MONEY))
+    dec = F.try_sum(col.try_cast(MONEY))
     dec = F.round(dec, scale) if scale is not None else dec
-    return F.when(_any_nonfinite(col), F.sum(col)).otherwise(dec.cast("double"))
+    return F.when(has_inexact(col), F.sum(col)).otherwise(F.coalesce(dec.cast("double"), F.sum(col)))
 
 
 def exact_mean(col: Column, count: Column | None = None, scale: int | None = 2) -> Column:
     """Sum of the non-null values divided by ``count`` (default: their number).
 
     The quotient is taken on decimals and rounded half up to ``scale`` places;
-    a NaN or an infinity makes it the double quotient.  Null when the sum is
-    null; a zero count gives null.
+    a NaN, an infinity, or a value or sum too large for a decimal makes it the
+    double quotient.  Null when the sum is null; a zero count gives null.
     """
     n = F.count(col) if count is None else count
-    dec = F.try_divide(F.sum(col.try_cast(MONEY)), n)
+    dec = F.try_divide(F.try_sum(col.try_cast(MONEY)), n)
     dec = F.round(dec, scale) if scale is not None else dec
     dbl = F.try_divide(F.sum(col), n)
-    return F.when(_any_nonfinite(col), dbl).otherwise(dec.cast("double"))
+    return F.when(has_inexact(col), dbl).otherwise(F.coalesce(dec.cast("double"), dbl))
 
 
 def ratio(num: Column, den: Column, scale: int, factor: int = 1) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Accepted event-time shapes: a date alone, or a date, 'T' or one space, a time
 # with seconds, an optional fraction of up to six digits and an optional 'Z' or
 # +-HH:mm offset.  Text without an offset is UTC.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?\z"
 
 
 def parse_instant(col: Column) -> Column:

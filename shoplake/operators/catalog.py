@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,22 +52,26 @@ def preview_table(table: DataFrame, key: Sequence[str], n: int = 10) -> DataFram
 
 
 def is_read_only(sql: str) -> bool:
-    text = _COMMENTS.sub(" ", sql).strip().rstrip(";").strip()
-    return ";" not in text and bool(_QUERY_START.match(text))
+    """Whether the text starts like a query; :func:`adhoc_query` leaves the rest to Spark's parser."""
+    return bool(_QUERY_START.match(_COMMENTS.sub(" ", sql)))
 
 
 def adhoc_query(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame] | None = None,
                 limit: int | None = DEFAULT_ROW_CAP) -> DataFrame:
     """Run one read-only Spark SQL query over the layer views, capped at ``limit`` rows.
 
-    Anything but a single query (DDL, DML, commands, several statements) is
-    refused before Spark sees it.  Names resolve exactly; errors are Spark's.
+    The text runs as a subquery, which can hold neither a write nor several
+    statements, so anything but a single query raises ``ValueError``.  Names
+    resolve exactly; other errors are Spark's.
     """
     if not is_read_only(sql):
         raise ValueError("only a single read-only query is allowed")
     if tables:
         register_tables(tables)
-    df = spark.sql(_COMMENTS.sub(" ", sql).strip().rstrip(";"))
+    try:
+        df = spark.sql(f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)")
+    except ParseException as error:
+        raise ValueError(f"only a single read-only query is allowed: {error}") from error
     return df.limit(limit) if limit is not None else df
 
 

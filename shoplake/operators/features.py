@@ -79,9 +79,10 @@ def _activity_aggs(seen: Column) -> list[Column]:
 
 def _activity_columns() -> list[Column]:
     secs = F.unix_timestamp("last_activity") - F.unix_timestamp("first_activity")
-    span = F.round(secs / F.lit(3600.0), 2).cast("double")
-    rate = F.when(span == 0, F.col("total_events").cast("double")).otherwise(
-        F.round(F.col("total_events") / span, 2).cast("double")
+    hundredths = F.round(secs / F.lit(36.0)).cast("long")
+    span = (hundredths / F.lit(100.0)).cast("double")
+    rate = F.when(hundredths == 0, F.col("total_events").cast("double")).otherwise(
+        ratio(F.col("total_events"), hundredths, 2, 100)
     )
     return [span.alias("activity_span_hours"), rate.alias("events_per_hour")]
 

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions import normalize_type, parse_instant
+from shoplake.functions import exact_mean, exact_sum, normalize_type, parse_instant
 
 
 def _nan_safe_sum(col: Column) -> Column:
@@ -131,7 +131,7 @@ def event_type_counts(events: DataFrame) -> DataFrame:
 def _top_by_sum(purchases: DataFrame, key: str, value_name: str, k: int) -> DataFrame:
     # Sum of prices per key; NaN sorts after every number (Spark orders NaN
     # above +infinity, so descending order would put it first).
-    totals = purchases.groupBy(key).agg(F.coalesce(F.sum("price"), F.lit(0.0)).alias(value_name))
+    totals = purchases.groupBy(key).agg(F.coalesce(exact_sum(F.col("price"), None), F.lit(0.0)).alias(value_name))
     v = F.col(value_name)
     order = [F.isnan(v).asc(), v.desc(), F.col(key).asc()]
     top = totals.orderBy(*order).limit(k)
@@ -211,11 +211,9 @@ def overview_kpis_from_silver(silver: DataFrame) -> DataFrame:
     is then folded from the at most one row per hour.
     """
     from shoplake.functions import ratio
-    from shoplake.functions.money import MONEY, exact_mean, exact_sum
 
     t = F.col("event_type")
     price = F.when(t == "purchase", F.col("price"))
-    finite = F.when(~(F.isnan(price) | (F.abs(price) == F.lit(float("inf")))), price)
     n_purchases = F.count_if(t == "purchase")
     hours = (
         silver.rollup(F.date_trunc("hour", "event_timestamp").alias("hour"))
@@ -226,16 +224,13 @@ def overview_kpis_from_silver(silver: DataFrame) -> DataFrame:
             exact_sum(price).alias("revenue"),
             exact_mean(price, n_purchases).alias("order_value"),
             F.countDistinct("user_id").alias("users"),
-            F.sum(finite.try_cast(MONEY)).alias("_exact_sum"),
-            F.sum(price).alias("_double_sum"),
-            F.max(F.coalesce(F.isnan(price) | (F.abs(price) == F.lit(float("inf"))), F.lit(False))).alias("_nonfinite"),
+            exact_sum(price, None).alias("_sum"),
         )
     )
     hourly = F.col("_total") == 0
     in_revenue = hourly & (F.col("purchases") > 0)
     conversion = ratio(F.col("purchases"), F.col("views"), 2, 100)
-    pooled_ov = F.when(F.col("_nonfinite"), F.try_divide(F.col("_double_sum"), F.col("purchases"))).otherwise(
-        F.try_divide(F.col("_exact_sum"), F.col("purchases")).cast("double"))
+    pooled_ov = F.try_divide(F.col("_sum"), F.col("purchases"))
     total = ~hourly
     return hours.agg(
         F.coalesce(F.sum(F.when(in_revenue, F.col("revenue"))), F.lit(0.0)).alias("total_revenue"),

@@ -173,11 +173,14 @@ def _exact_quartiles(cells: DataFrame, stats: DataFrame, probes: list[float]) ->
     # One aggregate: per (column, quartile), a count per distinct value inside the bracket, and the number of
     # values below it (carried on the row whose in-bracket value is null).
     grouped = joined.groupBy("position", "q", "rank", F.when((v >= lo) & (v <= hi), v).alias("vin")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(v < lo).alias("nb"))
+        F.count(F.lit(1)).alias("n"), F.count_if(v < lo).alias("nb"),
+        F.max(F.when(v < lo, v)).alias("under"), F.min(F.when(v > hi, v)).alias("over"))
     per_target = Window.partitionBy("position", "q")
     running = per_target.orderBy("vin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
         grouped.withColumn("below", F.sum("nb").over(per_target))
+        .withColumn("under", F.max("under").over(per_target))
+        .withColumn("over", F.min("over").over(per_target))
         .filter(F.col("vin").isNotNull())
         .withColumn("upto", F.col("below") + F.sum("n").over(running))
         .withColumn("from", F.col("upto") - F.col("n"))
@@ -187,7 +190,10 @@ def _exact_quartiles(cells: DataFrame, stats: DataFrame, probes: list[float]) ->
     at = ranked.groupBy("position", "q", "rank").agg(
         F.min(F.when((F.col("from") <= k) & (k < F.col("upto")), F.col("vin"))).alias("v0"),
         F.min(F.when((F.col("from") <= k + 1) & (k + 1 < F.col("upto")), F.col("vin"))).alias("v1"),
+        F.min("under").alias("under"), F.min("over").alias("over"),
     )
+    # A rank just outside the bracket has the nearest value below or above it.
+    at = at.withColumn("v0", F.coalesce("v0", "under")).withColumn("v1", F.coalesce("v1", "over"))
     frac = F.col("rank") - F.floor("rank")
     value = F.when(frac == 0, F.col("v0")).otherwise(F.col("v0") + (F.col("v1") - F.col("v0")) * frac)
     quart = at.groupBy("position").agg(*[

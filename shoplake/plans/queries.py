@@ -133,7 +133,9 @@ def tables_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.build_user_features_job(s, os.path.join(out, "user_features"))
     paths = {n: os.path.join(out, n) for n in jobs.GOLD_TABLES}
     paths["build_user_features"] = os.path.join(out, "user_features")
-    return jobs.tables_nonempty(spark, paths)
+    check = jobs.tables_nonempty(spark, paths)
+    jobs.require_nonempty(check)
+    return check
 
 
 # ---- dashboard --------------------------------------------------------------
@@ -360,7 +362,9 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted, _, scored = _fitted(spark, data_dir)
-    return model.model_gate(model.classification_metrics(scored, fitted.extra["n_train"], len(fitted.names)), spark)
+    gate = model.model_gate(model.classification_metrics(scored, fitted.extra["n_train"], len(fitted.names)), spark)
+    jobs.require_accepted(gate)
+    return gate
 
 
 def model_training(spark: SparkSession, data_dir: str) -> DataFrame:

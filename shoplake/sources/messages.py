@@ -9,6 +9,7 @@ second time by lazily evaluated branches only.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,7 +50,9 @@ BRONZE_SCHEMA = T.StructType(
 )
 
 _CORRUPT = "_malformed"
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+# A closing brace is followed by nothing but these in a single JSON value; the same inside a text is looked at twice.
+_AFTER_OBJECT = r"\}\s*[^\s,\]\}]"
 
 
 def read_messages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -92,8 +95,11 @@ def is_json_object(text: Column, typed: Column) -> Column:
     syntax errors and non-objects alone.
     """
     retry = F.from_json(text, _TEXT_SCHEMA, _JSON_OPTIONS).getField(_CORRUPT).isNull()
+    # Spark stops reading after the first value, so text after it is found by reading all as one array.
+    single = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", _JSON_OPTIONS)) == 1
     return (
         F.when(text.isNull() | (F.length(text) == 0) | typed.isNull(), F.lit(False))
+        .when(text.rlike(_AFTER_OBJECT) & ~F.coalesce(single, F.lit(False)), F.lit(False))
         .when(typed.getField(_CORRUPT).isNull(), F.lit(True))
         .otherwise(retry)
     )
@@ -111,8 +117,29 @@ def _json_number_price(text: Column, typed: Column) -> Column:
                   F.when(token != F.lit("STRING"), price)).otherwise(price)
 
 
+def extra_columns(fields: Sequence[str]) -> dict[str, str]:
+    """Column name of each added payload field.
+
+    A field keeps its name unless that is taken, in any case, by a bronze
+    column or an earlier field; then ``payload_`` is put before it, as often as
+    it takes.
+    """
+    taken = {name.lower() for name in BRONZE_COLUMNS}
+    out = {}
+    for name in fields:
+        column = name
+        while column.lower() in taken:
+            column = f"payload_{column}"
+        taken.add(column.lower())
+        out[name] = column
+    return out
+
+
 def decode(messages: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     """Decode messages into bronze rows, one per message, with ``extra_fields`` as text columns."""
+    # Names that differ in case only cannot be told apart in a struct; those are looked up in a map.
+    lowered = Counter(name.lower() for name in (*EVENT_FIELDS, _CORRUPT, *extra_fields))
+    plain = [name for name in extra_fields if lowered[name.lower()] == 1]
     staged = messages.select(
         utf8_text(F.col("key")).alias("kafka_key"),
         utf8_text(F.col("value")).alias("_text"),
@@ -120,7 +147,7 @@ def decode(messages: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
         F.col("partition"),
         F.col("offset"),
         F.col("timestamp").alias("kafka_timestamp"),
-    ).withColumn("_typed", F.from_json(F.col("_text"), _typed_schema(extra_fields), _JSON_OPTIONS))
+    ).withColumn("_typed", F.from_json(F.col("_text"), _typed_schema(plain), _JSON_OPTIONS))
     t = F.col("_typed")
     obj = is_json_object(F.col("_text"), t)
 
@@ -134,7 +161,11 @@ def decode(messages: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
         field(_json_number_price(F.col("_text"), t), "price"),
         field(t.getField("timestamp"), "event_timestamp"),
     ]
-    extras = [field(t.getField(name), name) for name in extra_fields]
+    names = extra_columns(extra_fields)
+    every = F.from_json(F.col("_text"), "map<string,string>", _JSON_OPTIONS)
+    extras = [
+        field(t.getField(name) if name in plain else every[name], column) for name, column in names.items()
+    ]
     row = F.struct(F.col("kafka_key"), *payload, *[F.col(c) for c in TRANSPORT_COLUMNS], *extras)
     # The decoded row is produced by a generator of one element.  A filter on
     # decoded columns then stays above it instead of being pushed into the
@@ -153,17 +184,13 @@ def decode_events(messages: DataFrame) -> DataFrame:
     return decode(messages)
 
 
-# More distinct payload field names than this is taken as a broken producer, not a schema.
-MAX_PAYLOAD_FIELDS = 1000
-
-
-def payload_field_names(messages: DataFrame, max_fields: int = MAX_PAYLOAD_FIELDS) -> list[str]:
+def payload_field_names(messages: DataFrame) -> list[str]:
     """Top-level field names, besides the event fields, found in any object value.
 
     This is a distributed distinct over the key names; only the list of names,
     a schema, reaches the driver.  Spark's key lister gives up on an object
     holding a bare NaN or Infinity, so such an object is listed again with
-    those tokens read as null.  More than ``max_fields`` names is refused.
+    those tokens read as null.
     """
     text = utf8_text(F.col("value"))
     finite = F.regexp_replace(text, r"(:\s*)-?(NaN|Infinity)", "$1null")
@@ -171,12 +198,8 @@ def payload_field_names(messages: DataFrame, max_fields: int = MAX_PAYLOAD_FIELD
         messages.select(F.explode(F.coalesce(F.json_object_keys(text), F.json_object_keys(finite))).alias("k"))
         .filter(~F.col("k").isin(*EVENT_FIELDS))
         .distinct()
-        .limit(max_fields + 1)
     )
-    names = sorted(r.k for r in keys.collect())
-    if len(names) > max_fields:
-        raise ValueError(f"more than {max_fields} distinct payload field names; refusing to widen bronze")
-    return names
+    return sorted(r.k for r in keys.collect())
 
 
 def decode_events_evolving(messages: DataFrame, extra_fields: Sequence[str] | None = None) -> DataFrame:
@@ -185,13 +208,11 @@ def decode_events_evolving(messages: DataFrame, extra_fields: Sequence[str] | No
     Each added field is a nullable text column: the string value, or the JSON
     text of any other value.  The known release fields are always present, in
     release order, so the schema does not depend on which of them a batch
-    happens to hold; other names found in the messages follow, sorted.  A name
-    holding U+FFFD came from bytes that are not UTF-8, so it is not a field,
-    and names of bronze columns are not repeated.
+    happens to hold; other names found in the messages follow, sorted.
+    :func:`extra_columns` says what a field is called whose name is taken.
     """
     if extra_fields is None:
-        taken = set(BRONZE_COLUMNS) | {_CORRUPT}
-        found = [n for n in payload_field_names(messages) if "\ufffd" not in n and n not in taken]
+        found = payload_field_names(messages)
         extra_fields = list(KNOWN_EXTRA_FIELDS) + [n for n in found if n not in KNOWN_EXTRA_FIELDS]
     return decode(messages, extra_fields)
 

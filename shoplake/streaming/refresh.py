@@ -16,11 +16,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.functions import parse_instant
 from shoplake.operators import clean, hourly, quality
-from shoplake.sources.messages import BRONZE_COLUMNS, decode_events
+from shoplake.sources.messages import BRONZE_COLUMNS, BRONZE_SCHEMA, decode_events
+from shoplake.sources.tables import table_exists
 from shoplake.streaming.ingest import read_topic
 
 log = logging.getLogger(__name__)
@@ -32,6 +34,13 @@ def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
 
 
+def _layer_schema(spark: SparkSession, name: str) -> T.StructType:
+    """A layer's columns, which a table without rows does not tell."""
+    silver = clean.clean_events(spark.createDataFrame([], BRONZE_SCHEMA))
+    df = silver if name == "silver" else hourly.gold_from_summary(hourly.hourly_summary(silver))[name]
+    return T.StructType(df.schema.fields)
+
+
 def refresh_batch(batch: DataFrame, batch_id: int, out_dir: str) -> dict[str, int]:
     """Append one batch to bronze and rewrite the silver and gold dates it touches."""
     spark = batch.sparkSession
@@ -53,12 +62,12 @@ def refresh_batch(batch: DataFrame, batch_id: int, out_dir: str) -> dict[str, in
     touched = spark.read.parquet(paths["bronze"]).filter(F.col("event_date").isin(dates)).select(*BRONZE_COLUMNS)
     silver = clean.clean_events(touched).withColumn("event_date", F.to_date("event_timestamp"))
     _overwrite_partitions(silver, paths["silver"], "event_date")
-    day_silver = spark.read.parquet(paths["silver"]).filter(F.col("event_date").isin(dates)).drop("event_date")
+    day_silver = spark.read.schema(silver.schema).parquet(paths["silver"]).filter(F.col("event_date").isin(dates)).drop("event_date")
     # One aggregation of the touched dates gives all hourly measures; the three tables are projections of it.
     summary_path = os.path.join(out_dir, "_hourly_summary")
-    _overwrite_partitions(hourly.hourly_summary(day_silver).withColumn("event_date", F.to_date("hour")),
-                          summary_path, "event_date")
-    summary = spark.read.parquet(summary_path).filter(F.col("event_date").isin(dates)).drop("event_date")
+    day_summary = hourly.hourly_summary(day_silver).withColumn("event_date", F.to_date("hour"))
+    _overwrite_partitions(day_summary, summary_path, "event_date")
+    summary = spark.read.schema(day_summary.schema).parquet(summary_path).filter(F.col("event_date").isin(dates)).drop("event_date")
     for name, df in hourly.gold_from_summary(summary).items():
         _overwrite_partitions(df.withColumn("event_date", F.to_date("hour")), paths[name], "event_date")
     return counts
@@ -81,7 +90,11 @@ def start_refresh(spark: SparkSession, source: str, out_dir: str, checkpoint: st
 
 def layer(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """A refreshed layer as a table (storage partition column dropped, hourly tables newest first)."""
-    df = spark.read.parquet(os.path.join(out_dir, name)).drop("event_date")
+    path, schema = os.path.join(out_dir, name), _layer_schema(spark, name)
+    if table_exists(spark, path):
+        df = spark.read.schema(schema.add("event_date", T.DateType())).parquet(path).drop("event_date")
+    else:
+        df = spark.createDataFrame([], schema)
     return df.orderBy(F.col("hour").desc()) if name != "silver" else df
 
 

@@ -94,15 +94,33 @@ def test_evolving_fields(spark):
     assert out[0].session_id is None
     assert out[1].session_id == "s1" and json.loads(out[1].device) == {"os": "x"}
     assert out[2].session_id is None
-    # A field name garbled by bytes that are not UTF-8 (made up for the test) is not a column.
+    # A field name garbled by bytes that are not UTF-8 (made up for the test) is a column too.
     garbled = envelope(spark, [b'{"user_i\xff\xfed": 1, "debug_trace": "x"}'])
     cols = messages.decode_events_evolving(garbled).columns
-    assert cols[-6:] == list(messages.KNOWN_EXTRA_FIELDS)
-    assert not any("\ufffd" in c for c in cols)
+    assert cols[-7:-1] == list(messages.KNOWN_EXTRA_FIELDS)
+    assert "\ufffd" in cols[-1]
     # A field seen only next to a NaN price, and one named like a bronze column.
     odd = envelope(spark, ['{"user_id": 1, "price": NaN, "coupon": "A"}', '{"user_id": 2, "topic": "x"}'])
-    cols = messages.decode_events_evolving(odd).columns
-    assert cols.count("topic") == 1 and cols[-1] == "coupon"
+    rows = messages.decode_events_evolving(odd).orderBy("offset").collect()
+    assert rows[0].coupon == "A" and rows[1].payload_topic == "x" and rows[1].topic == "storefront.events"
+
+
+def test_fields_differing_in_case_and_very_many_fields(spark):
+    # Made-up field names.
+    out = messages.decode_events_evolving(envelope(spark, ['{"user_id": 5, "Device": "a", "device": "b", "User_ID": 6}']))
+    row = out.first()
+    assert (row.user_id, row.device, row.payload_Device, row.payload_User_ID) == (5, "b", "a", "6")
+    many = messages.payload_field_names(envelope(spark, [json.dumps({f"f{i}": i for i in range(1500)})]))
+    assert len(many) == 1500
+
+
+def test_text_around_an_object_is_malformed(spark):
+    # Made-up broken messages, then two that only look broken.
+    values = ["{'user_id': 5}", '{"user_id":5} xyz', '{"user_id":5}{"user_id":6}', '{"user_id":5, "note": "} x"}',
+              '{"user_id":5, "price": NaN} ']
+    rows = messages.decode_events(envelope(spark, values)).orderBy("offset").collect()
+    assert [row.user_id for row in rows] == [None, None, None, 5, 5]
+    assert messages.undecodable_messages(envelope(spark, values)).count() == 3
 
 
 def test_encode_then_decode_round_trip(spark):
