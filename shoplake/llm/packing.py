@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ END_ID = 1
 GROUP_PIECES = 50_000
 
 # Token ids of words already seen by a process; the table starts anew when full.
-_KNOWN_WORDS = 200_000
+_KNOWN_WORDS = 2_000_000
 
 
 @functools.lru_cache(maxsize=2)
@@ -38,7 +39,8 @@ class WordTokens:
 
     The tokenizer drops white space and never joins characters across it, so a
     text's ids are those of its words in order, and a repeated word is encoded
-    once.
+    once.  Known words are kept by hash in one sorted array, with the place and
+    number of their ids in another.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -46,40 +48,52 @@ class WordTokens:
         self.reset()
 
     def reset(self) -> None:
-        self.rows: dict[int, int] = {}
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.begins: list[int] = [0]
+        self.keys = np.zeros(0, np.uint64)
+        self.begins = np.zeros(0, np.int64)
+        self.counts = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        for encoded, key in zip(self.tokenizer.encode_batch(texts, add_special_tokens=False), hashes, strict=True):
-            ids = encoded.ids
-            begin = self.begins[-1]
-            if begin + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), np.uint32)])
-            self.ids[begin: begin + len(ids)] = ids
-            self.rows[int(key)] = len(self.begins) - 1
-            self.begins.append(begin + len(ids))
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        ids = np.fromiter(itertools.chain.from_iterable(encoded), np.uint32, counts.sum())
+        begins = len(self.ids) + np.cumsum(counts) - counts
+        at = np.searchsorted(self.keys, hashes)
+        self.keys = np.insert(self.keys, at, hashes)
+        self.begins = np.insert(self.begins, at, begins)
+        self.counts = np.insert(self.counts, at, counts)
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _is_known(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros(len(hashes), bool)
+        return self.keys[np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)] == hashes
 
     def of_block(self, block: words.TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block of texts, and the offsets of each text's ids."""
         found = words.find_words(block)
         hashes = words.hash_ranges(block.data, found.starts, found.ends)
         distinct, where, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.rows) > _KNOWN_WORDS:
+        if len(self.keys) > _KNOWN_WORDS:
             self.reset()
-        new = np.array([key not in self.rows for key in distinct.tolist()], bool)
+        new = ~self._is_known(distinct)
         if new.any():
             raw = block.data.tobytes()
             spans = zip(found.starts[where[new]].tolist(), found.ends[where[new]].tolist(), strict=True)
             self._learn(distinct[new], [raw[a:b].decode("utf-8") for a, b in spans])
-        begins = np.array(self.begins, np.int64)
-        rows = np.array([self.rows[key] for key in distinct.tolist()], np.int64)[inverse]
-        counts = begins[rows + 1] - begins[rows]
+        rows = np.searchsorted(self.keys, distinct)[inverse]
+        counts = self.counts[rows]
         offsets = np.concatenate([[0], np.cumsum(counts)])
-        positions = np.arange(offsets[-1]) + np.repeat(begins[rows] - offsets[:-1], counts)
+        positions = np.arange(offsets[-1]) + np.repeat(self.begins[rows] - offsets[:-1], counts)
         return self.ids[positions], offsets[found.first]
 
 
+@functools.lru_cache(maxsize=1)
+def known_words(tokenizer_file: str) -> WordTokens:
+    """The words that this process has seen, kept from one task to the next."""
+    return WordTokens(load_tokenizer(tokenizer_file))
+
+
 def tokenize_pieces(
     docs: DataFrame,
     tokenizer_file: str,
@@ -98,7 +112,7 @@ def tokenize_pieces(
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordTokens(load_tokenizer(tokenizer_file))
+        known = known_words(tokenizer_file)
         for batch in batches:
             for block in words.text_blocks(batch.column("text")):
                 ids, offsets = known.of_block(block)
