@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.functions import parse_instant
 from shoplake.operators import clean, features, hourly, model, quality
 from shoplake.sources.tables import overwrite_table, read_table, table_exists
 
@@ -205,23 +206,56 @@ def build_user_features_job(silver: DataFrame, path: str, as_of=features.DEFAULT
     return n
 
 
-def daily_run(spark: SparkSession, topic: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
+def silver_partition_refresh(bronze: DataFrame, since: dt.datetime, silver_path: str) -> DataFrame:
+    """Rewrite the event dates of stored silver that bronze rows received from ``since`` on touch.
+
+    ``silver_path`` holds silver partitioned by ``event_date``.  Copies of one
+    event share their event date, so each touched date is cleaned anew from all
+    its bronze rows, and other dates keep their files.  Running it again changes
+    nothing.  Returns ``event_date`` and ``row_count`` per touched date, and no
+    row when no new row passes the cleaning rules.
+    """
+    spark = bronze.sparkSession
+    event_date = F.to_date("event_timestamp")
+    new = clean.clean_events(bronze.filter(F.col("kafka_timestamp") >= F.lit(since)))
+    # At most one date per calendar day in the new rows.
+    dates = [r.event_date for r in new.select(event_date.alias("event_date")).distinct().collect()]
+    if not dates:
+        return spark.createDataFrame([], "event_date date, row_count bigint")
+    touched = bronze.filter(F.to_date(parse_instant(F.col("event_timestamp"))).isin(dates))
+    write_by_event_date(clean.clean_events(touched), silver_path)
+    return (read_table(spark, silver_path).filter(F.col("event_date").isin(dates))
+            .groupBy("event_date").agg(F.count(F.lit(1)).alias("row_count")).orderBy("event_date"))
+
+
+def write_by_event_date(silver: DataFrame, path: str) -> None:
+    """Store silver partitioned by event date, replacing only the dates that ``silver`` holds."""
+    (silver.withColumn("event_date", F.to_date("event_timestamp")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path))
+
+
+def daily_run(spark: SparkSession, topic: str, out_dir: str, fmt: str = "parquet",
+              options: dict[str, str] | None = None) -> DataFrame:
     """The daily run in order: land new messages in bronze, refresh silver and gold, features, model.
 
     Bronze is appended by the streaming ingest, so a rerun adds only messages
-    not landed before.  Each table step raises on failure and stops the run;
+    not landed before.  Features and model see the cleaned events of all
+    bronze, also of users whose every event was quarantined.  ``options`` go to
+    the topic's reader.  Each table step raises on failure and stops the run;
     a skipped or rejected model does not.  One row per table written.
     """
     from shoplake.streaming.ingest import bronze_ingest, read_bronze
 
     bronze_path = os.path.join(out_dir, "bronze")
-    bronze_ingest(spark, topic, bronze_path, os.path.join(out_dir, "_checkpoints", "bronze"), fmt)
+    bronze_ingest(spark, topic, bronze_path, os.path.join(out_dir, "_checkpoints", "bronze"), fmt, options=options)
     bronze = read_bronze(spark, bronze_path)
     written = [("bronze", bronze.count())]
     written += [(r.table_name, r.row_count) for r in scheduled_refresh(bronze, out_dir).collect()]
-    silver = read_table(spark, os.path.join(out_dir, "silver"))
-    written.append(("user_features", build_user_features_job(silver, os.path.join(out_dir, "user_features"))))
-    matrix = model.training_matrix(features.features_with_forward_label(silver))
-    outcome, _ = model_training(matrix, os.path.join(out_dir, "model"))
+    cleaned_path, matrix_path = (os.path.join(out_dir, n) for n in ("_cleaned_events", "_training_matrix"))
+    overwrite_table(clean.clean_events(bronze), cleaned_path)
+    cleaned = read_table(spark, cleaned_path)
+    written.append(("user_features", build_user_features_job(cleaned, os.path.join(out_dir, "user_features"))))
+    overwrite_table(model.training_matrix(features.features_with_forward_label(cleaned)), matrix_path)
+    outcome, _ = model_training(read_table(spark, matrix_path), os.path.join(out_dir, "model"))
     log.info("model %s", outcome.status)
     return counts_frame(spark, written)

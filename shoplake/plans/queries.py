@@ -8,6 +8,7 @@ tables do so under a fresh folder inside the session's shared folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ from shoplake.plans.layers import bronze, build_layers, gold, landed, silver, us
 from shoplake.session import run_dir
 from shoplake.sources import messages, tables
 
+# Messages received from here on are the new batch of the silver refresh by date.
+NEW_SINCE = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+
 # ---- bronze -----------------------------------------------------------------
 
 
@@ -98,6 +102,16 @@ def silver_refresh_strict(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame(list(err.counts.items()), "rule string, violations bigint")
 
 
+def silver_partition_refresh(spark: SparkSession, data_dir: str, since: dt.datetime = NEW_SINCE) -> DataFrame:
+    """Silver of the rows received before ``since``, brought up to date with the later ones."""
+    out = run_dir(spark, "silver-by-date")
+    tables.overwrite_table(bronze(spark, data_dir), os.path.join(out, "bronze"))
+    stored = tables.read_table(spark, os.path.join(out, "bronze"))
+    path = os.path.join(out, "silver")
+    jobs.write_by_event_date(clean.clean_events(stored.filter(F.col("kafka_timestamp") < F.lit(since))), path)
+    return jobs.silver_partition_refresh(stored, since, path)
+
+
 # ---- gold -------------------------------------------------------------------
 
 

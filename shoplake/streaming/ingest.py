@@ -12,6 +12,10 @@ from collections.abc import Sequence
 from shoplake.sources.messages import ENVELOPE_SCHEMA, decode
 
 
+# The default trigger: take what the source holds now, then stop.
+AVAILABLE_NOW = {"availableNow": True}
+
+
 def read_topic(spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None,
                options: dict[str, str] | None = None) -> DataFrame:
     """The event topic as a stream of envelope rows, from the earliest data.
@@ -65,7 +69,8 @@ def land_batch(batch: DataFrame, batch_id: int, bronze_path: str, extra_fields:
 
 def bronze_ingest(spark: SparkSession, source: str, bronze_path: str, checkpoint: str, fmt: str = "parquet",
                   max_files_per_trigger: int | None = None, wait: bool = True,
-                  options: dict[str, str] | None = None, extra_fields: Sequence[str] = ()) -> StreamingQuery:
+                  options: dict[str, str] | None = None, extra_fields: Sequence[str] = (),
+                  trigger: dict[str, object] | None = None) -> StreamingQuery:
     """Decode every message and append it to bronze, resuming from ``checkpoint``.
 
     The stream itself carries only the envelope; each micro-batch is decoded
@@ -74,15 +79,16 @@ def bronze_ingest(spark: SparkSession, source: str, bronze_path: str, checkpoint
     adds nothing.  Since decoding happens inside the batch, ``extra_fields``
     (payload fields of newer app releases) can be added under the same
     checkpoint; older partitions read back with nulls there.  Nothing is
-    filtered or deduplicated here.  The trigger processes what is available and
-    stops; a scheduler restarts it.
+    filtered or deduplicated here.  By default the run takes what is available
+    and stops, and a scheduler restarts it; ``trigger`` (say
+    ``{"processingTime": "1 minute"}`` with ``wait=False``) keeps it running.
     """
     stream = read_topic(spark, source, fmt, max_files_per_trigger, options)
     fields = tuple(extra_fields)
     query = (
         stream.writeStream.foreachBatch(lambda df, bid: land_batch(df, bid, bronze_path, fields))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
     if wait:

@@ -23,7 +23,7 @@ from shoplake.functions import parse_instant
 from shoplake.operators import clean, hourly, quality
 from shoplake.sources.messages import BRONZE_COLUMNS, BRONZE_SCHEMA, decode_events
 from shoplake.sources.tables import table_exists
-from shoplake.streaming.ingest import read_topic
+from shoplake.streaming.ingest import AVAILABLE_NOW, read_topic
 
 log = logging.getLogger(__name__)
 
@@ -74,13 +74,18 @@ def refresh_batch(batch: DataFrame, batch_id: int, out_dir: str) -> dict[str, in
 
 
 def start_refresh(spark: SparkSession, source: str, out_dir: str, checkpoint: str, fmt: str = "parquet",
-                  max_files_per_trigger: int | None = None, wait: bool = True) -> StreamingQuery:
-    """Run the refresh over what the topic holds now, resuming from ``checkpoint``."""
-    stream = read_topic(spark, source, fmt, max_files_per_trigger)
+                  max_files_per_trigger: int | None = None, wait: bool = True,
+                  options: dict[str, str] | None = None,
+                  trigger: dict[str, object] | None = None) -> StreamingQuery:
+    """Run the refresh, resuming from ``checkpoint``; by default over what the topic holds now.
+
+    ``options`` go to the source, ``trigger`` to the stream writer.
+    """
+    stream = read_topic(spark, source, fmt, max_files_per_trigger, options)
     query = (
         stream.writeStream.foreachBatch(lambda df, bid: refresh_batch(df, bid, out_dir))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
     if wait:

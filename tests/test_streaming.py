@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from helpers import GOLDEN, envelope
+from helpers import GOLDEN, envelope, event
 from shoplake.operators import clean, hourly
 from shoplake.sources import messages
 from shoplake.streaming import ingest, monitor, refresh
@@ -59,7 +59,19 @@ def test_stream_fixture(spark, tmp_path):
     counts = monitor.monitor_counts(spark, os.path.join(out, "monitor"))
     assert counts.agg({"events": "sum"}).collect()[0][0] == 8
     late = monitor.late_report(spark, os.path.join(out, "monitor")).collect()
-    assert [r.late_rows for r in late][-1] == 2  # row 1 and the copy of row 3 are behind the newest event
+    assert [(r.events, r.late_events) for r in late] == [(4, 4), (2, 2), (2, 2)]  # two years behind their arrival
+
+
+def test_lateness_is_measured_at_arrival(spark, tmp_path):
+    """Exactly the allowed lateness is on time, as is a clock that runs ahead."""
+    times = ["2026-02-01T23:50:00Z", "2026-02-01T23:50:00.999Z", "2026-02-02T05:00:00Z", "nope"]
+    out = str(tmp_path / "monitor")
+    monitor.monitor_batch(envelope(spark, [event(timestamp="nope")]), 0, out)
+    assert monitor.monitor_counts(spark, out).count() == 0
+    monitor.monitor_batch(envelope(spark, [event(timestamp=t) for t in times]), 1, out)
+    monitor.monitor_batch(envelope(spark, [event(timestamp=t) for t in times]), 1, out)  # a replay counts once
+    want = (dt.datetime(2026, 2, 2), 3, 1)
+    assert [tuple(r) for r in monitor.late_by_arrival_hour(spark, out).collect()] == [want]
 
 
 def test_single_file_source_becomes_exact_glob(spark, tmp_path):
