@@ -149,7 +149,8 @@ def train_toxicity(
         raise ValueError("both toxic and clean labels are needed")
     place = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20)
     share = F.when(F.col("label") == 1, min(1.0, train_docs / counts[1])).otherwise(min(1.0, train_docs / counts[0]))
-    chosen = marks.where(place < share)
+    # About ``train_docs`` ids per class at any input size, so the texts stay where they are.
+    chosen = F.broadcast(marks.where(place < share))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id").select("label", "text")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
