@@ -199,36 +199,40 @@ def _frequent(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return shingles[order], (len(shingles) - np.arange(len(shingles)))[order]
 
 
-def _groups(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (key, set) pairs by key, and where each key's begin."""
-    order = np.lexsort((sets, keys))
-    keys, sets = keys[order], sets[order]
+def _groups(keys: np.ndarray, sets: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (key, set) pairs by key, whether the set is a larger group's head there, and where each key's begin."""
+    order = np.lexsort((~heads, sets, keys))
+    keys, sets, heads = keys[order], sets[order], heads[order]
     fresh = np.ones(len(keys), bool)
     fresh[1:] = (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1])
-    keys, sets = keys[fresh], sets[fresh]
+    keys, sets, heads = keys[fresh], sets[fresh], heads[fresh]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys, sets, first
+    return keys, sets, heads, first
 
 
-def _pairs(keys: np.ndarray, sets: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sets that share a key: all pairs of small groups, else every set with the first; and the evidence each gives."""
+def _pairs(keys: np.ndarray, sets: np.ndarray, heads: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sets that share a key: all pairs of small groups, else every set with the first; and the evidence each gives.
+
+    A pair with a set of ``heads`` stands for the larger group behind that set.
+    """
     sizes = np.diff(np.append(first, len(keys)))
-    left, right, weight = [], [], []
+    left, right, weight, hub = [], [], [], []
     for gap in range(1, PAIRED_GROUP):
         small = np.repeat((sizes > gap) & (sizes <= PAIRED_GROUP), sizes)
         at = np.flatnonzero(small[: len(keys) - gap] & (keys[: len(keys) - gap] == keys[gap:])) if len(keys) > gap else first[:0]
         left.append(sets[at])
         right.append(sets[at + gap])
         weight.append(keys[at])
+        hub.append(heads[at] | heads[at + gap])
     large = np.repeat(sizes > PAIRED_GROUP, sizes)
-    heads = np.repeat(first, sizes)
-    at = np.flatnonzero(large & (heads != np.arange(len(keys))))
-    direct = sum(map(len, left))
-    left.append(sets[heads[at]])
+    begin = np.repeat(first, sizes)
+    at = np.flatnonzero(large & (begin != np.arange(len(keys))))
+    left.append(sets[begin[at]])
     right.append(sets[at])
     weight.append(keys[at])
+    hub.append(np.ones(len(at), bool))
     evidence = (np.concatenate(weight) & np.uint64(1)).astype(np.int64) + 1
-    evidence[direct:] += _HUB
+    evidence[np.concatenate(hub)] += _HUB
     return np.concatenate(left), np.concatenate(right), evidence
 
 
@@ -243,14 +247,14 @@ def _candidates(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], shards
         def flush() -> pa.RecordBatch:
             # A key held by many sets of this task leaves it once; the others are linked to that set here.
             sets = np.repeat(np.array(owners, np.int64), [len(x) for x in keys])
-            own, sets, first = _groups(np.concatenate(keys), sets)
+            own, sets, heads, first = _groups(np.concatenate(keys), sets, np.zeros(len(sets), bool))
             sizes = np.diff(np.append(first, len(own)))
             large = np.repeat(sizes > PAIRED_GROUP, sizes)
-            heads = np.zeros(len(own), bool)
-            heads[first] = True
-            inner = _pairs(own[large], sets[large], np.flatnonzero(heads[large]))
-            leaving = ~large | heads
-            own, sets = own[leaving], sets[leaving]
+            begins = np.zeros(len(own), bool)
+            begins[first] = True
+            inner = _pairs(own[large], sets[large], heads[large], np.flatnonzero(begins[large]))
+            leaving = ~large | begins
+            own, sets, heads = own[leaving], sets[leaving], large[leaving]
             keys.clear()
             owners.clear()
             shard = ((own >> np.uint64(20)) % np.uint64(shards)).astype(np.int64)
@@ -263,9 +267,10 @@ def _candidates(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], shards
                     pa.array(np.arange(shards), pa.int32()),
                     pa.array([own[x].tobytes() for x in parts], pa.binary()),
                     pa.array([sets[x].tobytes() for x in parts], pa.binary()),
+                    pa.array([heads[x].tobytes() for x in parts], pa.binary()),
                     pa.array([np.stack([y[place == s] for y in inner]).tobytes() for s in range(shards)], pa.binary()),
                 ],
-                names=["shard", "keys", "sets", "inner"],
+                names=["shard", "keys", "sets", "heads", "inner"],
             )
 
         waiting = 0
@@ -287,14 +292,14 @@ def _candidates(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], shards
 
     def meet(table: pa.Table) -> pa.Table:
         read = lambda name, kind: np.concatenate([np.frombuffer(x.as_py(), kind) for x in table.column(name)])
-        left, right, evidence = _pairs(*_groups(read("keys", np.uint64), read("sets", np.int64)))
+        left, right, evidence = _pairs(*_groups(read("keys", np.uint64), read("sets", np.int64), read("heads", bool)))
         inner = [np.frombuffer(x.as_py(), np.int64).reshape(3, -1) for x in table.column("inner")]
         a, b, evidence = (np.concatenate([x, *y]) for x, y in zip((left, right, evidence), zip(*inner, strict=True), strict=True))
         pairs, where = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1, return_inverse=True)
         total = np.bincount(where.ravel(), evidence, pairs.shape[1]).astype(np.int64)
         return pa.table({"a": pairs[0], "b": pairs[1], "evidence": total})
 
-    spread_out = docs.select("text").mapInArrow(spread, "shard int, keys binary, sets binary, inner binary")
+    spread_out = docs.select("text").mapInArrow(spread, "shard int, keys binary, sets binary, heads binary, inner binary")
     pairs = spread_out.groupBy("shard").applyInArrow(meet, "a long, b long, evidence long")
     return pairs.groupBy("a", "b").agg(F.sum("evidence").alias("evidence")).where(F.col("evidence") % _HUB >= 2)
 

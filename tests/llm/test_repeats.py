@@ -37,6 +37,19 @@ def test_groups_equal_all_pairs(spark):
     assert found == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_a_copy_apart_from_a_large_group_is_linked_by_the_original(spark):
+    # Each copy changes another part of the original, the one in the other partition its end.
+    base = prose(15, 300, 5_000)
+    copies = [" ".join([*base[:2 * i], *prose(100 + i, 36, 5_000), *base[2 * i + 36:]]) for i in range(110)]
+    apart = " ".join([*base[:-38], *prose(16, 38, 5_000)])
+    sets = [shingles(text) for text in (apart, " ".join(base), *copies)]
+    alike = [100 * len(sets[0] & other) / len(sets[0] | other) for other in sets]
+    assert alike[1] >= 75 > max(alike[2:])
+    docs = documents(spark, [" ".join(base), *copies]).coalesce(1).union(documents(spark, [apart], 200).repartition(2))
+    assert docs.rdd.getNumPartitions() == 3
+    assert {r.component_id for r in near_duplicate_groups(docs).collect()} == {0}
+
+
 def test_repeats_equal_brute_force(spark):
     texts = mixed_texts()
     first, want = {}, {}
