@@ -23,12 +23,16 @@ KINDS = ("email", "ip", "card", "phone", "term")
 
 # Words on each side of an entity that may disclose it.
 NEAR_WORDS = 3
-# A term discloses an entity if at least so many different passages join them,
-# at least this share of those passages are no copies of each other, and at
-# least this share of all the term's occurrences is next to the entity.
+# A term discloses an entity if they meet among at least so many different
+# neighbours, and at least this share of all the term's different passages has
+# it next to the entity.  Copies of a passage count once.
 LEAST_PASSAGES = 3
-LEAST_FRESH = 0.5
 LEAST_DISCLOSURE = 0.75
+# Words on each side of a term that make its passage; enough to reach over an entity.
+PASSAGE_WORDS = 10
+
+# Occurrences of terms compared at once.
+OCCURRENCE_BLOCK = 500_000
 
 # Terms sent to the executors at once: 8 bytes each.
 TERM_BLOCK = 500_000
@@ -110,43 +114,59 @@ def _hash_terms(terms: list[str]) -> np.ndarray:
     return words.hash_ranges(joined, ends - [len(x) for x in data], ends)
 
 
-def _neighbours(text: str, span: Span) -> list[str]:
+def _neighbours(text: str, span: Span) -> list[re.Match[str]]:
     """The whole terms nearest to a span, at most NEAR_WORDS on each side."""
     begin = max(0, span.start - 40 * NEAR_WORDS)
-    before = [m[0] for m in _TERM.finditer(text, begin, span.start) if m.start() > begin or begin == 0]
+    before = [m for m in _TERM.finditer(text, begin, span.start) if m.start() > begin or begin == 0]
     limit = min(len(text), span.end + 40 * NEAR_WORDS)
-    after = [m[0] for m in _TERM.finditer(text, span.end, limit) if m.end() < limit or limit == len(text)]
+    after = [m for m in _TERM.finditer(text, span.end, limit) if m.end() < limit or limit == len(text)]
     return before[-NEAR_WORDS:] + after[:NEAR_WORDS]
 
 
+def _plain_terms(block: words.TextBlock) -> tuple[words.Words, np.ndarray]:
+    data = words.LOWER_ASCII[block.data]
+    plain = words.TextBlock(block.first, np.where(_LETTER[data], data, 0x20).astype(np.uint8), block.offsets)
+    found = words.find_words(plain)
+    return found, words.hash_ranges(plain.data, found.starts, found.ends)
+
+
+def _passages(found: words.Words, hashes: np.ndarray) -> np.ndarray:
+    """For each word a hash of it and the words around it in the same text."""
+    rows = np.repeat(np.arange(len(found.first) - 1), np.diff(found.first))
+    at = np.arange(len(hashes)) + PASSAGE_WORDS * rows
+    padded = np.zeros(len(hashes) + PASSAGE_WORDS * len(found.first), np.uint64)
+    padded[at + PASSAGE_WORDS] = hashes
+    return words.hash_runs(padded, 2 * PASSAGE_WORDS + 1)[at]
+
+
 def _meetings(docs: DataFrame) -> DataFrame:
-    """One row per term next to an entity: hashes of the term, the entity and the passage."""
+    """One row per term next to an entity: hashes of the term, the entity, the entity's neighbours and the term's passage."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in words.text_blocks(batch.column("text")):
-                terms, entities, passages = [], [], []
+                terms, entities, neighbours, places = [], [], [], []
                 for row in _likely_rows(block):
                     text = _row_text(block, row)
-                    for span in find_entities(text):
+                    spans = find_entities(text)
+                    if spans:
+                        data = block.data[block.offsets[row]: block.offsets[row + 1]]
+                        chars = np.flatnonzero(data & 0xC0 != 0x80) + block.offsets[row]
+                    for span in spans:
                         near = _neighbours(text, span)
-                        terms += near
+                        terms += [m[0] for m in near]
                         entities += [text[span.start: span.end]] * len(near)
-                        passages += [" ".join(near)] * len(near)
+                        neighbours += [" ".join(m[0] for m in near)] * len(near)
+                        places += [chars[m.start()] for m in near]
                 if terms:
+                    found, hashes = _plain_terms(block)
+                    passages = _passages(found, hashes)[np.searchsorted(found.starts, places, side="right") - 1]
+                    columns = [*map(_hash_terms, (terms, entities, neighbours)), passages]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(_hash_terms(x).view(np.int64)) for x in (terms, entities, passages)],
-                        names=["term", "entity", "passage"],
+                        [pa.array(x.view(np.int64)) for x in columns], names=["term", "entity", "neighbours", "passage"]
                     )
 
-    return docs.mapInArrow(collect, "term long, entity long, passage long")
-
-
-def _plain_terms(block: words.TextBlock) -> tuple[words.Words, np.ndarray]:
-    data = words.LOWER_ASCII[block.data]
-    plain = words.TextBlock(block.first, np.where(_LETTER[data], data, 0x20).astype(np.uint8), block.offsets)
-    found = words.find_words(plain)
-    return found, words.hash_ranges(plain.data, found.starts, found.ends)
+    return docs.mapInArrow(collect, "term long, entity long, neighbours long, passage long")
 
 
 def _places(hashes: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,47 +177,84 @@ def _places(hashes: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return hits, at[hits]
 
 
-def _blocks(terms: DataFrame) -> Iterator[np.ndarray]:
-    """The table's ``term`` hashes in ascending arrays of bounded size."""
+def _blocks(terms: DataFrame, value: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The table's ``term`` hashes in ascending arrays of bounded size, each with the terms' values."""
     count = terms.count()
     parts = -(-count // TERM_BLOCK)
     for part in range(parts):
-        found = terms.where(F.pmod("term", F.lit(parts)) == part).select("term").toArrow().column("term")
-        yield np.sort(found.to_numpy().view(np.uint64))
+        found = terms.where(F.pmod("term", F.lit(parts)) == part).select("term", value).toArrow()
+        hashes = found.column("term").to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
+        yield hashes[order], found.column(value).to_numpy()[order]
+
+
+def _term_passages(texts: DataFrame, terms: np.ndarray, seen: np.ndarray) -> DataFrame:
+    """The passages of each term, some repeated; one that is null for a term with too many to disclose anything.
+
+    ``seen`` are the passages in which each term is next to its entity.
+    """
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.ones(len(terms), bool)
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def flush() -> pa.RecordBatch:
+            at, passages = (np.concatenate(x) for x in zip(*waiting, strict=True))
+            waiting.clear()
+            order = np.lexsort((passages, at))
+            at, passages = at[order], passages[order]
+            fresh = np.ones(len(at), bool)
+            fresh[1:] = (at[1:] != at[:-1]) | (passages[1:] != passages[:-1])
+            at, passages = at[fresh], passages[fresh]
+            common = LEAST_DISCLOSURE * np.bincount(at, minlength=len(terms)) > seen
+            wanted[common] = False
+            at, passages = at[wanted[at]], passages[wanted[at]]
+            ended = np.flatnonzero(common)
+            known = pa.array(passages.view(np.int64))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(terms[np.append(at, ended)].view(np.int64)), pa.concat_arrays([known, pa.nulls(len(ended), pa.int64())])],
+                names=["term", "passage"],
+            )
+
+        for batch in batches:
+            for block in words.text_blocks(batch.column("text")):
+                found, hashes = _plain_terms(block)
+                hits, at = _places(hashes, terms)
+                hits, at = hits[wanted[at]], at[wanted[at]]
+                if len(hits):
+                    waiting.append((at, _passages(found, hashes)[hits]))
+                if sum(len(x) for x, _ in waiting) > OCCURRENCE_BLOCK:
+                    yield flush()
+        if waiting:
+            yield flush()
+
+    return texts.mapInArrow(collect, "term long, passage long")
 
 
 def disclosing_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Terms that reveal an entity, from co-occurrence over all texts.
 
     Returns ``term`` (a 64-bit hash) and ``disclosure``, the share of the
-    term's occurrences that stand next to the entity it reveals.
+    term's different passages in which it stands next to the entity it reveals.
     """
     texts = docs.select(F.col(text_col).alias("text"))
-    pairs = _meetings(texts).groupBy("term", "entity", "passage").agg(F.count("*").alias("seen"))
-    pairs = pairs.groupBy("term", "entity").agg(F.sum("seen").alias("seen"), F.count("*").alias("passages"))
-    pairs = pairs.where((F.col("passages") >= LEAST_PASSAGES) & (F.col("passages") >= LEAST_FRESH * F.col("seen")))
+    pairs = _meetings(texts).groupBy("term", "entity").agg(
+        F.count_distinct("neighbours").alias("neighbours"), F.count_distinct("passage").alias("seen")
+    )
+    pairs = pairs.where(F.col("neighbours") >= LEAST_PASSAGES)
     likely = pairs.groupBy("term").agg(F.max("seen").alias("seen")).cache()
-    totals = None
-    for terms in _blocks(likely):
-
-        def count(batches: Iterator[pa.RecordBatch], terms: np.ndarray = terms) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros(len(terms), np.int64)
-            for batch in batches:
-                for block in words.text_blocks(batch.column("text")):
-                    _, at = _places(_plain_terms(block)[1], terms)
-                    counts += np.bincount(at, minlength=len(terms))
-            found = counts > 0
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(terms[found].view(np.int64)), pa.array(counts[found])], names=["term", "total"]
-            )
-
-        part = texts.mapInArrow(count, "term long, total long")
-        totals = part if totals is None else totals.unionByName(part)
-    if totals is None:
+    passages = None
+    for terms, seen in _blocks(likely, "seen"):
+        part = _term_passages(texts, terms, seen)
+        passages = part if passages is None else passages.unionByName(part)
+    if passages is None:
         return likely.select("term", F.lit(0.0).alias("disclosure"))
-    totals = totals.groupBy("term").agg(F.sum("total").alias("total"))
+    totals = passages.distinct().groupBy("term").agg(
+        F.count("*").alias("total"), F.bool_or(F.col("passage").isNull()).alias("common")
+    )
     share = F.col("seen") / F.col("total")
-    return likely.join(totals, "term").select("term", share.alias("disclosure")).where(F.col("disclosure") >= LEAST_DISCLOSURE)
+    rare = likely.join(totals.where(~F.col("common")), "term")
+    return rare.select("term", share.alias("disclosure")).where(F.col("disclosure") >= LEAST_DISCLOSURE)
 
 
 def _add_spans(block: words.TextBlock, terms: np.ndarray, entities: bool, known: list[list[Span]]) -> None:
@@ -250,7 +307,7 @@ def find_personal_data(
     )
     types = ", ".join(f"{name} {field.dataType.simpleString()}" for field, name in zip(schema, names, strict=True))
     span_type = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
-    blocks = list(_blocks(disclosing_terms(docs, text_col))) or [np.zeros(0, np.uint64)]
+    blocks = [terms for terms, _ in _blocks(disclosing_terms(docs, text_col), "disclosure")] or [np.zeros(0, np.uint64)]
     for number, terms in enumerate(blocks):
         first, last = number == 0, number == len(blocks) - 1
 

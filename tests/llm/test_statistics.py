@@ -73,3 +73,16 @@ def test_a_name_that_discloses_an_email_goes(spark):
     assert "[email]" in rows[0].clean_text and "Zorblatt" not in rows[0].clean_text
     assert [row.clean_text for row in rows[5:]] == ["Later  left.", texts[6], "é card [card] é"]
     assert pii.find_personal_data(odd_documents(spark)).count() == 9
+
+
+def test_copies_do_not_hide_a_disclosing_name(spark):
+    # Invented person and address.
+    texts = [f"{' '.join(prose(i, 9))} Zorblatt {chr(97 + i) * 3} zorb@mail.example.com {' '.join(prose(50 + i, 9))}" for i in range(10)]
+    texts += [texts[0]] * 60 + ["Later Zorblatt left."] * 60
+    rows = pii.find_personal_data(documents(spark, texts), clean=True).collect()
+    assert len(rows) == 130 and not any("Zorblatt" in row.clean_text for row in rows)
+    # A word that is mostly elsewhere stays, however often one meeting is copied.
+    letters = str.maketrans("0123456789", "abcdefghij")
+    texts = [text.replace("Zorblatt", "harbour") for text in texts]
+    texts += [f"{' '.join(prose(i, 9))} harbour".translate(letters) for i in range(200, 220)]
+    assert all("harbour" in row.clean_text for row in pii.find_personal_data(documents(spark, texts), clean=True).collect())
