@@ -21,8 +21,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PART_CHARS = 1 << 16
 
 # White space after something else: no match of the split pattern reaches over
-# such a place, and none looks further back.
-_SAFE_CUT = re.compile(r"(?<=\S)(?=\s)")
+# such a place, and none looks further back.  Only characters that are white
+# space to the tokenizer too count; U+001C to U+001F are so to Python alone.
+_SAFE_CUT = re.compile(r"(?<=\S)(?=[ \t\n\r])")
 
 
 @functools.lru_cache(maxsize=4)

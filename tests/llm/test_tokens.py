@@ -24,6 +24,10 @@ def test_byte_bpe_round_trip(spark):
     assert byte_bpe.encode_and_decode(odd_documents(spark), path).count() == 9
 
 
+def test_long_texts_are_cut_only_where_the_tokenizer_splits():
+    assert list(byte_bpe.safe_parts(" a a a a!\x1c! b", 8)) == [" a a a a!\x1c!", " b"]
+
+
 def test_packing_keeps_every_token(spark):
     path = tokenizer_file("word_bpe_49k.json")
     texts = [" ".join(prose(i, 7 * i * i % 900)) + " Don't  STOP, naïve 12" for i in range(200)] + [" ".join(prose(5, 9_000))]
