@@ -8,7 +8,7 @@ Spark aggregates and applied as one conditional expression.
 from __future__ import annotations
 
 from collections.abc import Callable
-from math import log2
+from math import inf, log2, nextafter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -201,10 +201,17 @@ def learn_rules(labelled: DataFrame, label_col: str = "quality") -> list[Rule]:
         *[column.alias(name) for name, column in inputs.items()],
     )
     shares = [i / CUTS for i in range(1, CUTS)]
-    cuts = values.agg(*[F.percentile_approx(name, shares, 10_000).alias(name) for name in inputs]).first()
-    if cuts[0] is None:
+    # Bad texts can be too rare to show in the quantiles of all, so theirs are tried too, from either side.
+    bad_value = lambda name: F.when(F.col("bad") == 1, F.col(name))
+    cuts = values.agg(
+        *[F.percentile_approx(name, shares, 10_000).alias(name) for name in inputs],
+        *[F.percentile_approx(bad_value(name), shares, 10_000).alias(f"bad_{name}") for name in inputs],
+    ).first()
+    if cuts["bad_" + next(iter(inputs))] is None:
         return []
-    limits = {name: sorted(set(cuts[name])) for name in inputs}
+    limits = {
+        name: sorted({*cuts[name], *cuts[f"bad_{name}"], *[nextafter(x, -inf) for x in cuts[f"bad_{name}"]]}) for name in inputs
+    }
     # One cell per combination of steps between limits, with its counts.
     step = lambda name: F.size(F.filter(F.array(*[F.lit(x) for x in limits[name]]), lambda x: F.col(name) > x))
     cells = values.select("bad", "check", *[step(name).alias(name) for name in inputs]).groupBy("check", *inputs).agg(

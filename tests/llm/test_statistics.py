@@ -31,6 +31,16 @@ def test_rules_learn_what_marks_bad_texts(spark):
     assert quality_rules.learn_rules(stats.limit(0)) == []
 
 
+def test_rules_learn_rare_bad_texts(spark):
+    # One text in a hundred is bad, by its symbols alone; their number varies among the good ones too.
+    marks = [60 if i % 100 == 0 else i % 50 for i in range(3_000)]
+    texts = [" ".join(w + "#x"[k >= marks[i]] for k, w in enumerate(prose(i, 60))) for i in range(3_000)]
+    stats = quality_rules.text_statistics(documents(spark, texts)).withColumn("quality", quality_rules.F.expr("int(doc_id % 100 != 0)"))
+    rules = quality_rules.learn_rules(stats)
+    dropped = {row.doc_id for row in stats.where(~quality_rules.keeps(rules)).collect()}
+    assert len(dropped) >= 28 and all(i % 100 == 0 for i in dropped)
+
+
 def test_fingerprints(spark):
     texts = [" ".join(prose(i, 120)) for i in range(30)] + ["short", "", " ".join(prose(0, 120))]
     rows = {r.doc_id: r for r in fingerprints.fingerprint_edits(documents(spark, texts)).collect()}
