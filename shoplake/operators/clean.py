@@ -73,3 +73,37 @@ def clean_events(bronze: DataFrame) -> DataFrame:
         F.col("_instant").alias("event_timestamp"),
         F.col("kafka_timestamp").alias("ingestion_timestamp"),
     )
+
+
+def silver_reconciliation(bronze: DataFrame) -> DataFrame:
+    """What became of every bronze row: rows per arrival date and outcome.
+
+    Outcomes in the order of cleaning: ``duplicate`` (a copy of an event
+    received earlier), ``null_user``, ``invalid_type``, ``invalid_time``, else
+    ``kept``.  They sum to the rows of bronze.
+
+    One aggregation counts each event's copies and each date's rows, both
+    combined before the shuffle, so a message sent a million times is never
+    ranked in one task.  A date's duplicates are its rows less the events
+    first received on it.
+    """
+    rows = bronze.select(*EVENT_KEY, "kafka_timestamp", F.to_date("kafka_timestamp").alias("arrival_date"))
+    counts = rows.groupingSets([[F.col(c) for c in EVENT_KEY], [F.col("arrival_date")]], *EVENT_KEY, "arrival_date").agg(
+        F.grouping("arrival_date").alias("_is_event"), F.min("kafka_timestamp").alias("_first"), F.count(F.lit(1)).alias("_rows")
+    )
+    is_event = F.col("_is_event") == 1
+    outcome = (
+        F.when(~is_event, "duplicate")
+        .when(F.col("user_id").isNull(), "null_user")
+        .when(~F.coalesce(normalize_type(F.col("event_type")).isin(*EVENT_TYPES), F.lit(False)), "invalid_type")
+        .when(parse_instant(F.col("event_timestamp")).isNull(), "invalid_time")
+        .otherwise("kept")
+    )
+    first_seen = counts.select(
+        F.when(is_event, F.to_date("_first")).otherwise(F.col("arrival_date")).alias("arrival_date"), outcome.alias("outcome"),
+        F.when(is_event, F.lit(1)).otherwise(F.col("_rows")).alias("_rows"),
+    ).groupBy("arrival_date", "outcome").agg(F.sum("_rows").alias("_rows"))
+    # At most five rows per date from here on.
+    firsts = F.sum(F.when(F.col("outcome") != "duplicate", F.col("_rows")).otherwise(0)).over(Window.partitionBy("arrival_date"))
+    left = F.when(F.col("outcome") == "duplicate", F.col("_rows") - firsts).otherwise(F.col("_rows"))
+    return first_seen.select("arrival_date", "outcome", left.alias("bronze_rows")).filter(F.col("bronze_rows") > 0)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,10 @@ PURCHASE_FEATURES = FEATURE_NAMES[:6]
 FEATURE_COLUMNS = ("user_id",) + FEATURE_NAMES + ("first_activity", "last_activity", "feature_timestamp", "is_purchaser")
 
 
-def _ts(value: dt.datetime | str) -> Column:
+def instant(value: dt.datetime | str | Column) -> Column:
+    """A UTC time as a timestamp column."""
+    if isinstance(value, Column):
+        return value
     if isinstance(value, str):
         return F.lit(value).cast("timestamp")
     return F.lit(value.replace(tzinfo=None).strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
@@ -46,13 +50,13 @@ def _ts(value: dt.datetime | str) -> Column:
 
 def up_to(silver: DataFrame, as_of) -> DataFrame:
     """Silver rows at or before the snapshot time."""
-    return silver.filter(F.col("event_timestamp") <= _ts(as_of))
+    return silver.filter(F.col("event_timestamp") <= instant(as_of))
 
 
 def _purchase_aggs(as_of, lookback: dt.timedelta, seen: Column) -> list[Column]:
     is_p = seen & (F.col("event_type") == "purchase")
     price = F.when(is_p, F.col("price"))
-    since = _ts(as_of) - F.expr(f"INTERVAL {int(lookback.total_seconds())} SECONDS")
+    since = instant(as_of) - F.expr(f"INTERVAL {int(lookback.total_seconds())} SECONDS")
     return [
         F.count_if(is_p & (F.col("event_timestamp") >= since)).alias("purchases_last_24h"),
         F.count_if(is_p).alias("total_purchases"),
@@ -137,22 +141,42 @@ def _feature_columns(as_of) -> list[Column]:
         *_activity_columns(),
         *_conversion_columns(),
         F.col("first_activity"), F.col("last_activity"),
-        _ts(as_of).alias("feature_timestamp"),
+        instant(as_of).alias("feature_timestamp"),
         (F.col("total_purchases") > 0).cast("int").alias("is_purchaser"),
     ]
 
 
-def build_user_features(silver: DataFrame, as_of=DEFAULT_AS_OF, lookback=LOOKBACK) -> DataFrame:
+def build_user_features(
+    silver: DataFrame, as_of=DEFAULT_AS_OF, lookback=LOOKBACK, added: Mapping[str, Column] | None = None
+) -> DataFrame:
     """The feature table: one row per user active up to ``as_of``, in a single ``groupBy``.
 
     The purchase, activity and conversion features are conditional aggregates
     of the same grouping, so the table needs one shuffle of silver and no join.
     Purchase features are 0 for users who never bought and wherever they are
     null or NaN.  ``is_purchaser`` flags users with a purchase.
+
+    ``added`` names features of the caller's own: aggregates over a user's
+    silver rows up to ``as_of``, such as ``{"carts": F.count_if(F.col("event_type")
+    == "cart")}``.  They join the same grouping and come last, in their order.
     """
-    seen = F.lit(True)
-    agg = up_to(silver, as_of).groupBy("user_id").agg(*_purchase_aggs(as_of, lookback, seen), *_activity_aggs(seen))
-    return agg.select(*_feature_columns(as_of))
+    seen, added = F.lit(True), dict(added or {})
+    if taken := sorted({name.lower() for name in added} & set(FEATURE_COLUMNS)):
+        raise ValueError(f"feature names already in use: {', '.join(taken)}")
+    agg = up_to(silver, as_of).groupBy("user_id").agg(
+        *_purchase_aggs(as_of, lookback, seen), *_activity_aggs(seen),
+        *[value.alias(f"_added_{i}") for i, value in enumerate(added.values())],
+    )
+    return agg.select(*_feature_columns(as_of), *[F.col(f"_added_{i}").alias(name) for i, name in enumerate(added)])
+
+
+def custom_features() -> dict[str, Column]:
+    """Two features to add: days with an event, and different products bought."""
+    bought = F.when(F.col("event_type") == "purchase", F.col("product_id"))
+    return {
+        "active_days": F.count_distinct(F.to_date("event_timestamp")),
+        "purchased_products": F.count_distinct(bought),
+    }
 
 
 def features_with_forward_label(
@@ -165,18 +189,35 @@ def features_with_forward_label(
     only rows after it, so nothing leaks and no join runs.  Users with no event
     up to ``as_of`` are left out.
     """
+    return _labelled(silver.filter(F.col("event_timestamp") <= _after(instant(as_of), horizon)), instant(as_of), horizon, lookback)
+
+
+def _after(start: Column, span: dt.timedelta) -> Column:
+    return start + F.expr(f"INTERVAL {int(span.total_seconds())} SECONDS")
+
+
+def _labelled(rows: DataFrame, as_of: Column, horizon: dt.timedelta, lookback: dt.timedelta, *keys: str) -> DataFrame:
     t = F.col("event_timestamp")
-    start = _ts(as_of)
-    end = start + F.expr(f"INTERVAL {int(horizon.total_seconds())} SECONDS")
-    seen = t <= start
-    later = (t > start) & (t <= end) & (F.col("event_type") == "purchase")
+    seen = t <= as_of
+    later = (t > as_of) & (t <= _after(as_of, horizon)) & (F.col("event_type") == "purchase")
     agg = (
-        silver.filter(t <= end)
-        .groupBy("user_id")
+        rows.groupBy(*keys, "user_id")
         .agg(*_purchase_aggs(as_of, lookback, seen), *_activity_aggs(seen), F.count_if(later).alias("_later"))
         .filter(F.col("total_events") > 0)
     )
-    return agg.select(*_feature_columns(as_of), (F.col("_later") > 0).cast("int").alias("label"))
+    return agg.select(*keys, *_feature_columns(as_of), (F.col("_later") > 0).cast("int").alias("label"))
+
+
+def snapshot_features(silver: DataFrame, as_ofs: Sequence[dt.datetime], horizon=HORIZON, lookback=LOOKBACK) -> DataFrame:
+    """Labelled features at several snapshot times, from one pass over silver.
+
+    Each event goes to the snapshots whose features or label it can touch, and
+    one grouping by ``as_of`` and user makes all of them.  The rows of one
+    ``as_of`` equal :func:`features_with_forward_label` at that time.
+    """
+    times = F.array(*[instant(as_of) for as_of in dict.fromkeys(as_ofs)])
+    touched = F.filter(times, lambda as_of: F.col("event_timestamp") <= _after(as_of, horizon))
+    return _labelled(silver.withColumn("as_of", F.explode(touched)), F.col("as_of"), horizon, lookback, "as_of")
 
 
 def forward_purchase_labels(silver: DataFrame, as_of=TRAINING_AS_OF, horizon=HORIZON) -> DataFrame:

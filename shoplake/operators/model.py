@@ -42,11 +42,14 @@ def model_features(table: DataFrame) -> list[str]:
     return [n for n in FEATURE_NAMES if n in table.columns]
 
 
-def training_matrix(labelled: DataFrame) -> DataFrame:
-    """Model-ready rows: user id, the present features as finite doubles, and the label."""
+def training_matrix(labelled: DataFrame, label: str = "label", *keys: str) -> DataFrame:
+    """Model-ready rows: ``keys``, user id, the present features as finite doubles, and the label.
+
+    ``label`` names the 0/1 column to train on.
+    """
     names = model_features(labelled)
-    return labelled.select("user_id", *[finite_or_zero(F.col(n)).alias(n) for n in names],
-                           F.col("label").cast("int").alias("label"))
+    return labelled.select(*keys, "user_id", *[finite_or_zero(F.col(n)).alias(n) for n in names],
+                           F.col(label).cast("int").alias("label"))
 
 
 def class_balance(matrix: DataFrame) -> DataFrame:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions import EVENT_TYPES, normalize_type
+from shoplake.functions import EVENT_TYPES, nonfinite, normalize_type, parse_instant
+
+# Rules by name: a condition on bronze columns that is true on a row breaking the rule.
+Rules = Mapping[str, Column]
 
 # Rule names, in report order.
 RULE_NAMES = ("null_user_id", "invalid_event_type", "null_product_id", "negative_price", "invalid_purchase_price")
@@ -15,12 +20,16 @@ RULE_NAMES = ("null_user_id", "invalid_event_type", "null_product_id", "negative
 FINITE_PRICE_RULE = "non_finite_price"
 
 
-def rules(finite_price: bool = False) -> list[tuple[str, Column]]:
+def rules(finite_price: bool = False, added: Rules | None = None) -> list[tuple[str, Column]]:
     """Each rule as (name, predicate that is true on a violating bronze row).
 
     NaN is neither below nor at most zero, and a null type breaks no type rule.
-    With ``finite_price`` a sixth rule flags NaN and infinite prices.
+    With ``finite_price`` a sixth rule flags NaN and infinite prices, and
+    ``added`` rules of the caller's own follow.
     """
+    added = dict(added or {})
+    if taken := sorted(set(added) & {*RULE_NAMES, *[FINITE_PRICE_RULE] * finite_price}):
+        raise ValueError(f"rule names already in use: {', '.join(taken)}")
     t = normalize_type(F.col("event_type"))
     price = F.col("price")
     return [
@@ -29,38 +38,47 @@ def rules(finite_price: bool = False) -> list[tuple[str, Column]]:
         ("null_product_id", F.col("product_id").isNull()),
         ("negative_price", price < 0),
         ("invalid_purchase_price", (t == "purchase") & (price.isNull() | (price <= 0))),
-    ] + ([(FINITE_PRICE_RULE, F.isnan(price) | (F.abs(price) == F.lit(float("inf"))))] if finite_price else [])
+    ] + ([(FINITE_PRICE_RULE, F.isnan(price) | (F.abs(price) == F.lit(float("inf"))))] if finite_price else []) + list(added.items())
+
+
+def custom_rules() -> dict[str, Column]:
+    """Three rules to add: no price that is NaN or infinite, a type on every row, and a readable event time."""
+    return {
+        FINITE_PRICE_RULE: nonfinite(F.col("price")),
+        "null_event_type": F.col("event_type").isNull(),
+        "invalid_event_time": parse_instant(F.col("event_timestamp")).isNull(),
+    }
 
 
-def broken_rules(finite_price: bool = False) -> Column:
+def broken_rules(finite_price: bool = False, added: Rules | None = None) -> Column:
     """Names of the rules a row breaks, in report order; empty when it breaks none."""
-    return F.array_compact(F.array(*[F.when(pred, F.lit(name)) for name, pred in rules(finite_price)]))
+    return F.array_compact(F.array(*[F.when(pred, F.lit(name)) for name, pred in rules(finite_price, added)]))
 
 
-def breaks_any(finite_price: bool = False) -> Column:
+def breaks_any(finite_price: bool = False, added: Rules | None = None) -> Column:
     """True when a row breaks at least one rule."""
     out = F.lit(False)
-    for _, pred in rules(finite_price):
+    for _, pred in rules(finite_price, added):
         out = out | F.coalesce(pred, F.lit(False))
     return out
 
 
-def quality_report(bronze: DataFrame, finite_price: bool = False) -> DataFrame:
+def quality_report(bronze: DataFrame, finite_price: bool = False, added: Rules | None = None) -> DataFrame:
     """One row per rule with the number of bronze rows breaking it (one scan, one aggregate)."""
-    chosen = rules(finite_price)
-    counts = bronze.agg(*[F.count_if(F.coalesce(pred, F.lit(False))).alias(name) for name, pred in chosen])
-    stacked = ", ".join(f"'{name}', `{name}`" for name, _ in chosen)
-    return counts.selectExpr(f"stack({len(chosen)}, {stacked}) AS (rule, violations)")
+    chosen = rules(finite_price, added)
+    counts = bronze.agg(*[F.count_if(F.coalesce(pred, F.lit(False))).alias(f"_{i}") for i, (_, pred) in enumerate(chosen)])
+    rows = [F.struct(F.lit(name).alias("rule"), F.col(f"_{i}").alias("violations")) for i, (name, _) in enumerate(chosen)]
+    return counts.select(F.inline(F.array(*rows)))
 
 
-def quarantine_events(bronze: DataFrame, finite_price: bool = False) -> DataFrame:
+def quarantine_events(bronze: DataFrame, finite_price: bool = False, added: Rules | None = None) -> DataFrame:
     """Every bronze row breaking a rule, with ``broken_rules`` listing them."""
-    return bronze.withColumn("broken_rules", broken_rules(finite_price)).filter(F.size("broken_rules") > 0)
+    return bronze.withColumn("broken_rules", broken_rules(finite_price, added)).filter(F.size("broken_rules") > 0)
 
 
-def passing_rows(bronze: DataFrame, finite_price: bool = False) -> DataFrame:
+def passing_rows(bronze: DataFrame, finite_price: bool = False, added: Rules | None = None) -> DataFrame:
     """Bronze rows that break no rule."""
-    return bronze.filter(~breaks_any(finite_price))
+    return bronze.filter(~breaks_any(finite_price, added))
 
 
 class QualityError(RuntimeError):

@@ -502,3 +502,62 @@ ORDER BY p.request_id"""
 
 USER_LOOKUP_SQL = _user_lookup_sql()
 QUERIES["user_lookup"] = USER_LOOKUP_SQL
+
+USER_SESSIONS_SQL = _with(BRONZE, SILVER) + f""",
+gaps AS (
+    SELECT *, coalesce(event_timestamp - lag(event_timestamp) OVER (PARTITION BY user_id ORDER BY event_timestamp)
+                       > INTERVAL 30 MINUTE, true)::INTEGER AS is_new
+    FROM silver
+),
+numbered AS (
+    SELECT *, sum(is_new) OVER (PARTITION BY user_id ORDER BY event_timestamp RANGE UNBOUNDED PRECEDING) AS session_no FROM gaps
+)
+SELECT user_id, min(event_timestamp) AS session_start, max(event_timestamp) AS session_end,
+       count(*) FILTER (WHERE event_type = 'view') AS view_count, count(*) FILTER (WHERE event_type = 'cart') AS cart_count,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchase_count,
+       coalesce(CASE WHEN bool_or(isnan(price) OR isinf(price)) FILTER (WHERE event_type = 'purchase')
+                     THEN sum(price) FILTER (WHERE event_type = 'purchase')
+                     ELSE (sum(({_FINITE})::{_MONEY}) FILTER (WHERE event_type = 'purchase'))::DOUBLE END, 0.0) AS revenue
+FROM numbered GROUP BY user_id, session_no"""
+
+ORDERED_PRODUCT_FUNNEL_SQL = _with(BRONZE, SILVER) + f""",
+viewed AS (
+    SELECT user_id, product_id, min(event_timestamp) AS first_view FROM silver
+    WHERE event_type = 'view' AND product_id IS NOT NULL GROUP BY ALL
+),
+carted AS (
+    SELECT user_id, product_id, min(event_timestamp) AS first_cart FROM silver JOIN viewed USING (user_id, product_id)
+    WHERE event_type = 'cart' AND event_timestamp >= first_view GROUP BY ALL
+),
+bought AS (
+    SELECT DISTINCT user_id, product_id FROM silver JOIN carted USING (user_id, product_id)
+    WHERE event_type = 'purchase' AND event_timestamp >= first_cart
+),
+counts AS (
+    SELECT v.product_id, count(*) AS viewers, count(c.user_id) AS carters, count(b.user_id) AS buyers
+    FROM viewed v LEFT JOIN carted c USING (user_id, product_id) LEFT JOIN bought b USING (user_id, product_id)
+    GROUP BY v.product_id
+)
+SELECT *, {_half_up('100 * buyers', 'viewers', 2)} AS conversion FROM counts"""
+
+SILVER_RECONCILIATION_SQL = _with(BRONZE) + f""",
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id, product_id, event_type, event_timestamp
+                                 ORDER BY kafka_timestamp, "partition", "offset") AS copy_no
+    FROM bronze
+)
+SELECT kafka_timestamp::DATE AS arrival_date,
+       CASE WHEN copy_no > 1 THEN 'duplicate'
+            WHEN user_id IS NULL THEN 'null_user'
+            WHEN event_type IS NULL OR lower(trim(event_type, ' ')) NOT IN ('view', 'cart', 'purchase') THEN 'invalid_type'
+            WHEN event_timestamp IS NULL OR NOT regexp_full_match(event_timestamp, '{ISO_INSTANT}')
+                 OR TRY_CAST(event_timestamp AS TIMESTAMPTZ) IS NULL THEN 'invalid_time'
+            ELSE 'kept' END AS outcome,
+       count(*) AS bronze_rows
+FROM ranked GROUP BY ALL"""
+
+QUERIES.update({
+    "user_sessions": USER_SESSIONS_SQL,
+    "ordered_product_funnel": ORDERED_PRODUCT_FUNNEL_SQL,
+    "silver_reconciliation": SILVER_RECONCILIATION_SQL,
+})

@@ -7,8 +7,10 @@ run raise an exception, so a scheduler sees a failed task.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import logging
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -182,6 +184,60 @@ def model_training(matrix: DataFrame, model_dir: str, run_date: dt.date | None =
     return TrainingOutcome("accepted", result, fitted, split), result
 
 
+EVALUATION = ("accuracy", "precision", "recall", "f1", "auc")
+_EVALUATION_SCHEMA = "n_train bigint, n_test bigint, " + ", ".join(f"{name} double" for name in EVALUATION)
+
+# Labels to compare: whether the user buys after the snapshot, and whether they ever bought up to it.
+# The second can be read off the features, so a model trained on it looks better than it is.
+TRAINING_LABELS = {"forward": "label", "original": "is_purchaser"}
+
+
+def evaluate(scored: DataFrame, fitted: model.PurchaseModel) -> tuple[float, ...]:
+    """The values of EVALUATION over scored rows."""
+    metrics = model.classification_metrics(scored, fitted.extra.get("n_train", 0), len(fitted.names)).collect()[0]
+    auc = model.roc_auc(scored.sparkSession, scored).collect()[0].auc
+    return (*(metrics[name] for name in EVALUATION[:-1]), auc)
+
+
+def training_label_comparison(labelled: DataFrame, labels: dict[str, str] = TRAINING_LABELS) -> DataFrame:
+    """Split, fit and evaluate once per label; ``labels`` maps a name to a 0/1 column.
+
+    One row per label: ``label_name``, ``positives``, the sizes of the two
+    parts and the test metrics, which are null where there is too little to
+    train on.
+    """
+    rows = []
+    for name, column in labels.items():
+        matrix = model.training_matrix(labelled, column)
+        sizes = [None, None]
+        metrics: tuple[float | None, ...] = (None,) * len(EVALUATION)
+        if model.training_readiness(matrix).collect()[0].ready:
+            fitted, _, scored = train_and_evaluate(matrix)
+            sizes, metrics = [fitted.extra["n_train"], scored.count()], evaluate(scored, fitted)
+        rows.append((name, matrix.filter("label = 1").count(), *sizes, *metrics))
+    return labelled.sparkSession.createDataFrame(rows, f"label_name string, positives bigint, {_EVALUATION_SCHEMA}")
+
+
+def purchase_model_backtest(matrix: DataFrame, as_ofs: Sequence[dt.datetime]) -> DataFrame:
+    """Fit the model on each snapshot and predict the next one, as it would have been used.
+
+    ``matrix`` holds the training rows of every snapshot, told apart by
+    ``as_of``.  One row per predicted snapshot with the rows fitted and
+    predicted, the ``positives`` among the latter and their metrics, null where
+    the snapshot before has too little to train on.
+    """
+    rows = []
+    for before, as_of in itertools.pairwise(sorted(as_ofs)):
+        train, test = (matrix.filter(F.col("as_of") == features.instant(x)).drop("as_of") for x in (before, as_of))
+        metrics: tuple[float | None, ...] = (None,) * len(EVALUATION)
+        if model.training_readiness(train).collect()[0].ready:
+            fitted = model.fit_purchase_model(train, model.model_features(train))
+            metrics = evaluate(fitted.score(test), fitted)
+        rows.append((as_of.replace(tzinfo=dt.timezone.utc), train.count(), test.count(), test.filter("label = 1").count(), *metrics))
+    schema = _EVALUATION_SCHEMA.replace("n_test bigint", "n_test bigint, positives bigint")
+    return matrix.sparkSession.createDataFrame(rows, f"as_of timestamp, {schema}")
+
+
 def save_model(fitted: model.PurchaseModel, metrics: DataFrame, scored_test: DataFrame, model_dir: str) -> None:
     """Save the pipeline (scaling, feature order, classifier) and the metrics tables."""
     spark = metrics.sparkSession

@@ -14,12 +14,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import catalog, clean, features, hourly, insights, lookup, model, profile, quality
+from shoplake.operators import catalog, clean, features, hourly, insights, journeys, lookup, model, profile, quality
 from shoplake.plans import jobs
 from shoplake.plans.layers import bronze, build_layers, gold, landed, silver, user_features
 from shoplake.session import run_dir
 from shoplake.sources import messages, tables
 
+# Weekly snapshots on which the purchase model is tested over time.
+BACKTEST_AS_OFS = tuple(features.TRAINING_AS_OF - dt.timedelta(days=7 * k) for k in (3, 2, 1, 0))
 # Messages received from here on are the new batch of the silver refresh by date.
 NEW_SINCE = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -41,6 +43,11 @@ def undecodable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, path)
 
 
+def payload_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and JSON types that producers send, and since when."""
+    return messages.payload_field_report(landed(spark, data_dir, "event_messages"))
+
+
 def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.encode_events(silver(spark, data_dir))
 
@@ -64,6 +71,16 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(bronze(spark, data_dir))
 
 
+def custom_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The built-in rules and three added ones, counted in one scan."""
+    return quality.quality_report(bronze(spark, data_dir), added=quality.custom_rules())
+
+
+def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every bronze row, per arrival date."""
+    return clean.silver_reconciliation(bronze(spark, data_dir))
+
+
 def quarantine_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quarantine_events(bronze(spark, data_dir))
 
@@ -146,7 +163,7 @@ def tables_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.gold_refresh(s, out)
     jobs.build_user_features_job(s, os.path.join(out, "user_features"))
     paths = {n: os.path.join(out, n) for n in jobs.GOLD_TABLES}
-    paths["build_user_features"] = os.path.join(out, "user_features")
+    paths["user_features"] = os.path.join(out, "user_features")
     check = jobs.tables_nonempty(spark, paths)
     jobs.require_nonempty(check)
     return check
@@ -219,6 +236,24 @@ def sliced_top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.top_spenders(_slice(spark, data_dir, ["purchase"]))
 
 
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of every user, split where more than half an hour passes without an event."""
+    return journeys.user_sessions(silver(spark, data_dir))
+
+
+def ordered_product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per product who viewed it, then put it in the cart, then bought it."""
+    return journeys.ordered_product_funnel(silver(spark, data_dir))
+
+
+def range_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users of the 1, 7 and 28 days ending with each date, from stored hourly summaries."""
+    path = os.path.join(run_dir(spark, "user-sketches"), "hourly_users")
+    tables.overwrite_table(journeys.hourly_user_sketches(silver(spark, data_dir)), path)
+    sketches = tables.read_table(spark, path)
+    return journeys.range_active_users(sketches, journeys.ranges_by_date(sketches))
+
+
 # ---- features ---------------------------------------------------------------
 
 
@@ -240,6 +275,13 @@ def build_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, path)
 
 
+def custom_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table with two features added, written."""
+    path = os.path.join(run_dir(spark, "custom-features"), "user_features")
+    tables.overwrite_table(features.build_user_features(silver(spark, data_dir), added=features.custom_features()), path)
+    return tables.read_table(spark, path)
+
+
 def forward_purchase_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.forward_purchase_labels(silver(spark, data_dir))
 
@@ -374,6 +416,21 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.feature_importance(spark, fitted)
 
 
+def training_label_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better the model looks when it is trained on purchases that its features already show."""
+    path = os.path.join(run_dir(spark, "labels"), "labelled")
+    tables.overwrite_table(features.features_with_forward_label(silver(spark, data_dir)), path)
+    return jobs.training_label_comparison(tables.read_table(spark, path))
+
+
+def purchase_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly snapshots, each predicted by the model fitted on the one before."""
+    path = os.path.join(run_dir(spark, "backtest"), "snapshots")
+    rows = features.snapshot_features(silver(spark, data_dir), BACKTEST_AS_OFS)
+    tables.overwrite_table(model.training_matrix(rows, "label", "as_of"), path)
+    return jobs.purchase_model_backtest(tables.read_table(spark, path), BACKTEST_AS_OFS)
+
+
 def model_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted, _, scored = _fitted(spark, data_dir)
     gate = model.model_gate(model.classification_metrics(scored, fitted.extra["n_train"], len(fitted.names)), spark)

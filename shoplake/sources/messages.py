@@ -9,6 +9,7 @@ second time by lazily evaluated branches only.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 
@@ -51,8 +52,7 @@ BRONZE_SCHEMA = T.StructType(
 
 _CORRUPT = "_malformed"
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-# A closing brace is followed by nothing but these in a single JSON value; the same inside a text is looked at twice.
-_AFTER_OBJECT = r"\}\s*[^\s,\]\}]"
+_STRICT_OPTIONS = _JSON_OPTIONS | {"allowNonNumericNumbers": "false"}
 
 
 def read_messages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -84,6 +84,18 @@ _TEXT_SCHEMA = T.StructType(
 _PRICE_VARIANT = T.StructType([T.StructField("price", T.VariantType())])
 
 
+def is_one_json_value(text: Column, options: dict[str, str] = _JSON_OPTIONS) -> Column:
+    """Whether all of the text is one JSON value, with nothing but white space around it.
+
+    Spark stops reading after the first value.  So the text is read as the
+    first of two array elements, the second being a number made from the text:
+    whatever follows the value breaks the array or moves that number.
+    """
+    mark = F.xxhash64(text).cast("string")
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", options)
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == mark), F.lit(False))
+
+
 def is_json_object(text: Column, typed: Column) -> Column:
     """Whether message text is a JSON object.
 
@@ -92,14 +104,14 @@ def is_json_object(text: Column, typed: Column) -> Column:
     for a well-formed object whose fields all have the expected JSON types.  A
     field of another type (a quoted id, say) also marks the record, so only
     then is the text parsed again with every field read as text, which marks
-    syntax errors and non-objects alone.
+    syntax errors and non-objects alone.  An object whose only closing brace is
+    the text's last character has nothing after it; any other text is checked
+    for that by a parse of its own.
     """
     retry = F.from_json(text, _TEXT_SCHEMA, _JSON_OPTIONS).getField(_CORRUPT).isNull()
-    # Spark stops reading after the first value, so text after it is found by reading all as one array.
-    single = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", _JSON_OPTIONS)) == 1
     return (
         F.when(text.isNull() | (F.length(text) == 0) | typed.isNull(), F.lit(False))
-        .when(text.rlike(_AFTER_OBJECT) & ~F.coalesce(single, F.lit(False)), F.lit(False))
+        .when((F.instr(text, "}") != F.length(text)) & ~is_one_json_value(text), F.lit(False))
         .when(typed.getField(_CORRUPT).isNull(), F.lit(True))
         .otherwise(retry)
     )
@@ -117,6 +129,13 @@ def _json_number_price(text: Column, typed: Column) -> Column:
                   F.when(token != F.lit("STRING"), price)).otherwise(price)
 
 
+def _number_text(text: Column, value: Column, name: str) -> Column:
+    """A field's text with a JSON number's digits as written: Spark gives 12.5 for 12.50."""
+    written = F.regexp_extract(text, rf'"{re.escape(name)}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = written.try_cast("double") == value.try_cast("double")
+    return F.when(value.rlike(r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$") & same, written).otherwise(value)
+
+
 def extra_columns(fields: Sequence[str]) -> dict[str, str]:
     """Column name of each added payload field.
 
@@ -157,14 +176,15 @@ def decode(messages: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     payload = [
         field(t.getField("user_id"), "user_id"),
         field(t.getField("product_id"), "product_id"),
-        field(t.getField("event_type"), "event_type"),
+        field(_number_text(F.col("_text"), t.getField("event_type"), "event_type"), "event_type"),
         field(_json_number_price(F.col("_text"), t), "price"),
-        field(t.getField("timestamp"), "event_timestamp"),
+        field(_number_text(F.col("_text"), t.getField("timestamp"), "timestamp"), "event_timestamp"),
     ]
     names = extra_columns(extra_fields)
     every = F.from_json(F.col("_text"), "map<string,string>", _JSON_OPTIONS)
     extras = [
-        field(t.getField(name) if name in plain else every[name], column) for name, column in names.items()
+        field(_number_text(F.col("_text"), t.getField(name) if name in plain else every[name], name), column)
+        for name, column in names.items()
     ]
     row = F.struct(F.col("kafka_key"), *payload, *[F.col(c) for c in TRANSPORT_COLUMNS], *extras)
     # The decoded row is produced by a generator of one element.  A filter on
@@ -184,18 +204,77 @@ def decode_events(messages: DataFrame) -> DataFrame:
     return decode(messages)
 
 
+def payload_field_report(messages: DataFrame) -> DataFrame:
+    """Every top-level field that JSON-object messages hold, by JSON type.
+
+    Returns ``field`` as sent, ``json_type`` (string, number, boolean, object,
+    array or null), the number of ``messages`` holding it so, and when the
+    first and the last of them reached the broker.  NaN and infinities are
+    numbers.  A field named twice in one object counts once, by its first
+    value.  Values are read as VARIANT, which keeps their JSON types; objects
+    that it refuses, since a nested object names a field twice, are typed by
+    the text of their values.
+    """
+    text = F.col("_text")
+    staged = messages.select(utf8_text(F.col("value")).alias("_text"), F.col("timestamp").alias("_received"))
+    staged = staged.withColumn("_typed", F.from_json(text, _typed_schema(), _JSON_OPTIONS))
+    objects = staged.filter(is_json_object(text, F.col("_typed"))).select("_text", "_received")
+
+    def named(column: Column, json_type) -> Column:
+        keys = F.array_distinct(F.map_keys(column))
+        once = F.transform(F.map_entries(column), lambda e: F.struct(e["key"].alias("field"), json_type(e["value"])))
+        first = F.transform(keys, lambda k: F.struct(k.alias("field"), json_type(column[k])))
+        return F.when(F.size(keys) == F.size(column), once).otherwise(first)
+
+    typed = F.from_json(text, "map<string,variant>", _JSON_OPTIONS)
+    plain = F.from_json(text, "map<string,string>", _JSON_OPTIONS)
+    # The maps come out of a generator, so that each message is parsed once.
+    maps = objects.select("_received", F.inline(F.array(F.struct(typed.alias("_typed"), F.when(typed.isNull(), plain).alias("_plain")))))
+    fields = F.coalesce(named(F.col("_typed"), _variant_type), named(F.col("_plain"), _text_type))
+    return (
+        maps.select("_received", F.inline(fields))
+        .groupBy("field", "json_type")
+        .agg(F.count(F.lit(1)).alias("messages"), F.min("_received").alias("first_seen"), F.max("_received").alias("last_seen"))
+    )
+
+
+def _variant_type(value: Column) -> Column:
+    kind = F.schema_of_variant(value)
+    return (
+        F.when(value.isNull() | F.is_variant_null(value) | (kind == "VOID"), "null")
+        .when(kind == "STRING", "string")
+        .when(kind == "BOOLEAN", "boolean")
+        .when(kind.startswith("OBJECT"), "object")
+        .when(kind.startswith("ARRAY"), "array")
+        .otherwise("number")
+        .alias("json_type")
+    )
+
+
+def _text_type(value: Column) -> Column:
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.rlike(r'^(-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?|"NaN"|"-?Infinity")$'), "number")
+        .when(value.startswith("{") & is_one_json_value(value), "object")
+        .when(value.startswith("[") & is_one_json_value(value), "array")
+        .otherwise("string")
+        .alias("json_type")
+    )
+
+
 def payload_field_names(messages: DataFrame) -> list[str]:
     """Top-level field names, besides the event fields, found in any object value.
 
     This is a distributed distinct over the key names; only the list of names,
     a schema, reaches the driver.  Spark's key lister gives up on an object
-    holding a bare NaN or Infinity, so such an object is listed again with
-    those tokens read as null.
+    holding a bare NaN or Infinity anywhere, so such an object is parsed as a
+    map, which allows them.
     """
     text = utf8_text(F.col("value"))
-    finite = F.regexp_replace(text, r"(:\s*)-?(NaN|Infinity)", "$1null")
+    parsed = F.map_keys(F.from_json(text, "map<string,string>", _JSON_OPTIONS))
     keys = (
-        messages.select(F.explode(F.coalesce(F.json_object_keys(text), F.json_object_keys(finite))).alias("k"))
+        messages.select(F.explode(F.coalesce(F.json_object_keys(text), parsed)).alias("k"))
         .filter(~F.col("k").isin(*EVENT_FIELDS))
         .distinct()
     )
@@ -241,7 +320,7 @@ def undecodable_messages(messages: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(F.length(F.col("value")) == 0, F.lit("empty"))
-        .when(F.try_parse_json(F.col("raw_value")).isNotNull(), F.lit("not_object"))
+        .when(is_one_json_value(F.col("raw_value"), _STRICT_OPTIONS), F.lit("not_object"))
         .otherwise(F.lit("malformed"))
     )
     return staged.filter(~obj).select(

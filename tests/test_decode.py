@@ -116,11 +116,33 @@ def test_fields_differing_in_case_and_very_many_fields(spark):
 
 def test_text_around_an_object_is_malformed(spark):
     # Made-up broken messages, then two that only look broken.
-    values = ["{'user_id': 5}", '{"user_id":5} xyz', '{"user_id":5}{"user_id":6}', '{"user_id":5, "note": "} x"}',
-              '{"user_id":5, "price": NaN} ']
+    values = ["{'user_id': 5}", '{"user_id":5} xyz', '{"user_id":5}{"user_id":6}', '{"user_id":5}}', '{"user_id":5}]',
+              '{"user_id":5},', '{"user_id":5},{"user_id":6}', "[1] x", '{"user_id":5},0]',
+              '{"user_id":5, "note": "} x"}', '{"user_id":5, "price": NaN} ', '{"user_id":5, "a": {"b": {}}}\n']
     rows = messages.decode_events(envelope(spark, values)).orderBy("offset").collect()
-    assert [row.user_id for row in rows] == [None, None, None, 5, 5]
-    assert messages.undecodable_messages(envelope(spark, values)).count() == 3
+    assert [row.user_id for row in rows] == [None] * 9 + [5] * 3
+    assert [r.reason for r in messages.undecodable_messages(envelope(spark, values)).collect()] == ["malformed"] * 9
+
+
+def test_numbers_keep_their_digits_and_nothing_is_lost_beside_nan(spark):
+    # Made-up messages with numbers where text is expected.
+    values = ['{"event_type": 12.50, "timestamp": 1e3}', '{"user_id": 1, "price": -Infinity, "k": [NaN, 1], "v": 1.10}',
+              '{"event_type": "12.5", "timestamp": "1e3", "v": "7.0"}']
+    rows = messages.decode_events_evolving(envelope(spark, values)).orderBy("offset").collect()
+    assert [(r.event_type, r.event_timestamp) for r in rows] == [("12.50", "1e3"), (None, None), ("12.5", "1e3")]
+    assert [r.v for r in rows] == [None, "1.10", "7.0"] and rows[1].k is not None
+
+
+def test_payload_fields_are_listed_by_type(spark):
+    # Made-up messages: all types, a bare NaN, a field named twice, a nested one named twice, and broken ones.
+    values = ['{"a": 1, "b": "x", "c": {"k": 1}, "d": [NaN], "e": null, "f": true}', '{"a": NaN, "A": 2.5, " a": "NaN"}',
+              '{"a": "s", "a": 5}', '{"a": -Infinity, "b": "{", "c": {"k": 1, "k": 2}, "d": [], "f": false, "e": null}',
+              '{"a": 1} x', "[1]", None, '{"\\u0061": 1e5}', "{}"]
+    found = {(r.field, r.json_type): r.messages for r in messages.payload_field_report(envelope(spark, values)).collect()}
+    assert found == {("a", "number"): 4, ("a", "string"): 1, ("b", "string"): 2, ("c", "object"): 2, ("d", "array"): 2,
+                     ("e", "null"): 2, ("f", "boolean"): 2, ("A", "number"): 1, (" a", "string"): 1}
+    many = json.dumps({f"f{i}": i for i in range(1500)})
+    assert messages.payload_field_report(envelope(spark, [many])).count() == 1500
 
 
 def test_encode_then_decode_round_trip(spark):
