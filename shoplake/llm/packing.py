@@ -69,9 +69,13 @@ class WordTokens:
             return np.zeros(len(hashes), bool)
         return self.keys[np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)] == hashes
 
+    def split(self, block: words.TextBlock) -> words.Words:
+        """The parts of a block's texts that are encoded on their own."""
+        return words.find_words(block)
+
     def of_block(self, block: words.TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block of texts, and the offsets of each text's ids."""
-        found = words.find_words(block)
+        found = self.split(block)
         hashes = words.hash_ranges(block.data, found.starts, found.ends)
         distinct, where, inverse = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.keys) > _KNOWN_WORDS:

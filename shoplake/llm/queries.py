@@ -20,11 +20,13 @@ from shoplake.llm import (
     pii,
     quality_rules,
     substring_dedup,
+    token_files,
     toxicity,
     url_rules,
 )
 from shoplake.llm.native import GAPS
 from shoplake.llm.storage import stored
+from shoplake.session import run_dir
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -123,3 +125,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = substring_dedup.remove_repeats(read(spark, data_dir, "documents"))
     kept = F.regexp_replace(F.btrim(F.coalesce("kept_text", F.lit("")), F.lit(GAPS)), "[\\x20\\x09-\\x0D]+", " ")
     return found.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's ids in the token files written for the table."""
+    path = f"{run_dir(spark, 'token-files')}/ids"
+    token_files.write_token_files(read(spark, data_dir, "documents"), path, tokenizer_path("byte_bpe_50k.json"))
+    found = token_files.read_token_files(spark, path)
+    return found.select("doc_id", "start", F.col("n_ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
