@@ -31,9 +31,10 @@ END_ID = 2
 MAGIC = int.from_bytes(b"EFTOKENS", "little")
 HEADER = ("magic", "id_bytes", "n_documents", "n_ids", "n_null_doc_ids", "first_doc_id", "doc_id_span", "unused")
 
-# Bytes of text per task, and ids per file: one file of about 32 MB at two bytes an id.
-TASK_BYTES = 64 << 20
-FILE_IDS = 1 << 24
+# Bytes of text per task, and ids per file: one file of about 16 MB at two bytes an id.  Tasks hold a few copies
+# of a file at a time; executors with more memory can write larger ones.
+TASK_BYTES = 32 << 20
+FILE_IDS = 1 << 23
 
 # Bits per entry of the directory over the unary part.
 BLOCK_BITS = 512
@@ -134,8 +135,9 @@ def file_content(ids: np.ndarray, counts: np.ndarray, doc_ids: pa.Array) -> byte
     span = int(spans[-1]) if len(known) else 0
     signed_span = span - 2**64 if span >= 2**63 else span
     header = [MAGIC, ids.itemsize, len(counts), len(ids), doc_ids.null_count, first, signed_span, 0]
-    parts = [np.array(header, "<i8").tobytes(), ids.tobytes(), EliasFano.encode(np.cumsum(counts), len(ids)), EliasFano.encode(spans, span)]
-    return b"".join(part.ljust(_padded(len(part)), b"\0") for part in parts)
+    parts = [np.array(header, "<i8").data, ids.data, EliasFano.encode(np.cumsum(counts), len(ids)), EliasFano.encode(spans, span)]
+    sizes = [memoryview(part).nbytes for part in parts]
+    return b"".join(x for part, size in zip(parts, sizes, strict=True) for x in (part, bytes(_padded(size) - size)))
 
 
 class PartTokens(WordTokens):
