@@ -25,6 +25,12 @@ PART_CHARS = 1 << 16
 # space to the tokenizer too count; U+001C to U+001F are so to Python alone.
 _SAFE_CUT = re.compile(r"(?<=\S)(?=[ \t\n\r])")
 
+# What the split pattern takes for white space, and long runs of it.  The
+# pattern looks ahead from every character of a run, which fails beyond a
+# million of them.
+_SPACE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_LONG_SPACE = re.compile(f"(?<!{_SPACE}){_SPACE}{{{PART_CHARS},}}")
+
 
 @functools.lru_cache(maxsize=4)
 def load_encoding(rank_file: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
@@ -50,10 +56,28 @@ def safe_parts(text: str, part_chars: int = PART_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+@functools.lru_cache(maxsize=4)
+def _unsplit(encoding: tiktoken.Encoding) -> tiktoken.Encoding:
+    """The same ranks for texts that are one match of the split pattern."""
+    ranks = {encoding.decode_single_token_bytes(rank): rank for rank in range(encoding.n_vocab)}
+    return tiktoken.Encoding("unsplit", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+
 def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    """Token ids of one whole text as little-endian 32-bit integers."""
-    parts = [np.array(encoding.encode_ordinary(part), "<u4") for part in safe_parts(text)]
-    return parts[0] if len(parts) == 1 else np.concatenate(parts)
+    """Token ids of one whole text as little-endian 32-bit integers.
+
+    A long run of white space is encoded by itself: all of it is one match of
+    the split pattern, but for its last character if something follows.
+    """
+    parts, done = [], 0
+    for run in _LONG_SPACE.finditer(text) if len(text) >= PART_CHARS else ():
+        end = run.end() - (run.end() < len(text))
+        parts += [encoding.encode_ordinary(part) for part in safe_parts(text[done: run.start()])]
+        parts.append(_unsplit(encoding).encode_ordinary(text[run.start(): end]))
+        done = end
+    parts += [encoding.encode_ordinary(part) for part in safe_parts(text[done:] if done else text)]
+    arrays = [np.array(part, "<u4") for part in parts]
+    return arrays[0] if len(arrays) == 1 else np.concatenate(arrays)
 
 
 def encode_and_decode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

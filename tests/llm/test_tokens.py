@@ -24,6 +24,19 @@ def test_byte_bpe_round_trip(spark):
     assert byte_bpe.encode_and_decode(odd_documents(spark), path).count() == 9
 
 
+def test_long_white_space_is_one_piece(spark):
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoding = byte_bpe.load_encoding(path)
+    # Shorter runs can be compared with the tokenizer itself.
+    mixes = [" " * 70_000, "\n" * 70_000, " \n\t\u3000\xa0\r" * 12_000]
+    for run in mixes:
+        for text in (run, f"a{run}", f"a{run}b", f"a.{run}\nb c", f"{run}'s{run}12 {run}"):
+            assert byte_bpe.encode_text(encoding, text).tolist() == encoding.encode_ordinary(text)
+    texts = [" " * 2_000_000, "x" + "\n" * 2_000_000 + "y", "a b" + " \n" * 1_000_000 + " z z"]
+    for row in byte_bpe.encode_and_decode(documents(spark, texts), path).collect():
+        assert row.decoded.decode() == texts[row.doc_id] and 0 < len(row.ids) <= 4 * len(texts[row.doc_id])
+
+
 def test_long_texts_are_cut_only_where_the_tokenizer_splits():
     assert list(byte_bpe.safe_parts(" a a a a!\x1c! b", 8)) == [" a a a a!\x1c!", " b"]
 
