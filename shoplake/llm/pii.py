@@ -1,9 +1,11 @@
-"""Personal data in texts: entities of fixed form, and terms that reveal them.
-
-Emails, network addresses, card and phone numbers have a fixed form.  A name is
-found by what it tells: if a term stands next to the same entity in several
-different passages and rarely anywhere else, it discloses that entity and is
-removed with it.
+"""Personal data in texts: entities of fixed form, secret values, and terms that reveal them.
+
+Emails, network addresses, card and phone numbers have a fixed form.  Secrets,
+such as access tokens, are long values in which letters and digits alternate as
+in no word.  A name is found by what it tells: if a term stands next to the same
+entity in several different passages and rarely anywhere else, it discloses
+that entity and is removed with it.  All secrets count as one entity there, so
+that the words that announce them are found.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 
 from shoplake.llm import words
 
-KINDS = ("email", "ip", "card", "phone", "term")
+FIXED_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*FIXED_KINDS, "term", "secret")
 
 # Words on each side of an entity that may disclose it.
 NEAR_WORDS = 3
@@ -42,6 +45,10 @@ _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01
 _ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+# A value without spaces, and a change between letter and digit in it; of a secret's characters at least one in six
+# is such a change, where random hexadecimal digits have one in two and random letters and digits one in four.
+_VALUE = re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+")
+_CHANGE = re.compile("(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]")
 _TERM = re.compile("[A-Za-z\x80-\U0010ffff]+")
 
 _LETTER = np.zeros(256, bool)
@@ -97,6 +104,25 @@ def find_entities(text: str) -> list[Span]:
     return sorted(spans)
 
 
+def find_secrets(text: str) -> list[Span]:
+    """Long values in which letters and digits alternate often."""
+    kind = KINDS.index("secret")
+    return [Span(m.start(), kind, m.end()) for m in _VALUE.finditer(text) if 6 * len(_CHANGE.findall(m[0])) >= len(m[0])]
+
+
+def find_protected(text: str) -> list[Span]:
+    """Entities of fixed form, and secrets apart from them, by place."""
+    spans, secrets = find_entities(text), find_secrets(text)
+    apart = ~_overlap(spans, np.array([x.start for x in secrets], np.int64), np.array([x.end for x in secrets], np.int64))
+    return sorted(spans + [x for x, free in zip(secrets, apart.tolist(), strict=True) if free])
+
+
+def _overlap(spans: list[Span], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of the ranges share a character with any of the spans, which are sorted."""
+    reach = np.maximum.accumulate(np.array([0, *(x.end for x in spans)]))
+    return reach[np.searchsorted([x.start for x in spans], ends)] > starts
+
+
 def _likely_rows(block: words.TextBlock) -> np.ndarray:
     """Rows of a block with a digit or an at sign, which every entity has."""
     sums = np.concatenate([[0], np.cumsum(_SIGN[block.data])])
@@ -148,14 +174,15 @@ def _meetings(docs: DataFrame) -> DataFrame:
                 terms, entities, neighbours, places = [], [], [], []
                 for row in _likely_rows(block):
                     text = _row_text(block, row)
-                    spans = find_entities(text)
+                    spans = find_protected(text)
                     if spans:
                         data = block.data[block.offsets[row]: block.offsets[row + 1]]
                         chars = np.flatnonzero(data & 0xC0 != 0x80) + block.offsets[row]
                     for span in spans:
                         near = _neighbours(text, span)
                         terms += [m[0] for m in near]
-                        entities += [text[span.start: span.end]] * len(near)
+                        entity = KINDS[span.kind] if KINDS[span.kind] == "secret" else text[span.start: span.end]
+                        entities += [entity] * len(near)
                         neighbours += [" ".join(m[0] for m in near)] * len(near)
                         places += [chars[m.start()] for m in near]
                 if terms:
@@ -261,18 +288,20 @@ def _add_spans(block: words.TextBlock, terms: np.ndarray, entities: bool, known:
     """Add a block's entities and occurrences of ``terms`` to the spans known of each row."""
     if entities:
         for row in _likely_rows(block):
-            known[row] = find_entities(_row_text(block, row))
+            known[row] = find_protected(_row_text(block, row))
     if len(terms):
         found, hashes = _plain_terms(block)
         hits, _ = _places(hashes, terms)
+        if not len(hits):
+            return
+        chars = np.concatenate([[0], np.cumsum(block.data & 0xC0 != 0x80)])
         rows = np.searchsorted(found.first, hits, side="right") - 1
-        for hit, row in zip(hits.tolist(), rows.tolist(), strict=True):
-            begin = block.offsets[row]
-            start = len(block.data[begin: found.starts[hit]].tobytes().decode("utf-8"))
-            end = start + len(block.data[found.starts[hit]: found.ends[hit]].tobytes().decode("utf-8"))
-            if not any(span.start < end and start < span.end for span in known[row]):
-                known[row].append(Span(start, KINDS.index("term"), end))
-        for row in set(rows.tolist()):
+        edges = np.append(np.flatnonzero(np.diff(rows, prepend=-1)), len(rows))
+        for low, high in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+            row, own = int(rows[low]), hits[low:high]
+            starts, ends = (chars[x[own]] - chars[block.offsets[row]] for x in (found.starts, found.ends))
+            apart = ~_overlap(known[row], starts, ends)
+            known[row] += [Span(a, KINDS.index("term"), b) for a, b in zip(starts[apart].tolist(), ends[apart].tolist(), strict=True)]
             known[row].sort()
 
 

@@ -46,6 +46,8 @@ def fold(id_col: str, folds: int) -> Column:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, learned from the labels of three quarters of the ids."""
     docs = read(spark, data_dir, "documents")
+    if docs.isEmpty():  # nothing to learn from, and nothing to score
+        return spark.createDataFrame([], "doc_id long, held_out boolean, score double, predicted int")
     labels = read(spark, data_dir, "labels").where(fold("doc_id", 4) != 2)
     scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels))
     return scored.select(
@@ -77,6 +79,8 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, learned from four fifths of the labelled ids."""
     docs = read(spark, data_dir, "documents")
+    if docs.isEmpty():
+        return spark.createDataFrame([], "doc_id long, held_out boolean, lang_pred string, score double")
     network = language_id.train_language_network(docs.where(fold("doc_id", 5) != 0))
     found = language_id.identify_languages(docs, network)
     return found.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
@@ -107,10 +111,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     found = pii.find_personal_data(read(spark, data_dir, "documents"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
-    base = F.filter("spans", lambda x: x["kind"] != "term")
+    base = F.filter("spans", lambda x: x["kind"].isin(*pii.FIXED_KINDS))
     count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long")
     return found.select(
-        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in pii.FIXED_KINDS],
         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
     )
 

@@ -25,6 +25,20 @@ def test_languages(spark):
         language_id.train_language_network(docs.limit(0))
 
 
+def test_toxicity_of_words_that_tell_only_together(spark):
+    # Two invented words are each in half of all texts; a text is toxic if it has both or neither.
+    rng = random.Random(6)
+    has = [(rng.random() < 0.5, rng.random() < 0.5) for _ in range(1_500)]
+    letters = lambda words: " ".join("v" + "".join(chr(97 + int(d)) for d in w[1:]) for w in words)
+    texts = [letters(prose(i, 60)) + " grumblefoot" * a + " ziggurat" * b for i, (a, b) in enumerate(has)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, int(a == b)) for i, (a, b) in enumerate(has)], "doc_id long, toxic int")
+    model = toxicity.train_toxicity(docs, labels.where("doc_id % 3 != 0"))
+    found = toxicity.score_toxicity(docs.where("doc_id % 3 = 0"), model).collect()
+    right = sum((r.score >= 0.5) == (has[r.doc_id][0] == has[r.doc_id][1]) for r in found)
+    assert right >= 0.95 * len(found)
+
+
 def test_toxicity(spark):
     rng = random.Random(5)
     letters = lambda words: " ".join("v" + "".join(chr(97 + int(d)) for d in w[1:]) for w in words)
