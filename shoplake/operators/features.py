@@ -208,6 +208,21 @@ def _labelled(rows: DataFrame, as_of: Column, horizon: dt.timedelta, lookback: d
     return agg.select(*keys, *_feature_columns(as_of), (F.col("_later") > 0).cast("int").alias("label"))
 
 
+def features_as_known(silver: DataFrame, as_ofs: Sequence[dt.datetime], lookback=LOOKBACK) -> DataFrame:
+    """The feature tables of several times, each from the events that had been received by then.
+
+    Silver keeps the first copy received of each event, so its rows received
+    up to a time are silver as it stood then.  One pass makes all tables, told
+    apart by ``feature_timestamp``.
+    """
+    times = F.array(*[instant(as_of) for as_of in dict.fromkeys(as_ofs)])
+    known = F.greatest("event_timestamp", "ingestion_timestamp")
+    rows = silver.withColumn("as_of", F.explode(F.filter(times, lambda as_of: known <= as_of)))
+    seen, as_of = F.lit(True), F.col("as_of")
+    agg = rows.groupBy("as_of", "user_id").agg(*_purchase_aggs(as_of, lookback, seen), *_activity_aggs(seen))
+    return agg.select(*_feature_columns(as_of))
+
+
 def snapshot_features(silver: DataFrame, as_ofs: Sequence[dt.datetime], horizon=HORIZON, lookback=LOOKBACK) -> DataFrame:
     """Labelled features at several snapshot times, from one pass over silver.
 

@@ -86,6 +86,16 @@ def gold_refresh(silver: DataFrame, gold_dir: str) -> list[tuple[str, int]]:
     return [(name, overwrite_table(df, os.path.join(gold_dir, name))) for name, df in tables.items()]
 
 
+def report_alerts(levels: DataFrame, newest: int = 24) -> int:
+    """Log how many hours have an alert, and the newest of them; returns their number."""
+    alerts = levels.where("alert")
+    n = alerts.count()
+    for row in alerts.orderBy(F.desc("hour"), "metric").limit(newest).collect():
+        log.warning("%s of %s: %s, usually %s", row.metric, row.hour, row.value, row.expected)
+    log.info("hours with an alert: %d", n)
+    return n
+
+
 class EmptyTableError(RuntimeError):
     """A table that later steps need is missing or empty."""
 

@@ -9,19 +9,24 @@ tables do so under a fresh folder inside the session's shared folder.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import catalog, clean, features, hourly, insights, journeys, lookup, model, profile, quality
-from shoplake.plans import jobs
+from shoplake.operators import catalog, clean, features, hourly, insights, journeys, lookup, model, profile, quality, trends
+from shoplake.plans import jobs, snapshots
 from shoplake.plans.layers import bronze, build_layers, gold, landed, silver, user_features
 from shoplake.session import run_dir
 from shoplake.sources import messages, tables
 
+log = logging.getLogger(__name__)
+
 # Weekly snapshots on which the purchase model is tested over time.
 BACKTEST_AS_OFS = tuple(features.TRAINING_AS_OF - dt.timedelta(days=7 * k) for k in (3, 2, 1, 0))
+# The daily run's feature snapshots, from which past lookups are answered.
+DAILY_AS_OFS = tuple(dt.datetime(2026, 2, 2, 3) + dt.timedelta(days=k) for k in range(28))
 # Messages received from here on are the new batch of the silver refresh by date.
 NEW_SINCE = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -116,6 +121,7 @@ def silver_refresh_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         return jobs.silver_refresh_strict(b, os.path.join(out, "silver"))
     except quality.QualityError as err:
+        log.error("silver not written: %s", err)
         return spark.createDataFrame(list(err.counts.items()), "rule string, violations bigint")
 
 
@@ -254,6 +260,18 @@ def range_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.range_active_users(sketches, journeys.ranges_by_date(sketches))
 
 
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users first seen in a week come back in each later one."""
+    return trends.weekly_retention(silver(spark, data_dir))
+
+
+def hourly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and revenue per hour of arrival, with an alert where they depart from the week before."""
+    levels = trends.hourly_levels(silver(spark, data_dir))
+    jobs.report_alerts(levels)
+    return levels
+
+
 # ---- features ---------------------------------------------------------------
 
 
@@ -290,6 +308,13 @@ def user_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup.user_lookup(landed(spark, data_dir, "lookup_requests"), user_features(spark, data_dir))
 
 
+def lookup_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past lookups answered from the daily feature snapshots, each as it stood at the time."""
+    path = os.path.join(run_dir(spark, "snapshots"), "user_features")
+    snapshots.store_feature_snapshots(silver(spark, data_dir), DAILY_AS_OFS, path)
+    return snapshots.lookup_replay(landed(spark, data_dir, "lookup_requests"), path)
+
+
 def preview_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.preview_table(user_features(spark, data_dir), ["user_id"], 10)
 
@@ -449,7 +474,9 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = model.classification_metrics(scored, fitted.extra["n_train"], len(fitted.names))
     folder = run_dir(spark, "model-roundtrip")
     jobs.save_model(fitted, metrics, scored, folder)
-    reloaded, _ = jobs.load_model(spark, folder)
+    reloaded, stored_metrics = jobs.load_model(spark, folder)
+    if stored_metrics.collect() != metrics.collect():
+        raise RuntimeError("the reloaded metrics differ from those of the saved model")
     a = fitted.score(rows).select("user_id", "probability")
     b = reloaded.score(rows).select("user_id", F.col("probability").alias("_reloaded"))
     return a.join(b, "user_id").select("user_id", "probability",
