@@ -15,10 +15,16 @@ from shoplake.llm import words
 # Labelled documents per class that the model learns from.
 TRAIN_DOCS = 4_000
 
-# Terms that the model keeps, and the least number of training documents with each.
-MODEL_TERMS = 1_000
+# Training documents that a term of the model is in, at least.
 LEAST_DOCS = 4
 
+# Deviations from chance at which the labels of a term's documents, or of those with both terms of a pair, tell
+# something.  So many hardly ever come about by chance among all terms, or all pairs.
+TELLING_TERM = 4.0
+TELLING_PAIR = 6.0
+# Terms in at least this share of the training documents are looked at in pairs too.
+PAIR_SHARE = 0.02
+
 FACTORS = 4
 EPOCHS = 10
 
@@ -78,19 +84,49 @@ def _raw_scores(model: FactorizationMachine, columns: np.ndarray, rows: np.ndarr
     return model.bias + linear + 0.5 * ((sums * sums).sum(axis=1) - squares)
 
 
+def telling_terms(columns: np.ndarray, rows: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Terms whose documents' labels differ from chance, alone or together with another term.
+
+    A word can be as common in toxic texts as in others and still mark them
+    next to a second word.  So common terms are also judged in pairs, and both
+    terms of a pair are kept if it tells clearly more than either of them.
+    """
+    share = labels.mean() if len(labels) else 0.5
+    spread = share * (1 - share)
+    alone = np.abs(np.bincount(columns, labels[rows], len(counts)) - counts * share) / np.sqrt(counts * spread + 1)
+    alone[counts < LEAST_DOCS] = 0
+    kept = alone >= TELLING_TERM
+    common = np.flatnonzero(counts >= max(LEAST_DOCS, PAIR_SHARE * len(labels)))
+    place = np.full(len(counts), -1)
+    place[common] = np.arange(len(common))
+    known = place[columns] >= 0
+    present = np.zeros((len(common), len(labels)), bool)
+    present[place[columns[known]], rows[known]] = True
+    alone, is_toxic = alone[common], labels == 1
+    # Pairs of blocks of terms, so that only few columns are held as numbers at a time.
+    for at in range(0, len(common), 512):
+        left = present[at: at + 512].astype(np.float32)
+        for other in range(at, len(common), 512):
+            right = present[other: other + 512].astype(np.float32)
+            both = left @ right.T
+            surplus = np.abs((left * is_toxic) @ right.T - both * share) / np.sqrt(both * spread + 1)
+            telling = surplus >= np.maximum(TELLING_PAIR, 1.5 * np.maximum(alone[at: at + 512, None], alone[other: other + 512]))
+            kept[common[at: at + 512][telling.any(axis=1)]] = True
+            kept[common[other: other + 512][telling.any(axis=0)]] = True
+    return np.flatnonzero(kept)
+
+
 def fit_machine(hashes: np.ndarray, rows: np.ndarray, labels: np.ndarray, positive_share: float) -> FactorizationMachine:
     """Learn from documents' term sets.
 
+    All terms take part that tell the classes apart, alone or in a pair; see
+    :func:`telling_terms`.
     ``positive_share`` is the share of label 1 among all labelled documents;
     the bias is shifted to it if the sample has another.
     """
     terms, columns, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    positives = np.bincount(columns, labels[rows], len(terms))
     share = labels.mean() if len(labels) else 0.5
-    surplus = np.abs(positives - counts * share) / np.sqrt(counts * share * (1 - share) + 1)
-    surplus[counts < LEAST_DOCS] = 0
-    kept = np.sort(np.argsort(-surplus, kind="stable")[:MODEL_TERMS])
-    kept = kept[surplus[kept] > 0]
+    kept = telling_terms(columns, rows, labels, counts)
     place = np.full(len(terms), -1)
     place[kept] = np.arange(len(kept))
     columns = place[columns]
@@ -163,12 +199,12 @@ def train_toxicity(
                 yield pa.RecordBatch.from_arrays([label, pa.array(values, pa.binary())], names=["label", "terms"])
 
     found = rows.mapInArrow(hashed, "label int, terms binary").toArrow().sort_by([("label", "ascending"), ("terms", "ascending")])
+    is_toxic = found.column("label").to_numpy().astype(float)
     sets = [np.frombuffer(x, np.uint64) for x in found.column("terms").to_pylist()]
-    owners = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    return fit_machine(
-        np.concatenate([np.zeros(0, np.uint64), *sets]), owners, found.column("label").to_numpy().astype(float),
-        counts[1] / (counts[0] + counts[1]),
-    )
+    owners = np.repeat(np.arange(len(sets), dtype=np.int32), [len(x) for x in sets])
+    hashes = np.concatenate([np.zeros(0, np.uint64), *sets])
+    del found, sets
+    return fit_machine(hashes, owners, is_toxic, counts[1] / (counts[0] + counts[1]))
 
 
 def score_toxicity(
