@@ -23,14 +23,16 @@ def _with_text(docs: DataFrame, text_col: str) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Name every document's language by its text; documents without any go."""
+    """Name every document's language by its text; documents without any go, null and empty texts among them."""
+    if docs.isEmpty():  # nothing to learn from
+        return docs.select(*COLUMNS)
     network = language_id.train_language_network(docs)
     found = language_id.identify_languages(docs, network, keep=("text", "source", "n_chars"))
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).withColumnRenamed("lang_pred", "lang").select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates; documents without words have no duplicates."""
     return near_duplicates.drop_near_duplicates(docs).select(*COLUMNS)
 
 
@@ -41,12 +43,12 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Generalise personal data and remove terms that disclose it."""
+    """Generalise personal data and secrets, and remove terms that disclose them; null and empty texts stay."""
     return _with_text(pii.find_personal_data(docs, keep=("lang", "source"), clean=True), "clean_text")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents into training sequences."""
+    """Pack the documents into training sequences; null and empty texts are a closing token each."""
     return packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
 
 

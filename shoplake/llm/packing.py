@@ -23,7 +23,7 @@ END_ID = 1
 GROUP_PIECES = 50_000
 
 # Token ids of words already seen by a process; the table starts anew when full.
-_KNOWN_WORDS = 2_000_000
+_KNOWN_WORDS = 1_000_000
 
 
 @functools.lru_cache(maxsize=2)
@@ -116,6 +116,7 @@ def tokenize_pieces(
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # what earlier tasks of this process left
         known = known_words(tokenizer_file)
         for batch in batches:
             for block in words.text_blocks(batch.column("text")):
