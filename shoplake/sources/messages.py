@@ -109,11 +109,12 @@ def is_json_object(text: Column, typed: Column) -> Column:
     for that by a parse of its own.
     """
     retry = F.from_json(text, _TEXT_SCHEMA, _JSON_OPTIONS).getField(_CORRUPT).isNull()
+    well_formed = F.when(typed.getField(_CORRUPT).isNull(), F.lit(True)).otherwise(retry)
+    # Nested conditions, since Spark may compute both sides of an "and" for every row.
     return (
         F.when(text.isNull() | (F.length(text) == 0) | typed.isNull(), F.lit(False))
-        .when((F.instr(text, "}") != F.length(text)) & ~is_one_json_value(text), F.lit(False))
-        .when(typed.getField(_CORRUPT).isNull(), F.lit(True))
-        .otherwise(retry)
+        .when(F.instr(text, "}") == F.length(text), well_formed)
+        .otherwise(F.when(is_one_json_value(text), well_formed).otherwise(F.lit(False)))
     )
 
 
@@ -133,7 +134,7 @@ def _number_text(text: Column, value: Column, name: str) -> Column:
     """A field's text with a JSON number's digits as written: Spark gives 12.5 for 12.50."""
     written = F.regexp_extract(text, rf'"{re.escape(name)}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
     same = written.try_cast("double") == value.try_cast("double")
-    return F.when(value.rlike(r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$") & same, written).otherwise(value)
+    return F.when(value.rlike(r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$"), F.when(same, written).otherwise(value)).otherwise(value)
 
 
 def extra_columns(fields: Sequence[str]) -> dict[str, str]:
