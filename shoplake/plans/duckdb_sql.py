@@ -540,6 +540,17 @@ counts AS (
 )
 SELECT *, {_half_up('100 * buyers', 'viewers', 2)} AS conversion FROM counts"""
 
+BOUGHT_TOGETHER_SQL = _with(BRONZE, SILVER) + """,
+bought AS (SELECT DISTINCT user_id, product_id FROM silver WHERE event_type = 'purchase' AND product_id IS NOT NULL),
+buyers AS (SELECT product_id AS other_product_id, count(*) AS buyers FROM bought GROUP BY ALL),
+pairs AS (
+    SELECT a.product_id, b.product_id AS other_product_id, count(*) AS common_buyers
+    FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.product_id <> b.product_id GROUP BY ALL
+)
+SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY common_buyers DESC, buyers, other_product_id) AS rank,
+       other_product_id, common_buyers
+FROM pairs JOIN buyers USING (other_product_id) QUALIFY rank <= 10"""
+
 SILVER_RECONCILIATION_SQL = _with(BRONZE) + f""",
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY user_id, product_id, event_type, event_timestamp
@@ -560,4 +571,5 @@ QUERIES.update({
     "user_sessions": USER_SESSIONS_SQL,
     "ordered_product_funnel": ORDERED_PRODUCT_FUNNEL_SQL,
     "silver_reconciliation": SILVER_RECONCILIATION_SQL,
+    "bought_together": BOUGHT_TOGETHER_SQL,
 })

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import parse_instant
-from shoplake.operators import clean, features, hourly, model, quality
+from shoplake.operators import clean, features, hourly, model, quality, segments
 from shoplake.sources.tables import overwrite_table, read_table, table_exists
 
 log = logging.getLogger(__name__)
@@ -272,6 +272,15 @@ def build_user_features_job(silver: DataFrame, path: str, as_of=features.DEFAULT
     return n
 
 
+def behaviour_segments(feature_table: DataFrame, out_dir: str, k: int = segments.SEGMENTS) -> DataFrame:
+    """Write each user's segment and the profile of every segment; returns the former as stored."""
+    path = os.path.join(out_dir, "behaviour_segments")
+    overwrite_table(segments.behaviour_segments(feature_table, k), path)
+    stored = read_table(feature_table.sparkSession, path)
+    overwrite_table(segments.segment_profile(feature_table, stored), os.path.join(out_dir, "segment_profile"))
+    return stored
+
+
 def silver_partition_refresh(bronze: DataFrame, since: dt.datetime, silver_path: str) -> DataFrame:
     """Rewrite the event dates of stored silver that bronze rows received from ``since`` on touch.
 

@@ -15,8 +15,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import catalog, clean, features, hourly, insights, journeys, lookup, model, profile, quality, trends
-from shoplake.plans import jobs, snapshots
+from shoplake.operators import (
+    baskets, catalog, clean, features, hourly, insights, journeys, lookup, model, profile, quality, segments, trends,
+)
+from shoplake.plans import erasure, jobs, snapshots
 from shoplake.plans.layers import bronze, build_layers, gold, landed, silver, user_features
 from shoplake.session import run_dir
 from shoplake.sources import messages, tables
@@ -30,6 +32,9 @@ DAILY_AS_OFS = tuple(dt.datetime(2026, 2, 2, 3) + dt.timedelta(days=k) for k in
 # Messages received from here on are the new batch of the silver refresh by date.
 NEW_SINCE = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
+# Accounts of the shop's own people, which are no customers.
+ERASED_SEGMENT = "staff"
+
 # ---- bronze -----------------------------------------------------------------
 
 
@@ -260,6 +265,16 @@ def range_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.range_active_users(sketches, journeys.ranges_by_date(sketches))
 
 
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products most often bought by the same users, to recommend on a product's page."""
+    return baskets.bought_together(silver(spark, data_dir))
+
+
+def behaviour_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users grouped by how they browse and buy, with a written profile of each segment."""
+    return jobs.behaviour_segments(_stored_features(spark, data_dir), run_dir(spark, "segments"))
+
+
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users first seen in a week come back in each later one."""
     return trends.weekly_retention(silver(spark, data_dir))
@@ -319,6 +334,19 @@ def preview_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.preview_table(user_features(spark, data_dir), ["user_id"], 10)
 
 
+# ---- erasure ----------------------------------------------------------------
+
+
+def erase_users(spark: SparkSession, data_dir: str, segment: str = ERASED_SEGMENT) -> DataFrame:
+    """All layers built and stored, then rewritten without the users of a segment."""
+    out = run_dir(spark, "erasure")
+    layers = build_layers(spark, data_dir, out)
+    jobs.quarantine_undecodable(landed(spark, data_dir, "event_messages"), os.path.join(out, "undecodable"))
+    tables.overwrite_table(quality.quarantine_events(layers["bronze"]), os.path.join(out, "quarantine"))
+    users = insights.segment_members(landed(spark, data_dir, "user_segments"), segment)
+    return erasure.erase_users(spark, out, users)
+
+
 # ---- profiling and catalog --------------------------------------------------
 
 

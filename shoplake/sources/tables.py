@@ -8,12 +8,17 @@ format that provides them.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplake.session import run_dir
+
+log = logging.getLogger(__name__)
+
 TRANSACTION_LOG = "_delta_log"
 
 
@@ -72,6 +77,26 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
     return read_table(df.sparkSession, path, fmt).count()
 
 
+def rewrite_table(df: DataFrame, path: str) -> int:
+    """Replace a table by rows computed from itself, and return their number.
+
+    Spark cannot overwrite files that it still reads, so the rows first go to
+    a copy under the session's shared folder.  The copy is removed once the table is
+    written; if that fails, it stays as the only whole copy and is logged.
+    """
+    spark = df.sparkSession
+    copy = run_dir(spark, "rewrite")
+    df.write.parquet(copy)
+    try:
+        n = overwrite_table(read_table(spark, copy), path)
+    except Exception:
+        log.error("%s was not written; its rows are in %s", path, copy)
+        raise
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(copy)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    return n
+
+
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Append rows; with Parquet, new columns are allowed and read back with ``mergeSchema``."""
     writer = df.write.mode("append").format(fmt)

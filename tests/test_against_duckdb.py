@@ -11,7 +11,7 @@ from shoplake.plans import duckdb_sql, queries
 UNORDERED = {"decode_events", "clean_events", "dedup_events", "user_activity_features", "user_conversion_features",
              "user_purchase_features", "build_user_features", "forward_purchase_labels", "slice_events",
              "undecodable_messages", "quarantine_events", "dedup_events_normalized", "user_lookup", "user_sessions",
-             "ordered_product_funnel", "silver_reconciliation"}
+             "ordered_product_funnel", "silver_reconciliation", "bought_together"}
 
 
 def norm(v):
