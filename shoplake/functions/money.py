@@ -36,11 +36,15 @@ def exact_sum(col: Column, scale: int | None = 2) -> Column:
 
     Values are summed as decimals and rounded half up to ``scale`` places
     (``None`` keeps every digit).  A NaN, an infinity, or a value or sum too
-    large for a decimal makes it the double sum.
+    large for a decimal makes it the double sum, and so does a value with more
+    digits than a decimal holds if every digit is kept.
     """
     dec = F.try_sum(col.try_cast(MONEY))
     dec = F.round(dec, scale) if scale is not None else dec
-    return F.when(has_inexact(col), F.sum(col)).otherwise(F.coalesce(dec.cast("double"), F.sum(col)))
+    inexact = has_inexact(col)
+    if scale is None:
+        inexact |= F.coalesce(F.max(col.try_cast(MONEY).cast("double") != col), F.lit(False))
+    return F.when(inexact, F.sum(col)).otherwise(F.coalesce(dec.cast("double"), F.sum(col)))
 
 
 def exact_mean(col: Column, count: Column | None = None, scale: int | None = 2) -> Column:

@@ -8,7 +8,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions import exact_mean, exact_sum, normalize_type, parse_instant
+from shoplake.functions import exact_mean, exact_sum, normalize_type, parse_instant, ratio
+from shoplake.functions.money import MONEY, has_inexact
 
 
 def _nan_safe_sum(col: Column) -> Column:
@@ -210,8 +211,6 @@ def overview_kpis_from_silver(silver: DataFrame) -> DataFrame:
     (including the all-time distinct users) from a single aggregation; the row
     is then folded from the at most one row per hour.
     """
-    from shoplake.functions import ratio
-
     t = F.col("event_type")
     price = F.when(t == "purchase", F.col("price"))
     n_purchases = F.count_if(t == "purchase")
@@ -287,28 +286,28 @@ def segment_funnel(silver: DataFrame, segments: DataFrame) -> DataFrame:
     """Funnel per customer segment: users, events by type, revenue and conversion percentage.
 
     Segments are compared with spaces stripped and case lowered; a user in
-    several segments counts in each, a repeated assignment once.  The join is
-    on distinct (user, segment) pairs; Spark broadcasts them only under its
-    size threshold, and adaptive execution splits a user with many events.
+    several segments counts in each, a repeated assignment once.  Events are
+    added up per user before the join, so a user with many events is one row in it.
     """
     pairs = (
         segments.select("user_id", normalize_type(F.col("segment")).alias("segment"))
         .filter(F.col("segment").isNotNull() & F.col("user_id").isNotNull())
         .distinct()
     )
-    from shoplake.functions import exact_sum, ratio
-
     t = F.col("event_type")
-    joined = silver.join(pairs, "user_id")
+    price = F.when(t == "purchase", F.col("price"))
+    exact = F.try_sum(price.try_cast(MONEY))
+    users = silver.groupBy("user_id").agg(
+        *[F.count_if(t == kind).alias(f"{kind}s") for kind in ("view", "cart", "purchase")],
+        exact.alias("exact"), F.sum(price).alias("double"),
+        (has_inexact(price) | (exact.isNull() & F.sum(price).isNotNull())).alias("inexact"),
+    )
+    revenue = F.when(F.max("inexact"), F.sum("double")).otherwise(
+        F.coalesce(F.round(F.try_sum("exact"), 2).cast("double"), F.sum("double")))
     return (
-        joined.groupBy("segment")
-        .agg(
-            F.countDistinct("user_id").alias("users"),
-            F.count_if(t == "view").alias("views"),
-            F.count_if(t == "cart").alias("carts"),
-            F.count_if(t == "purchase").alias("purchases"),
-            exact_sum(F.when(t == "purchase", F.col("price"))).alias("revenue"),
-        )
+        users.join(pairs, "user_id").groupBy("segment")
+        .agg(F.count(F.lit(1)).alias("users"), *[F.sum(c).alias(c) for c in ("views", "carts", "purchases")],
+             revenue.alias("revenue"))
         .withColumn("conversion_rate", ratio(F.col("purchases"), F.col("views"), 2, 100))
         .orderBy("segment")
     )

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,7 +115,7 @@ def summary_stats(table: DataFrame, approx: bool = False) -> DataFrame:
     values at rank p * (count - 1).  They are found exactly without sorting a
     column in one task: approximate quantiles bracket each target rank, only
     values inside the brackets are counted per distinct value, and the rank is
-    read off their running counts.  With ``approx`` the approximate quantiles
+    read off the running counts.  With ``approx`` the approximate quantiles
     are returned directly.
     """
     fields = numeric_fields(table)
@@ -151,55 +155,49 @@ def summary_stats(table: DataFrame, approx: bool = False) -> DataFrame:
 
 
 def _exact_quartiles(cells: DataFrame, stats: DataFrame, probes: list[float]) -> DataFrame:
-    idx = {p: probes.index(p) for p in probes}
-    lo_i = {q: idx[min(1.0, max(0.0, q - 3.0 / APPROX_ACCURACY))] for q in QUARTILES}
-    hi_i = {q: idx[min(1.0, max(0.0, q + 3.0 / APPROX_ACCURACY))] for q in QUARTILES}
-    # One bracket row per (column, quartile): the target ranks and the value range holding them.
-    brackets = stats.select(
-        "position",
-        F.inline(F.array(*[
-            F.struct(
-                F.lit(q).alias("q"),
-                F.col("_probe")[lo_i[q]].alias("lo"),
-                F.col("_probe")[hi_i[q]].alias("hi"),
-                (F.lit(q) * (F.col("count") - 1)).alias("rank"),
-            )
-            for q in QUARTILES
-        ])),
-    )
-    # Bounded: one row per numeric column and quartile.
-    joined = cells.join(F.broadcast(brackets), "position")
-    v, lo, hi = F.col("v"), F.col("lo"), F.col("hi")
-    # One aggregate: per (column, quartile), a count per distinct value inside the bracket, and the number of
-    # values below it (carried on the row whose in-bracket value is null).
-    grouped = joined.groupBy("position", "q", "rank", F.when((v >= lo) & (v <= hi), v).alias("vin")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(v < lo).alias("nb"),
-        F.max(F.when(v < lo, v)).alias("under"), F.min(F.when(v > hi, v)).alias("over"))
-    per_target = Window.partitionBy("position", "q")
-    running = per_target.orderBy("vin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        grouped.withColumn("below", F.sum("nb").over(per_target))
-        .withColumn("under", F.max("under").over(per_target))
-        .withColumn("over", F.min("over").over(per_target))
-        .filter(F.col("vin").isNotNull())
-        .withColumn("upto", F.col("below") + F.sum("n").over(running))
-        .withColumn("from", F.col("upto") - F.col("n"))
+    """Quartiles per column from one aggregation of its cells.
+
+    Values inside a bracket are counted one by one, all others per gap between
+    the brackets.  So at most one value in 500 is ranked, each once.
+    """
+    near = 3.0 / APPROX_ACCURACY
+    probe = lambda q: F.col("_probe")[probes.index(min(1.0, max(0.0, q)))]
+    places = range(len(QUARTILES))
+    brackets = stats.select("position", *[probe(QUARTILES[i] - near).alias(f"lo{i}") for i in places],
+                            *[probe(QUARTILES[i] + near).alias(f"hi{i}") for i in places])
+    v = F.col("v")
+    inside = reduce(or_, [v.between(F.col(f"lo{i}"), F.col(f"hi{i}")) for i in places])
+    gap = sum((v > F.col(f"hi{i}")).cast("int") for i in places)
+    # The brackets are bounded: one row per numeric column.
+    groups = cells.join(F.broadcast(brackets), "position").groupBy(
+        "position", F.when(inside, v).alias("value"), F.when(~inside, gap).alias("gap")
+    ).agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("least"), F.max("v").alias("most"))
+    column = Window.partitionBy("position")
+    ranked = groups.select(
+        "position", "n", "least", "most", F.sum("n").over(column).alias("count"),
+        F.sum("n").over(column.orderBy("least").rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("upto"),
     )
-    # Values at ranks floor(rank) and floor(rank) + 1, counted from 0.
-    k = F.floor("rank")
-    at = ranked.groupBy("position", "q", "rank").agg(
-        F.min(F.when((F.col("from") <= k) & (k < F.col("upto")), F.col("vin"))).alias("v0"),
-        F.min(F.when((F.col("from") <= k + 1) & (k + 1 < F.col("upto")), F.col("vin"))).alias("v1"),
-        F.min("under").alias("under"), F.min("over").alias("over"),
+    start = F.col("upto") - F.col("n")
+
+    def at(rank: Column) -> Column:
+        """The value at a rank counted from 0; a rank just outside a bracket is the first or last of its gap."""
+        value = F.when(rank == start, F.col("least")).otherwise(F.col("most"))
+        return F.max(F.when((rank >= start) & (rank < F.col("upto")), value))
+
+    ranks = [F.lit(q) * (F.col("count") - 1) for q in QUARTILES]
+    found = ranked.groupBy("position", "count").agg(
+        *[at(F.floor(r)).alias(f"low{i}") for i, r in enumerate(ranks)],
+        *[at(F.floor(r) + 1).alias(f"high{i}") for i, r in enumerate(ranks)],
     )
-    # A rank just outside the bracket has the nearest value below or above it.
-    at = at.withColumn("v0", F.coalesce("v0", "under")).withColumn("v1", F.coalesce("v1", "over"))
-    frac = F.col("rank") - F.floor("rank")
-    value = F.when(frac == 0, F.col("v0")).otherwise(F.col("v0") + (F.col("v1") - F.col("v0")) * frac)
-    quart = at.groupBy("position").agg(*[
-        F.max(F.when(F.col("q") == F.lit(q), value)).alias(f"q{int(q * 100)}") for q in QUARTILES
-    ])
-    return stats.drop("_probe").join(quart, "position", "left")
+
+    def between(i: int) -> Column:
+        low, high, part = F.col(f"low{i}"), F.col(f"high{i}"), ranks[i] - F.floor(ranks[i])
+        # Between minus infinity and a number lies minus infinity, which the sum below would make NaN.
+        settled = (part == 0) | (low == high) | ((low == -math.inf) & (high < math.inf))
+        return F.when(settled, low).otherwise(low + (high - low) * part)
+
+    quartiles = found.select("position", *[between(i).alias(f"q{int(q * 100)}") for i, q in enumerate(QUARTILES)])
+    return stats.drop("_probe").join(quartiles, "position", "left")
 
 
 def table_digest(table: DataFrame, small: int = 50, sample: int = 20, order: list[str] | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from shoplake.operators import (
     baskets, catalog, clean, features, hourly, insights, journeys, lookup, model, profile, quality, segments, trends,
 )
 from shoplake.plans import erasure, jobs, snapshots
-from shoplake.plans.layers import bronze, build_layers, gold, landed, silver, user_features
+from shoplake.plans.layers import bronze, build_layers, landed, silver, user_features
 from shoplake.session import run_dir
 from shoplake.sources import messages, tables
 
@@ -107,24 +107,37 @@ def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver(spark, data_dir)
 
 
+def _stored_bronze(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Bronze written under ``out``, for runs that read it several times."""
+    path = os.path.join(out, "bronze")
+    tables.overwrite_table(bronze(spark, data_dir), path)
+    return tables.read_table(spark, path)
+
+
+def _stored_silver(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Silver written under ``out``, for runs that read it several times."""
+    path = os.path.join(out, "silver")
+    tables.overwrite_table(silver(spark, data_dir), path)
+    return tables.read_table(spark, path)
+
+
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "silver-refresh")
-    jobs.silver_refresh(bronze(spark, data_dir), os.path.join(out, "silver"), os.path.join(out, "quarantine"))
+    jobs.silver_refresh(_stored_bronze(spark, data_dir, out), os.path.join(out, "silver"), os.path.join(out, "quarantine"))
     return tables.read_table(spark, os.path.join(out, "silver"))
 
 
 def silver_refresh_report_only(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "silver-report-only")
-    jobs.silver_refresh_report_only(bronze(spark, data_dir), os.path.join(out, "silver"))
+    jobs.silver_refresh_report_only(_stored_bronze(spark, data_dir, out), os.path.join(out, "silver"))
     return tables.read_table(spark, os.path.join(out, "silver"))
 
 
 def silver_refresh_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict gate's rule counts; on broken rules the silver write is refused and the counts returned."""
     out = run_dir(spark, "silver-strict")
-    b = bronze(spark, data_dir)
     try:
-        return jobs.silver_refresh_strict(b, os.path.join(out, "silver"))
+        return jobs.silver_refresh_strict(_stored_bronze(spark, data_dir, out), os.path.join(out, "silver"))
     except quality.QualityError as err:
         log.error("silver not written: %s", err)
         return spark.createDataFrame(list(err.counts.items()), "rule string, violations bigint")
@@ -133,8 +146,7 @@ def silver_refresh_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_partition_refresh(spark: SparkSession, data_dir: str, since: dt.datetime = NEW_SINCE) -> DataFrame:
     """Silver of the rows received before ``since``, brought up to date with the later ones."""
     out = run_dir(spark, "silver-by-date")
-    tables.overwrite_table(bronze(spark, data_dir), os.path.join(out, "bronze"))
-    stored = tables.read_table(spark, os.path.join(out, "bronze"))
+    stored = _stored_bronze(spark, data_dir, out)
     path = os.path.join(out, "silver")
     jobs.write_by_event_date(clean.clean_events(stored.filter(F.col("kafka_timestamp") < F.lit(since))), path)
     return jobs.silver_partition_refresh(stored, since, path)
@@ -165,12 +177,13 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.scheduled_refresh(bronze(spark, data_dir), run_dir(spark, "scheduled"))
+    out = run_dir(spark, "scheduled")
+    return jobs.scheduled_refresh(_stored_bronze(spark, data_dir, out), out)
 
 
 def tables_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "checked")
-    s = silver(spark, data_dir)
+    s = _stored_silver(spark, data_dir, out)
     jobs.gold_refresh(s, out)
     jobs.build_user_features_job(s, os.path.join(out, "user_features"))
     paths = {n: os.path.join(out, n) for n in jobs.GOLD_TABLES}
@@ -386,7 +399,9 @@ def catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.table_digest(gold(spark, data_dir)["revenue_per_hour"], order=["hour"])
+    path = os.path.join(run_dir(spark, "digest"), "revenue_per_hour")
+    tables.overwrite_table(hourly.revenue_per_hour(silver(spark, data_dir)), path)
+    return profile.table_digest(tables.read_table(spark, path), order=["hour"])
 
 
 def adhoc_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -512,8 +527,12 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted, _, _ = _fitted(spark, data_dir)
-    return fitted.score(user_features(spark, data_dir)).select("user_id", "probability", "predicted", "confidence")
+    out = run_dir(spark, "scores")
+    stored = _stored_silver(spark, data_dir, out)
+    path = os.path.join(out, "matrix")
+    tables.overwrite_table(model.training_matrix(features.features_with_forward_label(stored)), path)
+    fitted, _, _ = jobs.train_and_evaluate(tables.read_table(spark, path))
+    return fitted.score(features.build_user_features(stored)).select("user_id", "probability", "predicted", "confidence")
 
 
 def user_prediction_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,15 @@ def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
 
 
+def _read_dates(spark: SparkSession, path: str, dates: list, schema: T.StructType) -> DataFrame:
+    """Some event dates of a table, without listing the folders of the others."""
+    folders = [os.path.join(path, f"event_date={date}") for date in dates]
+    found = [folder for folder in folders if table_exists(spark, folder)]
+    if not found:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*found)
+
+
 def _layer_schema(spark: SparkSession, name: str) -> T.StructType:
     """A layer's columns, which a table without rows does not tell."""
     silver = clean.clean_events(spark.createDataFrame([], BRONZE_SCHEMA))
@@ -42,32 +51,35 @@ def _layer_schema(spark: SparkSession, name: str) -> T.StructType:
 
 
 def refresh_batch(batch: DataFrame, batch_id: int, out_dir: str) -> dict[str, int]:
-    """Append one batch to bronze and rewrite the silver and gold dates it touches."""
+    """Append one batch to bronze and rewrite the silver and gold dates it touches; an empty one changes nothing."""
     spark = batch.sparkSession
+    if batch.isEmpty():
+        return {}
     paths = {name: os.path.join(out_dir, name) for name in ("bronze", *LAYERS, "quality")}
     bronze = decode_events(batch).withColumn(
         "event_date", F.to_date(parse_instant(F.col("event_timestamp")))).withColumn("batch_id", F.lit(batch_id))
     _overwrite_partitions(bronze, paths["bronze"], "event_date", "batch_id")
-    stored = spark.read.parquet(paths["bronze"]).filter(F.col("batch_id") == batch_id)
+    stored = spark.read.schema(bronze.schema).option("basePath", paths["bronze"]).parquet(
+        os.path.join(paths["bronze"], "event_date=*", f"batch_id={batch_id}"))
     report = quality.quality_report(stored.select(*BRONZE_COLUMNS)).withColumn("batch_id", F.lit(batch_id))
     _overwrite_partitions(report, paths["quality"], "batch_id")
-    counts = {r.rule: r.violations for r in spark.read.parquet(paths["quality"])
-              .filter(F.col("batch_id") == batch_id).collect()}
+    counts = {r.rule: r.violations for r in
+              spark.read.parquet(os.path.join(paths["quality"], f"batch_id={batch_id}")).collect()}
     log.info("batch %d quality rules: %s", batch_id, counts)
     # The dates a batch touches: at most one per calendar day in its rows.
     dates = [r.event_date for r in stored.select("event_date").filter(F.col("event_date").isNotNull())
              .distinct().collect()]
     if not dates:
         return counts
-    touched = spark.read.parquet(paths["bronze"]).filter(F.col("event_date").isin(dates)).select(*BRONZE_COLUMNS)
+    touched = _read_dates(spark, paths["bronze"], dates, bronze.schema).select(*BRONZE_COLUMNS)
     silver = clean.clean_events(touched).withColumn("event_date", F.to_date("event_timestamp"))
     _overwrite_partitions(silver, paths["silver"], "event_date")
-    day_silver = spark.read.schema(silver.schema).parquet(paths["silver"]).filter(F.col("event_date").isin(dates)).drop("event_date")
+    day_silver = _read_dates(spark, paths["silver"], dates, silver.schema).drop("event_date")
     # One aggregation of the touched dates gives all hourly measures; the three tables are projections of it.
     summary_path = os.path.join(out_dir, "_hourly_summary")
     day_summary = hourly.hourly_summary(day_silver).withColumn("event_date", F.to_date("hour"))
     _overwrite_partitions(day_summary, summary_path, "event_date")
-    summary = spark.read.schema(day_summary.schema).parquet(summary_path).filter(F.col("event_date").isin(dates)).drop("event_date")
+    summary = _read_dates(spark, summary_path, dates, day_summary.schema).drop("event_date")
     for name, df in hourly.gold_from_summary(summary).items():
         _overwrite_partitions(df.withColumn("event_date", F.to_date("hour")), paths[name], "event_date")
     return counts

@@ -32,6 +32,28 @@ def test_ties_of_sums_go_by_id(spark):
     assert [r.product_id for r in insights.top_products(silver_frame(spark, rows)).collect()] == [4, 9]
 
 
+def test_tiny_prices_rank_by_their_sums(spark):
+    rows = [(1, 4, "purchase", 1e-11, "2024-01-01 10:00:00"), (2, 9, "purchase", 3e-11, "2024-01-01 10:01:00")]
+    found = insights.top_products(silver_frame(spark, rows)).collect()
+    assert [(r.product_id, r.revenue) for r in found] == [(9, 3e-11), (4, 1e-11)]
+    assert [r.user_id for r in insights.top_spenders(silver_frame(spark, rows)).collect()] == [2, 1]
+
+
+def test_quartiles_of_infinite_and_repeated_values(spark):
+    inf = float("inf")
+    rows = [(inf, -inf, 1.0), (inf, 0.0, 1.0), (inf, 1.0, 1.0), (inf, inf, 2.0)]
+    found = profile.summary_stats(spark.createDataFrame(rows, "a double, b double, c double")).collect()
+    assert [(r.q25, r.q50, r.q75) for r in found] == [(inf, inf, inf), (-inf, 0.5, inf), (1.0, 1.0, 1.25)]
+
+
+def test_quartiles_of_a_long_column_with_a_common_value(spark):
+    column = F.when(F.col("id") % 3 == 0, 7.0).otherwise(F.pmod(F.hash("id"), F.lit(100_003)) / 7).alias("v")
+    frame = spark.range(0, 120_000, 1, 6).select(column)
+    row = profile.summary_stats(frame).first()
+    values = frame.toPandas()["v"]
+    assert np.allclose([row.q25, row.q50, row.q75], np.quantile(values, [0.25, 0.5, 0.75]), rtol=1e-12)
+
+
 def test_event_rate_rounds_a_tie_up(spark):
     start = dt.datetime(2024, 1, 1)
     times = [start + dt.timedelta(seconds=i) for i in range(80)] + [start + dt.timedelta(hours=43.2)]
