@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm import words
 from shoplake.llm.graph import components
-from shoplake.llm.storage import stored
+from shoplake.llm.storage import shard_count, stored
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 75
@@ -44,6 +44,10 @@ _HUB = 1 << 20
 # Sets compared in one task; larger groups are compared block by block.
 BLOCK_SETS = 8_000
 
+# Join keys that meet in one shard, and the most keys that a set has.
+SHARD_KEYS = 4_000_000
+SET_KEYS = 135
+
 # Shingles known to be frequent: at most so many of a task, and of all tasks.
 TASK_FREQUENT = 5_000
 ALL_FREQUENT = 100_000
@@ -300,7 +304,7 @@ def _candidates(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], shards
         return pa.table({"a": pairs[0], "b": pairs[1], "evidence": total})
 
     spread_out = docs.select("text").mapInArrow(spread, "shard int, keys binary, sets binary, heads binary, inner binary")
-    pairs = spread_out.groupBy("shard").applyInArrow(meet, "a long, b long, evidence long")
+    pairs = spread_out.repartition(shards, "shard").groupBy("shard").applyInArrow(meet, "a long, b long, evidence long")
     return pairs.groupBy("a", "b").agg(F.sum("evidence").alias("evidence")).where(F.col("evidence") % _HUB >= 2)
 
 
@@ -424,10 +428,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ids are judged by their texts; a null id never names a group that has
     another.  Other columns are left out.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = stored(_describe(rows), "shingle-sets")
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = shard_count(described, F.least("n_shingles", F.lit(SET_KEYS)), SHARD_KEYS)
     pairs = stored(_candidates(rows, _frequent(described), shards), "pairs")
     near = components(_sift(pairs, described))
     near = stored(near, "candidates")

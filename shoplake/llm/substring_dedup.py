@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm import words
 from shoplake.llm.fm_index import FmIndex
-from shoplake.llm.storage import stored
+from shoplake.llm.storage import shard_count, stored
 
 # Words of a window, of a symbol of the index (half a window) and of an anchor run.
 WINDOW = 50
@@ -27,6 +27,10 @@ ANCHOR = 16
 # An anchor in more texts than this has its segments dealt out window by window.
 HOT_ANCHOR = 2_000
 
+# Bytes of text whose anchors are counted in one shard, and segments that are indexed in one.
+COUNTED_BYTES = 1 << 29
+INDEXED_SEGMENTS = 50_000
+
 _FILTER_BITS = 27
 
 
@@ -108,11 +112,11 @@ def _anchor_counts(rows: DataFrame, shards: int) -> DataFrame:
         return pa.table({"anchor": anchors[several].view(np.int64), "texts": texts[several]})
 
     spread_out = rows.select("digest", "text").mapInArrow(spread, "shard int, anchors binary, counts binary")
-    return spread_out.groupBy("shard").applyInArrow(add_up, "anchor long, texts long")
+    return spread_out.repartition(shards, "shard").groupBy("shard").applyInArrow(add_up, "anchor long, texts long")
 
 
 def _anchor_filter(anchors: DataFrame) -> np.ndarray:
-    """A bit for each low part of a repeated anchor; its size is fixed, and a false hit costs only time."""
+    """A bit for each low part of the anchors; its size is fixed, and a false hit costs only time."""
     low = F.col("anchor").bitwiseAND(F.lit((1 << _FILTER_BITS) - 1))
     cells = anchors.groupBy(F.shiftright(low, 5).alias("cell")).agg(
         F.bit_or(F.pow(F.lit(2.0), low.bitwiseAND(F.lit(31))).cast("long")).alias("bits")
@@ -123,9 +127,18 @@ def _anchor_filter(anchors: DataFrame) -> np.ndarray:
     return bits
 
 
-def _segments(rows: DataFrame, bits: np.ndarray, hot: np.ndarray) -> DataFrame:
+def _marked(anchors: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Which anchors have their bit set in a filter."""
+    low = anchors & np.uint64((1 << _FILTER_BITS) - 1)
+    return bits[(low >> np.uint64(5)).astype(np.int64)] >> (low & np.uint64(31)).astype(np.uint32) & 1 != 0
+
+
+def _segments(rows: DataFrame, repeated: np.ndarray, hot: np.ndarray) -> DataFrame:
     """Segments around repeated anchors, to be compared with others of their ``place``.
 
+    ``repeated`` and ``hot`` are filters.  An anchor passes or fails them alike
+    in every text, so equal windows always meet.
+
     Of equal segments of one batch only the first document's has its text; the
     others repeat an earlier document as they are.
     """
@@ -150,15 +163,14 @@ def _segments(rows: DataFrame, bits: np.ndarray, hot: np.ndarray) -> DataFrame:
                     own = runs[begin: end - ANCHOR + 1]
                     at, first, last = find_anchors(own)
                     anchors = own[at]
-                    low = anchors & np.uint64((1 << _FILTER_BITS) - 1)
-                    several = bits[(low >> np.uint64(5)).astype(np.int64)] >> (low & np.uint64(31)).astype(np.uint32) & 1 != 0
+                    several = _marked(anchors, repeated)
+                    anchors = anchors[several]
                     parts = []
-                    for anchor, a, b in zip(anchors[several], first[several].tolist(), last[several].tolist(), strict=True):
-                        where = np.searchsorted(hot, anchor)
-                        if where < len(hot) and hot[where] == anchor:
-                            parts += [(None, i, i) for i in range(a, b + 1)]
-                        else:
-                            parts.append((int(anchor.view(np.int64)), a, b))
+                    for anchor, many, a, b in zip(
+                        anchors.view(np.int64).tolist(), _marked(anchors, hot).tolist(), first[several].tolist(),
+                        last[several].tolist(), strict=True,
+                    ):
+                        parts += [(None, i, i) for i in range(a, b + 1)] if many else [(anchor, a, b)]
                     for anchor, a, b in parts:
                         text = raw[spans.starts[begin + a]: spans.ends[begin + b + WINDOW - 1]]
                         text = b" ".join(text.split())
@@ -256,19 +268,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     earlier than one another, and rows with a null id are left whole and
     remove nothing.  A null text stays null.  Other columns are left out.
     """
-    spark = docs.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     fields = docs.select(*keep).schema if keep else []
     names = [f"_c{i}" for i in range(len(fields))]
     rows = docs.select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("digest"),
         *[F.col(field.name).alias(name) for field, name in zip(fields, names, strict=True)],
     )
-    anchors = stored(_anchor_counts(rows, shards), "anchors")
-    hot = anchors.where(F.col("texts") > HOT_ANCHOR).select("anchor").toArrow().column("anchor").to_numpy()
-    segments = _segments(rows.select("id", "digest", "text"), _anchor_filter(anchors), np.sort(hot.view(np.uint64)))
-    shard = F.pmod(F.xxhash64("place"), F.lit(shards))
-    repeats = segments.groupBy(shard.alias("shard")).applyInArrow(_repeats, "id long, digest long, begin long, end long")
+    counting = shard_count(rows, F.octet_length("text"), COUNTED_BYTES)
+    anchors = stored(_anchor_counts(rows, counting), "anchors")
+    hot = _anchor_filter(anchors.where(F.col("texts") > HOT_ANCHOR))
+    segments = _segments(rows.select("id", "digest", "text"), _anchor_filter(anchors), hot)
+    shards = shard_count(anchors, F.col("texts"), INDEXED_SEGMENTS)
+    segments = segments.withColumn("shard", F.pmod(F.xxhash64("place"), F.lit(shards))).repartition(shards, "shard")
+    repeats = segments.groupBy("shard").applyInArrow(_repeats, "id long, digest long, begin long, end long")
 
     # Whole texts that an earlier document has word for word.
     copies = rows.where("id is not null and text is not null").select("id", "digest").distinct()
