@@ -171,28 +171,30 @@ def decode(messages: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     t = F.col("_typed")
     obj = is_json_object(F.col("_text"), t)
 
-    def field(expr: Column, name: str) -> Column:
-        return F.when(obj, expr).alias(name)
-
-    payload = [
-        field(t.getField("user_id"), "user_id"),
-        field(t.getField("product_id"), "product_id"),
-        field(_number_text(F.col("_text"), t.getField("event_type"), "event_type"), "event_type"),
-        field(_json_number_price(F.col("_text"), t), "price"),
-        field(_number_text(F.col("_text"), t.getField("timestamp"), "timestamp"), "event_timestamp"),
-    ]
     names = extra_columns(extra_fields)
     every = F.from_json(F.col("_text"), "map<string,string>", _JSON_OPTIONS)
-    extras = [
-        field(_number_text(F.col("_text"), t.getField(name) if name in plain else every[name], name), column)
+    values = {
+        "user_id": t.getField("user_id"),
+        "product_id": t.getField("product_id"),
+        "event_type": _number_text(F.col("_text"), t.getField("event_type"), "event_type"),
+        "price": _json_number_price(F.col("_text"), t),
+        "event_timestamp": _number_text(F.col("_text"), t.getField("timestamp"), "timestamp"),
+    } | {
+        column: _number_text(F.col("_text"), t.getField(name) if name in plain else every[name], name)
         for name, column in names.items()
-    ]
-    row = F.struct(F.col("kafka_key"), *payload, *[F.col(c) for c in TRANSPORT_COLUMNS], *extras)
+    }
+    # One struct, so that a message is checked once and not for every field.  Its
+    # fields go by number, since added names may differ in case only.
+    payload = F.when(obj, F.struct(*[value.alias(f"_{i}") for i, value in enumerate(values.values())]))
+    checked = staged.select("kafka_key", *TRANSPORT_COLUMNS, payload.alias("_payload"))
+    fields = [F.col("_payload").getField(f"_{i}").alias(column) for i, column in enumerate(values)]
+    own = len(PAYLOAD_COLUMNS)
+    row = F.struct(F.col("kafka_key"), *fields[:own], *[F.col(c) for c in TRANSPORT_COLUMNS], *fields[own:])
     # The decoded row is produced by a generator of one element.  A filter on
     # decoded columns then stays above it instead of being pushed into the
     # scan with the JSON parse copied into its condition, so each message is
     # parsed once however the bronze rows are filtered later.
-    return staged.select(F.inline(F.array(row)))
+    return checked.select(F.inline(F.array(row)))
 
 
 def decode_events(messages: DataFrame) -> DataFrame:

@@ -60,3 +60,9 @@ def test_slice_prunes_stored_date_partitions(spark, tmp_path):
     plan = executed(sliced)
     assert "PartitionFilters: [isnotnull(event_date" in plan
     assert [r.user_id for r in sliced.collect()] == [3]
+
+
+def test_a_message_is_checked_once_for_all_its_fields(spark, small_dir):
+    lines = executed(queries.decode_events(spark, small_dir)).split("\n")
+    rows = [line for line in lines if "Generate inline" in line]
+    assert len(rows) == 1 and "CASE" not in rows[0] and "from_json" not in rows[0]
