@@ -49,13 +49,17 @@ def hourly_levels(silver: DataFrame, days: int = USUAL_DAYS, factor: float = ALE
     received = silver.groupBy(F.date_trunc("hour", "ingestion_timestamp").alias("hour")).agg(
         F.count(F.lit(1)).cast("double").alias("events"), exact_sum(price, None).alias("revenue")
     )
-    # From here on there is one row per hour.
-    span = received.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).where("first is not null")
-    hours = span.select("first", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    levels = hours.join(received, "hour", "left").select(
-        "first", "hour",
+    # From here on there is one row per hour.  The hours without a row come out of the gap
+    # before the next one, so that silver is read once.
+    by_hour, one_hour = Window.orderBy("hour"), F.expr("INTERVAL 1 HOUR")
+    gap_end = F.coalesce(F.lead("hour").over(by_hour) - one_hour, F.col("hour"))
+    spaced = received.select("*", F.min("hour").over(by_hour).alias("first"), gap_end.alias("_gap_end"))
+    hours = spaced.withColumn("_at", F.explode(F.sequence("hour", "_gap_end", one_hour)))
+    levels = hours.select(
+        "first", F.col("_at").alias("hour"),
         F.inline(F.array(*[
-            F.struct(F.lit(name).alias("metric"), F.coalesce(name, F.lit(0.0)).alias("value")) for name in ("events", "revenue")
+            F.struct(F.lit(name).alias("metric"), F.coalesce(F.when(F.col("_at") == F.col("hour"), F.col(name)), F.lit(0.0)).alias("value"))
+            for name in ("events", "revenue")
         ])),
     )
     before = Window.partitionBy("metric", F.hour("hour")).orderBy("hour").rowsBetween(-days, -1)

@@ -294,8 +294,10 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events and revenue per hour of arrival, with an alert where they depart from the week before."""
-    levels = trends.hourly_levels(silver(spark, data_dir))
+    """Events and revenue per hour of arrival, with an alert where they depart from the week before; written once."""
+    path = os.path.join(run_dir(spark, "alerts"), "hourly_levels")
+    tables.overwrite_table(trends.hourly_levels(silver(spark, data_dir)), path)
+    levels = tables.read_table(spark, path)
     jobs.report_alerts(levels)
     return levels
 

@@ -50,6 +50,12 @@ def test_alerts_compare_an_hour_with_the_week_before(spark):
     assert trends.hourly_levels(spark.createDataFrame([], SILVER_SCHEMA)).count() == 0
 
 
+def test_alerts_read_silver_once(spark, silver, tmp_path):
+    silver.write.parquet(str(tmp_path / "silver"))
+    levels = trends.hourly_levels(spark.read.parquet(str(tmp_path / "silver")))
+    assert levels._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
 def test_replay_answers_from_the_snapshot_of_the_time(spark, odd_dir, silver, tmp_path):
     as_ofs, path = queries.DAILY_AS_OFS[5:20:7], str(tmp_path / "snapshots")
     snapshots.store_feature_snapshots(silver, as_ofs[:2], path)
