@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import exact_mean, exact_sum, money_round, ratio
+from shoplake.functions.money import MONEY, has_inexact
 
 # Snapshot time of the feature table unless a run names another one.
 DEFAULT_AS_OF = dt.datetime(2026, 3, 2, 0, 0, 0)
@@ -214,13 +215,60 @@ def features_as_known(silver: DataFrame, as_ofs: Sequence[dt.datetime], lookback
     Silver keeps the first copy received of each event, so its rows received
     up to a time are silver as it stood then.  One pass makes all tables, told
     apart by ``feature_timestamp``.
+
+    An event counts from the first snapshot that knows it.  So events are added
+    up per user and first snapshot, these sums are added up over time, and only
+    the finished rows are repeated for the snapshots until the user's next event.
     """
-    times = F.array(*[instant(as_of) for as_of in dict.fromkeys(as_ofs)])
+    times = F.array_sort(F.array(*[instant(as_of) for as_of in dict.fromkeys(as_ofs)]))
     known = F.greatest("event_timestamp", "ingestion_timestamp")
-    rows = silver.withColumn("as_of", F.explode(F.filter(times, lambda as_of: known <= as_of)))
-    seen, as_of = F.lit(True), F.col("as_of")
-    agg = rows.groupBy("as_of", "user_id").agg(*_purchase_aggs(as_of, lookback, seen), *_activity_aggs(seen))
-    return agg.select(*_feature_columns(as_of))
+    since = F.get(F.filter(times, lambda as_of: known <= as_of), F.lit(0))
+    recent_until = F.col("event_timestamp") + F.expr(f"INTERVAL {int(lookback.total_seconds())} SECONDS")
+    # The first snapshot for which a purchase is no longer recent, if it was recent for one.
+    forgotten = F.get(F.filter(times, lambda as_of: as_of > recent_until), F.lit(0))
+    is_p = F.col("event_type") == "purchase"
+    rows = silver.withColumn("_since", since).where(F.col("_since").isNotNull())
+    by_product = Window.partitionBy("user_id", "product_id").orderBy("_since")
+    rows = rows.withColumn("_new_product", F.col("product_id").isNotNull() & (F.row_number().over(by_product) == 1))
+    arrives = F.struct(F.col("_since").alias("_at"), F.lit(True).alias("_arrives"))
+    leaves = F.struct(forgotten.alias("_at"), F.lit(False).alias("_arrives"))
+    was_recent = is_p & (F.col("_since") <= recent_until) & forgotten.isNotNull()
+    changes = rows.select("*", F.inline(F.when(was_recent, F.array(arrives, leaves)).otherwise(F.array(arrives))))
+
+    new, price = F.col("_arrives"), F.when(F.col("_arrives") & is_p, F.col("price"))
+    when = F.when(new, F.col("event_timestamp"))
+    steps = changes.groupBy("user_id", "_at").agg(
+        (F.count_if(new & is_p & (F.col("_since") <= recent_until)) - F.count_if(~new)).alias("_recent"),
+        *[F.count_if(new & (F.col("event_type") == name)).alias(f"_{name}") for name in ("view", "cart", "purchase")],
+        F.count_if(new).alias("_events"), F.count_if(new & F.col("_new_product")).alias("_products"),
+        F.try_sum(price.try_cast(MONEY)).alias("_exact"), F.sum(price).alias("_double"), F.count(price).alias("_prices"),
+        has_inexact(price).alias("_inexact"), F.max(price).alias("_max"), F.min(price).alias("_min"),
+        F.min(when).alias("_first"), F.max(when).alias("_last"),
+    )
+    by_time = Window.partitionBy("user_id").orderBy("_at")
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = lambda name: F.sum(name).over(so_far)
+    # A sum beyond the decimal range has no exact value; the double sum stands in.
+    inexact = F.max(F.col("_inexact") | ((F.col("_prices") > 0) & F.col("_exact").isNull())).over(so_far)
+    exact, double, prices = F.try_sum("_exact").over(so_far), total("_double"), total("_prices")
+
+    def money(of_exact: Column, of_double: Column) -> Column:
+        return F.when(inexact, of_double).otherwise(F.coalesce(F.round(of_exact, 2).cast("double"), of_double))
+
+    sums = steps.select(
+        "user_id", "_at", F.lead("_at").over(by_time).alias("_next"),
+        total("_recent").alias("purchases_last_24h"), total("_purchase").alias("total_purchases"),
+        money(exact, double).alias("total_revenue"),
+        money(F.try_divide(exact, prices), F.try_divide(double, prices)).alias("avg_order_value"),
+        money_round(F.max("_max").over(so_far)).alias("max_purchase_value"),
+        money_round(F.min("_min").over(so_far)).alias("min_purchase_value"),
+        total("_events").alias("total_events"), total("_view").alias("view_count"), total("_cart").alias("cart_count"),
+        total("_purchase").alias("_purchase_rows"), total("_products").alias("unique_products"),
+        F.min("_first").over(so_far).alias("first_activity"), F.max("_last").over(so_far).alias("last_activity"),
+    )
+    valid = F.filter(times, lambda as_of: (as_of >= F.col("_at")) & (F.col("_next").isNull() | (as_of < F.col("_next"))))
+    table = sums.select(*_feature_columns(F.col("_at")), valid.alias("_valid"))
+    return table.withColumn("feature_timestamp", F.explode("_valid")).drop("_valid")
 
 
 def snapshot_features(silver: DataFrame, as_ofs: Sequence[dt.datetime], horizon=HORIZON, lookback=LOOKBACK) -> DataFrame:

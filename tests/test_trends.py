@@ -56,6 +56,26 @@ def test_alerts_read_silver_once(spark, silver, tmp_path):
     assert levels._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
 
 
+def test_snapshots_add_up_events_before_repeating_them(spark):
+    # Six hours apart, so that a purchase is recent for several snapshots; some events arrive late.
+    start, rows = dt.datetime(2024, 1, 1), []
+    for i in range(300):
+        at = start + dt.timedelta(hours=(i * 7) % 100, minutes=i % 3)
+        price = float("nan") if i == 40 else 10.005 + i
+        rows.append((i % 5, i % 11 or None, ("view", "cart", "purchase")[i % 3], price, at, at + dt.timedelta(hours=9 * (i % 4))))
+    events = spark.createDataFrame(rows, SILVER_SCHEMA)
+    as_ofs = [start + dt.timedelta(hours=6 * k) for k in (9, 1, 2, 3, 4, 12, 13, 25, 25)]
+    tables = features.features_as_known(events, as_ofs)
+    plan = tables._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Generate")]
+    tables = tables.cache()
+    assert tables.columns == list(features.FEATURE_COLUMNS)
+    for as_of in as_ofs:
+        want = features.build_user_features(events.where(F.col("ingestion_timestamp") <= features.instant(as_of)), as_of)
+        got = tables.where(F.col("feature_timestamp") == features.instant(as_of))
+        assert want.exceptAll(got).count() == 0 and got.exceptAll(want).count() == 0
+
+
 def test_replay_answers_from_the_snapshot_of_the_time(spark, odd_dir, silver, tmp_path):
     as_ofs, path = queries.DAILY_AS_OFS[5:20:7], str(tmp_path / "snapshots")
     snapshots.store_feature_snapshots(silver, as_ofs[:2], path)
