@@ -189,7 +189,8 @@ def fit_purchase_model(train: DataFrame, names: list[str], max_iter: int = 1000,
         standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol, family="binomial",
     )
     staged = assembler.transform(scaler.transform(weighted.withColumn("label", F.col("label").cast("double"))))
-    fitted = lr.fit(staged)
+    # The fit makes hundreds of short passes, and each task of each reports to the driver.  One task per core does.
+    fitted = lr.fit(staged.coalesce(train.sparkSession.sparkContext.defaultParallelism))
     pipeline = PipelineModel(stages=[scaler, assembler, fitted])
     return PurchaseModel(names=names, pipeline=pipeline, scaling=scaling)
 

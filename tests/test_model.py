@@ -124,3 +124,17 @@ def test_gate_rejects_missing_or_low_accuracy(spark):
     for metrics in (low, None):
         with pytest.raises(jobs.ModelRejectedError):
             jobs.require_accepted(model.model_gate(metrics, spark))
+
+
+def test_the_fit_runs_one_task_per_core(spark):
+    rows = spark.range(4000).select(
+        F.col("id").alias("user_id"), *[F.rand(i).alias(name) for i, name in enumerate(("total_events", "view_count"))],
+        (F.rand(9) > 0.5).cast("int").alias("label"),
+    )
+    spark.sparkContext.setJobGroup("fit", "fit of a table in many parts")
+    model.fit_purchase_model(rows.repartition(40), ["total_events", "view_count"])
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("tests", "tests")
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("fit") for s in tracker.getJobInfo(job).stageIds]
+    wide = [s for s in stages if s and s.numTasks >= 40 and s.numCompletedTasks]
+    assert len(stages) > 40 and len(wide) <= 8
