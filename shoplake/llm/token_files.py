@@ -165,6 +165,11 @@ def known_parts(tokenizer_file: str) -> PartTokens:
     return PartTokens(load_tokenizer(tokenizer_file))
 
 
+def own_ids(column: pa.Array, first: int, count: int) -> pa.Array:
+    """Some document ids of a batch as a copy, since a slice would keep all texts of the batch in memory."""
+    return column.take(pa.array(np.arange(first, first + count)))
+
+
 class _Open(NamedTuple):
     """Documents waiting to be written to the next file."""
 
@@ -201,17 +206,21 @@ def write_token_files(
     dealt = rows.repartitionByRange(-(-total // task_bytes) or 1, *order).sortWithinPartitions(*order)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # what earlier tasks of this process left
         known = known_parts(tokenizer_file)
         size = "<u2" if max(known.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
         task, number, held, waiting = TaskContext.get().partitionId(), 0, 0, _Open([], [], [])
 
         def content() -> pa.RecordBatch:
-            ids, counts = np.concatenate(waiting.ids), np.concatenate(waiting.counts)
-            data = file_content(ids, counts, pa.concat_arrays(waiting.doc_ids))
+            ids, counts, doc_ids = np.concatenate(waiting.ids), np.concatenate(waiting.counts), pa.concat_arrays(waiting.doc_ids)
             for part in waiting:
                 part.clear()
+            data = file_content(ids, counts, doc_ids)
+            # The file's bytes as a column of one row, without another copy of them.
+            bounds = np.array([0, len(data)], np.int32)
+            value = pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
             return pa.RecordBatch.from_arrays(
-                [pa.array([data], pa.binary()), pa.array([(task << 32) + number]), pa.array([len(ids)])], names=["value", "file", "n_ids"]
+                [value, pa.array([(task << 32) + number]), pa.array([len(ids)])], names=["value", "file", "n_ids"]
             )
 
         for batch in batches:
@@ -219,7 +228,7 @@ def write_token_files(
                 ids, offsets = known.of_block(block)
                 waiting.ids.append(np.insert(ids, offsets[1:], end_id).astype(size))
                 waiting.counts.append(np.diff(offsets) + 1)
-                waiting.doc_ids.append(batch.column("id").slice(block.first, block.rows))
+                waiting.doc_ids.append(own_ids(batch.column("id"), block.first, block.rows))
                 held += len(waiting.ids[-1])
                 if held >= file_ids:
                     yield content()

@@ -1,5 +1,6 @@
 """Token files: exact round trips against the tokenizer itself, and selection in compressed sequences."""
 
+import io
 import random
 
 import numpy as np
@@ -46,6 +47,21 @@ def test_files_give_back_every_token(spark, tmp_path):
         start += len(want)
 
 
+def test_waiting_ids_do_not_keep_the_texts():
+    stored = io.BytesIO()
+    batch = pa.record_batch({"id": pa.array(range(1000)), "text": pa.array(["x" * 10_000] * 1000)})
+    with pa.ipc.new_stream(stored, batch.schema) as stream:
+        stream.write_batch(batch)
+    del batch
+    before = pa.total_allocated_bytes()
+    reader = pa.ipc.open_stream(io.BytesIO(stored.getvalue()))
+    read = reader.read_next_batch()
+    ids = token_files.own_ids(read.column("id"), 10, 900)
+    del read, reader
+    assert ids.to_pylist() == list(range(10, 910))
+    assert pa.total_allocated_bytes() - before < 100_000
+
+
 def test_odd_rows_and_an_empty_table(spark, tmp_path):
     name = tokenizer_file("byte_bpe_50k.json")
     docs = odd_documents(spark).union(documents(spark, [" " * 2_000_000 + "x"], 9))
