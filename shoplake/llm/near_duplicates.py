@@ -453,6 +453,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Of repeated rows with that id one stays.  All columns are kept.
     """
     groups = near_duplicate_groups(docs, id_col, text_col)
-    chosen = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_chosen"))
-    left = docs.join(chosen.distinct(), F.col(id_col).eqNullSafe(F.col("_chosen")), "left_semi")
-    return left.withColumn("_text", F.xxhash64(text_col)).dropDuplicates([id_col, "_text"]).drop("_text")
+    # Ids in a struct, where null equals null.  Both steps then need rows of one id together, so texts are shuffled once.
+    key = F.struct(F.col(id_col).alias("id")).alias("_key")
+    chosen = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(key).distinct()
+    left = docs.select("*", key, F.xxhash64(text_col).alias("_text")).join(chosen, "_key", "left_semi")
+    return left.dropDuplicates(["_key", "_text"]).drop("_key", "_text")

@@ -50,6 +50,18 @@ def test_a_copy_apart_from_a_large_group_is_linked_by_the_original(spark):
     assert {r.component_id for r in near_duplicate_groups(docs).collect()} == {0}
 
 
+def test_texts_are_shuffled_once_when_duplicates_are_dropped(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")  # as with more documents than can be sent to every task
+    try:
+        left = drop_near_duplicates(documents(spark, mixed_texts()[:9]))
+        plan = left._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_repeats_equal_brute_force(spark):
     texts = mixed_texts()
     first, want = {}, {}
