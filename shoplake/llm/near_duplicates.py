@@ -52,8 +52,16 @@ SET_KEYS = 135
 TASK_FREQUENT = 5_000
 ALL_FREQUENT = 100_000
 
+# Bytes sent of a join key, of a set's id while candidates are looked for, and of a shingle to be compared.  Two keys or
+# ids that agree in them are rare, and cost a comparison only; two shingles of a pair of sets do so less than once in
+# a hundred million pairs.
+KEY_BYTES = 5
+ID_BYTES = 5
+SHINGLE_BYTES = 6
+
 _BAND = np.log(100 / LEAST_PERCENT)
-_FILTER_BITS = 24
+_FILTER_BITS = 27
+_SHORT_ID = (1 << 8 * ID_BYTES) - 1
 
 
 def shingle_sets(block: words.TextBlock) -> Iterator[np.ndarray]:
@@ -80,6 +88,19 @@ def set_id(shingles: np.ndarray) -> int:
     return int(words.mix(shingles * np.uint64(0xD6E8FEB86659FD93)).sum(dtype=np.uint64).view(np.int64)) if len(shingles) else 0
 
 
+def packed(values: np.ndarray, size: int) -> bytes:
+    """The low ``size`` bytes of every value: all lowest ones first, then all second ones, so that bytes alike compress."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T).tobytes()
+
+
+def unpacked(data: pa.Buffer | bytes, size: int) -> np.ndarray:
+    """The values behind the bytes of :func:`packed`."""
+    found = np.frombuffer(data, np.uint8).reshape(size, -1)
+    out = np.zeros((found.shape[1], 8), np.uint8)
+    out[:, :size] = found.T
+    return out.view("<u8").ravel()
+
+
 def parity_sketch(shingles: np.ndarray) -> bytes:
     """Which bits an odd number of shingles falls on.
 
@@ -240,8 +261,19 @@ def _pairs(keys: np.ndarray, sets: np.ndarray, heads: np.ndarray, first: np.ndar
     return np.concatenate(left), np.concatenate(right), evidence
 
 
+def _add_up(left: np.ndarray, right: np.ndarray, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every different pair once, the smaller set first, with all its evidence."""
+    if not len(left):
+        return left, right, evidence
+    a, b = np.minimum(left, right), np.maximum(left, right)
+    order = np.lexsort((b, a))
+    a, b = a[order], b[order]
+    first = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
+    return a[first], b[first], np.add.reduceat(evidence[order], first)
+
+
 def _candidates(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], shards: int) -> DataFrame:
-    """Pairs of sets that share enough keys, directly or by way of a common partner."""
+    """Pairs of sets, by their short ids, that share enough keys, directly or by way of a common partner."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -256,21 +288,23 @@ def _candidates(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], shards
             large = np.repeat(sizes > PAIRED_GROUP, sizes)
             begins = np.zeros(len(own), bool)
             begins[first] = True
-            inner = _pairs(own[large], sets[large], heads[large], np.flatnonzero(begins[large]))
+            inner = _add_up(*_pairs(own[large], sets[large], heads[large], np.flatnonzero(begins[large])))
             leaving = ~large | begins
             own, sets, heads = own[leaving], sets[leaving], large[leaving]
             keys.clear()
             owners.clear()
-            shard = ((own >> np.uint64(20)) % np.uint64(shards)).astype(np.int64)
-            order = np.argsort(shard, kind="stable")
+            # The high part of a key tells its shard, and only the low part is sent there, as steps from key to key.
+            shard = ((own >> np.uint64(8 * KEY_BYTES)) % np.uint64(shards)).astype(np.int64)
+            own = own & np.uint64((1 << 8 * KEY_BYTES) - 1)
+            order = np.lexsort((own, shard))
             cuts = np.searchsorted(shard[order], np.arange(shards + 1))
             parts = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            place = (inner[1].view(np.uint64) >> np.uint64(20)) % np.uint64(shards)
+            place = inner[1] % shards
             return pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.arange(shards), pa.int32()),
-                    pa.array([own[x].tobytes() for x in parts], pa.binary()),
-                    pa.array([sets[x].tobytes() for x in parts], pa.binary()),
+                    pa.array([packed(np.diff(own[x], prepend=np.uint64(0)), KEY_BYTES) for x in parts], pa.binary()),
+                    pa.array([packed(sets[x], ID_BYTES) for x in parts], pa.binary()),
                     pa.array([heads[x].tobytes() for x in parts], pa.binary()),
                     pa.array([np.stack([y[place == s] for y in inner]).tobytes() for s in range(shards)], pa.binary()),
                 ],
@@ -286,7 +320,7 @@ def _candidates(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], shards
                         continue
                     seen.add(own)
                     keys.append(join_keys(shingles, *frequent))
-                    owners.append(own)
+                    owners.append(own & _SHORT_ID)
                     waiting += len(keys[-1])
                 if waiting > 2_000_000:
                     yield flush()
@@ -295,13 +329,13 @@ def _candidates(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], shards
             yield flush()
 
     def meet(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.concatenate([np.frombuffer(x.as_py(), kind) for x in table.column(name)])
-        left, right, evidence = _pairs(*_groups(read("keys", np.uint64), read("sets", np.int64), read("heads", bool)))
+        keys = np.concatenate([np.cumsum(unpacked(x.as_buffer(), KEY_BYTES), dtype=np.uint64) for x in table.column("keys")])
+        sets = np.concatenate([unpacked(x.as_buffer(), ID_BYTES) for x in table.column("sets")]).astype(np.int64)
+        heads = np.concatenate([np.frombuffer(x.as_buffer(), bool) for x in table.column("heads")])
+        left, right, evidence = _pairs(*_groups(keys, sets, heads))
         inner = [np.frombuffer(x.as_py(), np.int64).reshape(3, -1) for x in table.column("inner")]
         a, b, evidence = (np.concatenate([x, *y]) for x, y in zip((left, right, evidence), zip(*inner, strict=True), strict=True))
-        pairs, where = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1, return_inverse=True)
-        total = np.bincount(where.ravel(), evidence, pairs.shape[1]).astype(np.int64)
-        return pa.table({"a": pairs[0], "b": pairs[1], "evidence": total})
+        return pa.table(dict(zip(("a", "b", "evidence"), _add_up(a, b, evidence), strict=True)))
 
     spread_out = docs.select("text").mapInArrow(spread, "shard int, keys binary, sets binary, heads binary, inner binary")
     pairs = spread_out.repartition(shards, "shard").groupBy("shard").applyInArrow(meet, "a long, b long, evidence long")
@@ -316,6 +350,7 @@ def _sift(pairs: DataFrame, described: DataFrame) -> DataFrame:
     """
     sets = described.where("sketch is not null and n_shingles > 0").select("set_id", "n_shingles", "sketch")
     sets = sets.groupBy("set_id").agg(F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
+    sets = sets.withColumn("set_id", F.col("set_id").bitwiseAND(F.lit(_SHORT_ID)))
     sides = [sets.select(*[F.col(c).alias(f"{side}{c}") for c in sets.columns]) for side in "xy"]
     near = pairs.where(F.col("evidence") < _HUB)
     near = near.join(sides[0], F.col("a") == F.col("xset_id")).join(sides[1], F.col("b") == F.col("yset_id"))
@@ -381,7 +416,7 @@ def _member_filter(members: DataFrame) -> np.ndarray:
 
 
 def _links(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Exact links inside each group of ``groups`` (node, component), enough to connect what is linked."""
+    """Exact links inside each group of ``groups`` (node, a short id, and component), enough to connect what is linked."""
     bits = _member_filter(groups)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -395,14 +430,16 @@ def _links(docs: DataFrame, groups: DataFrame) -> DataFrame:
                     if own not in seen and int(bits[low >> 5]) >> (low & 31) & 1:
                         seen.add(own)
                         ids.append(own)
-                        values.append(shingles.tobytes())
+                        high = shingles >> np.uint64(64 - 8 * SHINGLE_BYTES)
+                        values.append(packed(np.diff(high, prepend=np.uint64(0)), SHINGLE_BYTES))
                 if ids:
-                    yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(values)], names=["node", "shingles"])
+                    short = pa.array([own & _SHORT_ID for own in ids], pa.int64())
+                    yield pa.RecordBatch.from_arrays([short, pa.array(ids, pa.int64()), pa.array(values)], names=["node", "set_id", "shingles"])
 
     def compare(table: pa.Table) -> pa.Table:
-        nodes, where = np.unique(table.column("node").to_numpy(), return_index=True)
+        nodes, where = np.unique(table.column("set_id").to_numpy(), return_index=True)
         column = table.column("shingles")
-        sets = [np.frombuffer(column[int(i)].as_buffer(), np.uint64) for i in where]
+        sets = [np.cumsum(unpacked(column[int(i)].as_buffer(), SHINGLE_BYTES), dtype=np.uint64) for i in where]
         label = link_sets(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(x) for x in sets])]))
         linked = label != np.arange(len(label))
         return pa.table({"a": nodes[linked], "b": nodes[label[linked]]})
@@ -413,7 +450,7 @@ def _links(docs: DataFrame, groups: DataFrame) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     placed = groups.join(sizes, "component").select("node", "component", own.alias("own"), other.alias("other"))
     placed = placed.select("node", "component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
-    sets = docs.select("text").mapInArrow(gather, "node long, shingles binary")
+    sets = docs.select("text").mapInArrow(gather, "node long, set_id long, shingles binary")
     return sets.join(placed, "node").groupBy("component", "x", "y").applyInArrow(compare, "a long, b long")
 
 

@@ -2,7 +2,10 @@
 
 import re
 
-from shoplake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+import numpy as np
+import pyarrow as pa
+
+from shoplake.llm.near_duplicates import SHINGLE_BYTES, drop_near_duplicates, near_duplicate_groups, packed, unpacked
 from shoplake.llm.substring_dedup import remove_repeats
 from tests.llm.texts import documents, edited, odd_documents, prose
 
@@ -37,6 +40,14 @@ def test_groups_equal_all_pairs(spark):
     assert found == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_a_set_is_sent_in_two_thirds_of_its_bytes():
+    shingles = np.unique(np.random.default_rng(1).integers(0, 2**64, 2_000, np.uint64))
+    high = shingles >> np.uint64(64 - 8 * SHINGLE_BYTES)
+    sent = packed(np.diff(high, prepend=np.uint64(0)), SHINGLE_BYTES)
+    assert (np.cumsum(unpacked(sent, SHINGLE_BYTES), dtype=np.uint64) == high).all()
+    assert len(pa.compress(sent, "lz4", asbytes=True)) < shingles.nbytes * 2 / 3
+
+
 def test_a_copy_apart_from_a_large_group_is_linked_by_the_original(spark):
     # Each copy changes another part of the original, the one in the other partition its end.
     base = prose(15, 300, 5_000)
