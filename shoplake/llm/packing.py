@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import itertools
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,8 @@ _KNOWN_WORDS = 1_000_000
 @functools.lru_cache(maxsize=2)
 def load_tokenizer(tokenizer_file: str) -> Tokenizer:
     """The tokenizer of a file, loaded once per process."""
+    # Spark runs a task on every core, so threads of the tokenizer's own would only wait for one another.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
     return tokenizer

@@ -155,7 +155,10 @@ class PartTokens(WordTokens):
         for size, codes in _SPACE_CODES.items():
             code += data[np.maximum(ends - size, 0)].astype(np.int64) << (8 * (size - 1))
             open_end |= np.isin(code, codes)
-        cuts = np.unique(np.concatenate([ends[~open_end], block.offsets]))
+        # Places are marked in an array over the text, which is several times faster than sorting out equal ones.
+        cut = np.zeros(len(data) + 1, bool)
+        cut[ends[~open_end]] = cut[block.offsets] = True
+        cuts = np.flatnonzero(cut)
         return words.Words(cuts[:-1], cuts[1:], np.searchsorted(cuts[:-1], block.offsets))
 
 

@@ -1,6 +1,7 @@
 """Token files: exact round trips against the tokenizer itself, and selection in compressed sequences."""
 
 import io
+import os
 import random
 
 import numpy as np
@@ -72,3 +73,8 @@ def test_odd_rows_and_an_empty_table(spark, tmp_path):
     assert found.agg(F.sum("n_ids")).first()[0] == rows[-1].start + rows[-1].n_ids
     token_files.write_token_files(docs.limit(0), str(tmp_path / "none"), name)
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_a_tokenizer_starts_no_threads_of_its_own():
+    packing.load_tokenizer(tokenizer_file("byte_bpe_50k.json"))
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
