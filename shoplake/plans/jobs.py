@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import parse_instant
 from shoplake.operators import clean, features, hourly, model, quality, segments
+from shoplake.session import run_dir
 from shoplake.sources.tables import overwrite_table, read_table, table_exists
 
 log = logging.getLogger(__name__)
@@ -155,7 +156,10 @@ def train_and_evaluate(matrix: DataFrame, seed: int = model.SEED) -> tuple[model
     """Split, fit and score: the model, the split and the scored test rows."""
     names = model.model_features(matrix)
     split = model.stratified_split(matrix, seed=seed)
-    rows = matrix.join(split.select("user_id", "split"), "user_id")
+    # Stored, since fitting and each metric read the rows again.  A merge join keeps the users off Spark's driver.
+    path = run_dir(matrix.sparkSession, "split-rows")
+    matrix.join(split.select("user_id", "split").hint("merge"), "user_id").write.parquet(path)
+    rows = read_table(matrix.sparkSession, path)
     train = rows.filter(F.col("split") == "train").drop("split")
     test = rows.filter(F.col("split") == "test").drop("split")
     fitted = model.fit_purchase_model(train, names)

@@ -80,3 +80,20 @@ def test_missing_and_empty_tables_are_told(spark, tmp_path):
     assert [tuple(r) for r in check.collect()] == [("full", 2, True), ("empty", 0, False), ("missing", 0, False)]
     with pytest.raises(jobs.EmptyTableError, match="empty, missing"):
         jobs.require_nonempty(check)
+
+
+def test_scored_rows_are_read_from_the_stored_split(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    schema = "user_id long, total_events double, label int"
+    matrix = spark.range(200).selectExpr("id user_id", "double(id % 7) total_events", "int(id % 3 = 0) label").mapInArrow(count, schema)
+    fitted, _, scored = jobs.train_and_evaluate(matrix)
+    before = computed.value
+    assert (fitted.extra["n_train"], scored.count()) == (160, 40)
+    assert scored.select("probability").distinct().count() == 7
+    assert computed.value == before
