@@ -524,7 +524,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         raise RuntimeError("the reloaded metrics differ from those of the saved model")
     a = fitted.score(rows).select("user_id", "probability")
     b = reloaded.score(rows).select("user_id", F.col("probability").alias("_reloaded"))
-    return a.join(b, "user_id").select("user_id", "probability",
+    return a.join(b.hint("merge"), "user_id").select("user_id", "probability",
                                        (F.col("probability") == F.col("_reloaded")).alias("same"))
 
 
