@@ -84,6 +84,16 @@ _TEXT_SCHEMA = T.StructType(
 _PRICE_VARIANT = T.StructType([T.StructField("price", T.VariantType())])
 
 
+def _with_typed(staged: DataFrame, text: str) -> DataFrame:
+    """``staged`` with ``_typed``, the typed parse of its column ``text``.
+
+    It comes out of a generator: a filter on it stays above instead of being
+    pushed down with the parse copied into its condition several times.
+    """
+    typed = F.from_json(F.col(text), _typed_schema(), _JSON_OPTIONS)
+    return staged.select("*", F.inline(F.array(F.struct(typed.alias("_typed")))))
+
+
 def is_one_json_value(text: Column, options: dict[str, str] = _JSON_OPTIONS) -> Column:
     """Whether all of the text is one JSON value, with nothing but white space around it.
 
@@ -220,8 +230,7 @@ def payload_field_report(messages: DataFrame) -> DataFrame:
     """
     text = F.col("_text")
     staged = messages.select(utf8_text(F.col("value")).alias("_text"), F.col("timestamp").alias("_received"))
-    staged = staged.withColumn("_typed", F.from_json(text, _typed_schema(), _JSON_OPTIONS))
-    objects = staged.filter(is_json_object(text, F.col("_typed"))).select("_text", "_received")
+    objects = _with_typed(staged, "_text").filter(is_json_object(text, F.col("_typed"))).select("_text", "_received")
 
     def named(column: Column, json_type) -> Column:
         keys = F.array_distinct(F.map_keys(column))
@@ -318,7 +327,7 @@ def undecodable_messages(messages: DataFrame) -> DataFrame:
         F.col("timestamp").alias("kafka_timestamp"),
         F.col("value"),
         text.alias("raw_value"),
-    ).withColumn("_typed", F.from_json(F.col("raw_value"), _typed_schema(), _JSON_OPTIONS))
+    )
     obj = is_json_object(F.col("raw_value"), F.col("_typed"))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
@@ -326,7 +335,7 @@ def undecodable_messages(messages: DataFrame) -> DataFrame:
         .when(is_one_json_value(F.col("raw_value"), _STRICT_OPTIONS), F.lit("not_object"))
         .otherwise(F.lit("malformed"))
     )
-    return staged.filter(~obj).select(
+    return _with_typed(staged, "raw_value").filter(~obj).select(
         "topic", "partition", "offset", "kafka_key", "kafka_timestamp", "raw_value", reason.alias("reason")
     )
 

@@ -66,3 +66,10 @@ def test_a_message_is_checked_once_for_all_its_fields(spark, small_dir):
     lines = executed(queries.decode_events(spark, small_dir)).split("\n")
     rows = [line for line in lines if "Generate inline" in line]
     assert len(rows) == 1 and "CASE" not in rows[0] and "from_json" not in rows[0]
+
+
+def test_a_filter_on_decoded_messages_does_not_repeat_the_parse(spark):
+    lines = executed(messages.undecodable_messages(envelope(spark, [event(), "no json"]))).split("\n")
+    filters = [line for line in lines if "Filter" in line]
+    # Only the check for objects with fields of other types, in text, may parse again.
+    assert filters and not any("StructField(user_id,LongType" in line for line in filters)
