@@ -22,9 +22,11 @@ def first_copy(df: DataFrame, key: Sequence[str | Column], order: Sequence[str]
 
     Written as ``row_number() == 1`` so Spark plans a group limit that drops
     later copies before the shuffle as well as after it: a key repeated many
-    times is cut down on the map side.
+    times is cut down on the map side.  The key's hash comes first in the
+    window, so that rows are sorted by one number each; only copies, and keys
+    of equal hash, are compared in full.
     """
-    w = Window.partitionBy(*key).orderBy(*order)
+    w = Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order)
     return df.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
 
 
@@ -61,8 +63,9 @@ def clean_events(bronze: DataFrame) -> DataFrame:
     """
     t = normalize_type(F.col("event_type"))
     instant = parse_instant(F.col("event_timestamp"))
+    # Out of a generator, so that the filter stays above it and each time text is parsed once.
     valid = bronze.select(
-        *EVENT_KEY, "price", *ARRIVAL, t.alias("_t"), instant.alias("_instant")
+        *EVENT_KEY, "price", *ARRIVAL, F.inline(F.array(F.struct(t.alias("_t"), instant.alias("_instant"))))
     ).filter(F.col("user_id").isNotNull() & F.col("_t").isin(*EVENT_TYPES) & F.col("_instant").isNotNull())
     first = first_copy(valid, EVENT_KEY)
     return first.select(

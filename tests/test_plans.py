@@ -68,6 +68,11 @@ def test_a_message_is_checked_once_for_all_its_fields(spark, small_dir):
     assert len(rows) == 1 and "CASE" not in rows[0] and "from_json" not in rows[0]
 
 
+def test_a_filter_on_the_event_time_parses_it_once(spark):
+    bronze = messages.decode_events(envelope(spark, [event()]))
+    assert executed(clean.clean_events(bronze)).count("RLIKE(event_timestamp") == 1
+
+
 def test_a_filter_on_decoded_messages_does_not_repeat_the_parse(spark):
     lines = executed(messages.undecodable_messages(envelope(spark, [event(), "no json"]))).split("\n")
     filters = [line for line in lines if "Filter" in line]
