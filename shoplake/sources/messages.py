@@ -141,10 +141,16 @@ def _json_number_price(text: Column, typed: Column) -> Column:
 
 
 def _number_text(text: Column, value: Column, name: str) -> Column:
-    """A field's text with a JSON number's digits as written: Spark gives 12.5 for 12.50."""
+    """A field's text with a JSON number's digits as written: Spark gives 12.5 for 12.50.
+
+    Most texts are told from numbers by their first character or a colon, which
+    is much cheaper than the pattern.
+    """
+    maybe = F.substring(value, 1, 1).between("-", "9") & ~F.contains(value, F.lit(":"))
     written = F.regexp_extract(text, rf'"{re.escape(name)}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
     same = written.try_cast("double") == value.try_cast("double")
-    return F.when(value.rlike(r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$"), F.when(same, written).otherwise(value)).otherwise(value)
+    number = F.when(maybe, value.rlike(r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$"))
+    return F.when(number, F.when(same, written).otherwise(value)).otherwise(value)
 
 
 def extra_columns(fields: Sequence[str]) -> dict[str, str]:
@@ -278,15 +284,17 @@ def _text_type(value: Column) -> Column:
 def payload_field_names(messages: DataFrame) -> list[str]:
     """Top-level field names, besides the event fields, found in any object value.
 
-    This is a distributed distinct over the key names; only the list of names,
-    a schema, reaches the driver.  Spark's key lister gives up on an object
+    This is a distributed distinct, first over the lists of names that messages
+    hold, which are few, then over the names; only those, a schema, reach the
+    driver.  Spark's key lister gives up on an object
     holding a bare NaN or Infinity anywhere, so such an object is parsed as a
     map, which allows them.
     """
     text = utf8_text(F.col("value"))
     parsed = F.map_keys(F.from_json(text, "map<string,string>", _JSON_OPTIONS))
     keys = (
-        messages.select(F.explode(F.coalesce(F.json_object_keys(text), parsed)).alias("k"))
+        messages.select(F.coalesce(F.json_object_keys(text), parsed).alias("_keys")).distinct()
+        .select(F.explode("_keys").alias("k"))
         .filter(~F.col("k").isin(*EVENT_FIELDS))
         .distinct()
     )
