@@ -25,16 +25,22 @@ def user_sessions(silver: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFra
     event type and ``revenue``, the exact sum of purchase prices (0.0 without
     any, NaN if one is NaN).
 
-    Visits are first built per user and hour, so that a user who is active all
-    the time is spread over many tasks; then neighbouring parts whose distance
+    Events are first added up per user and span of ``gap``, since events of one
+    span belong to one visit.  That needs no sorting, and spreads a user who is
+    active all the time over many tasks.  Then neighbouring parts whose distance
     is at most ``gap`` are joined, which leaves one small row per part to sort
     by user.
+
+    No task holds two large tables at once: events are dealt out before they are
+    added up, not while they are still sorted to find copies, and parts are
+    joined in sorted order.
     """
     t = F.col("event_type")
     price = F.when(t == "purchase", F.col("price"))
-    interval = f"{gap // dt.timedelta(microseconds=1)} microseconds"
+    micros = F.unix_micros("event_timestamp")
+    span = micros - F.pmod(micros, F.lit(max(gap // dt.timedelta(microseconds=1), 1)))
     parts = (
-        silver.groupBy("user_id", F.date_trunc("hour", "event_timestamp"), F.session_window("event_timestamp", interval))
+        silver.withColumn("_span", span).repartition("user_id", "_span").groupBy("user_id", "_span")
         .agg(
             F.min("event_timestamp").alias("start"), F.max("event_timestamp").alias("end"),
             *[F.count_if(t == name).alias(name) for name in ("view", "cart", "purchase")],
@@ -49,8 +55,9 @@ def user_sessions(silver: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFra
     lost = F.max((F.col("prices") > 0) & F.col("exact").isNull())
     exact = F.when(~F.max("inexact") & ~lost, F.try_sum("exact").cast("double"))
     has_price = F.sum("prices") > 0
+    # The least of a struct is found in sorted rows, so no hash table of all visits is built.
     return numbered.groupBy("user_id", "_session").agg(
-        F.min("start").alias("session_start"), F.max("end").alias("session_end"),
+        F.min(F.struct("start"))["start"].alias("session_start"), F.max("end").alias("session_end"),
         *[F.sum(name).alias(f"{name}_count") for name in ("view", "cart", "purchase")],
         F.when(has_price, F.coalesce(exact, F.sum("double"))).otherwise(F.lit(0.0)).alias("revenue"),
     ).drop("_session")

@@ -58,3 +58,11 @@ def test_range_estimates_stay_close_and_need_no_events(spark, data_root):
     ranges = spark.createDataFrame([(day, day + dt.timedelta(days=2)), (day, day + dt.timedelta(days=2)), (day, day)],
                                    "range_start timestamp, range_end timestamp")
     assert [r.active_users for r in journeys.range_active_users(sketches, ranges).collect()] == [0, 0]
+
+
+def test_events_are_added_up_without_sorting_them_into_visits(spark):
+    rows = silver_frame(spark, [(1, 10, "view", 0.0, f"1969-12-31 {h}") for h in ("22:59:59", "23:29:59", "23:59:59")]
+                        + [(1, 10, "purchase", 2.5, "1970-01-01 00:29:59"), (1, 10, "view", 0.0, "1970-01-01 01:00:00")])
+    visits = journeys.user_sessions(rows)
+    assert [(r.view_count, r.purchase_count, r.revenue) for r in visits.orderBy("session_start").collect()] == [(3, 1, 2.5), (1, 0, 0.0)]
+    assert "MergingSessions" not in visits._jdf.queryExecution().executedPlan().toString()
