@@ -1,22 +1,26 @@
 """The purchase model: training rows, stratified split, scaling, logistic regression, evaluation.
 
 Everything runs on Spark: the split ranks rows by a seeded hash within
-(label, bucket) windows, scaling constants are one aggregate, the fit is
-MLlib's distributed L-BFGS and the metrics are aggregates over the scored test
-rows.  Only fitted constants (15 means, 15 scales, 16 coefficients) and two
-class counts pass through the driver.
+(label, bucket) windows, scaling constants are one aggregate, the fit takes a few
+Newton steps of one distributed pass each, and the metrics are aggregates over the
+scored test rows.  Only constants (15 means, 15 scales, 16 coefficients, and 153
+sums per core and pass) and two class counts pass through the driver.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -166,31 +170,79 @@ class PurchaseModel:
         return cls(names=names, pipeline=PipelineModel.load(path))
 
 
+def _newton_sums(batches: Iterator[pa.RecordBatch], theta: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Loss, gradient and second derivatives at ``theta``, summed over a task's rows of features, label and weight."""
+    k = len(theta)
+    total = np.zeros(1 + k + k * k)
+    for batch in batches:
+        *columns, y, w = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        x = np.column_stack([*columns, np.ones(len(y))])
+        margin = x @ theta
+        p = 0.5 * (1 + np.tanh(margin / 2))
+        total += np.concatenate([
+            [w @ (np.logaddexp(0, margin) - y * margin)], x.T @ (w * (p - y)), ((x.T * (w * p * (1 - p))) @ x).ravel()
+        ])
+    yield pa.RecordBatch.from_pydict({"sums": pa.array([total.tolist()], pa.list_(pa.float64()))})
+
+
+def _optimum(scaled: DataFrame, k: int, max_iter: int, tol: float) -> np.ndarray:
+    """The ``k`` coefficients and the intercept that minimise the penalised loss over ``scaled`` rows.
+
+    The error left after a Newton step is about the square of that step, so the
+    last one may be as long as the root of ``tol``.  A step that does not lower
+    the loss is halved.
+    """
+    theta, step, best = np.zeros(k + 1), np.zeros(k + 1), math.inf
+    penalty = np.diag([1.0] * k + [0.0])
+    for _ in range(max_iter):
+        at = theta + step
+        parts = scaled.mapInArrow(lambda batches: _newton_sums(batches, at), "sums array<double>").collect()
+        sums = np.sum([r.sums for r in parts], axis=0)
+        loss = sums[0] + at @ penalty @ at / 2
+        if not loss <= best * (1 + 1e-12):
+            step = step / 2
+            continue
+        theta, best = at, loss
+        step = -np.linalg.solve(sums[k + 2:].reshape(k + 1, k + 1) + penalty, sums[1:k + 2] + penalty @ theta)
+        if np.abs(step).max() <= math.sqrt(tol) * max(1.0, np.abs(theta).max()):
+            return theta + step
+    return theta
+
+
 def fit_purchase_model(train: DataFrame, names: list[str], max_iter: int = 1000, tol: float = 1e-10) -> PurchaseModel:
     """Fit the class-balanced, L2-regularised logistic regression on scaled training rows.
 
     The objective is sum(weight * log-loss) + |b|^2 / 2 with weights
-    n / (2 n_class).  MLlib minimises the weight-averaged loss plus
-    regParam / 2 * |b|^2; the weights sum to n, so regParam = 1 / n gives the
-    same optimum.  Standardisation is off because inputs are already scaled.
+    n / (2 n_class).  MLlib's own search takes hundreds of passes over the rows,
+    since the features are closely related; Newton steps take about ten.  Their
+    optimum is then given to MLlib as both bounds of every coefficient, which
+    makes it a model that can be saved and applied in a pipeline.  Standardisation
+    is off because inputs are already scaled.
     """
     scaling = standardize_features(train, names)
     consts = scaling.collect()  # one row per feature
     means = [float(r["mean"]) for r in consts]
     scales = [float(r["scale"]) for r in consts]
-    counts = train.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    n = train.count()
-    weights = counts.select("label", (F.lit(float(n)) / (F.lit(2.0) * F.col("n"))).alias("_weight"))
-    weighted = train.join(F.broadcast(weights), "label")  # at most two rows
+    counts = {r.label: r.n for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}  # at most two classes
+    n = sum(counts.values())
+    weight = F.lit(None).cast("double")
+    for label, size in counts.items():
+        weight = F.when(F.col("label") == F.lit(label), F.lit(n / (2.0 * size))).otherwise(weight)
+    weighted = train.filter(F.col("label").isNotNull()).withColumn("_weight", weight)
     scaler = SQLTransformer(statement=_scaling_sql(names, means, scales))
     assembler = VectorAssembler(inputCols=[f"_z_{x}" for x in names], outputCol="features")
+    scaled = scaler.transform(weighted.withColumn("label", F.col("label").cast("double")))
+    # Each task of each pass reports to the driver.  One task per core does.
+    scaled = scaled.coalesce(train.sparkSession.sparkContext.defaultParallelism)
+    found = _optimum(scaled.select(*[f"_z_{x}" for x in names], "label", "_weight"), len(names), max_iter, tol)
+    coefficients, intercept = DenseMatrix(1, len(names), found[:-1].tolist()), DenseVector(found[-1:].tolist())
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", weightCol="_weight", regParam=1.0 / n, elasticNetParam=0.0,
-        standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol, family="binomial",
+        standardization=False, fitIntercept=True, maxIter=0, family="binomial",
+        lowerBoundsOnCoefficients=coefficients, upperBoundsOnCoefficients=coefficients,
+        lowerBoundsOnIntercepts=intercept, upperBoundsOnIntercepts=intercept,
     )
-    staged = assembler.transform(scaler.transform(weighted.withColumn("label", F.col("label").cast("double"))))
-    # The fit makes hundreds of short passes, and each task of each reports to the driver.  One task per core does.
-    fitted = lr.fit(staged.coalesce(train.sparkSession.sparkContext.defaultParallelism))
+    fitted = lr.fit(assembler.transform(scaled))
     pipeline = PipelineModel(stages=[scaler, assembler, fitted])
     return PurchaseModel(names=names, pipeline=pipeline, scaling=scaling)
 

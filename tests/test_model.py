@@ -137,4 +137,21 @@ def test_the_fit_runs_one_task_per_core(spark):
     spark.sparkContext.setJobGroup("tests", "tests")
     stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("fit") for s in tracker.getJobInfo(job).stageIds]
     wide = [s for s in stages if s and s.numTasks >= 40 and s.numCompletedTasks]
-    assert len(stages) > 40 and len(wide) <= 8
+    assert 10 < len(stages) <= 40 and len(wide) <= 8
+
+
+def test_closely_related_features_need_few_passes(spark):
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=600)
+    names = list(model.FEATURE_NAMES[:12])
+    x = np.column_stack([base + rng.normal(scale=10.0 ** -(i % 4), size=600) for i in range(12)])
+    y = (x[:, 3] + 30 * (x[:, 2] - x[:, 3]) + rng.normal(scale=0.1, size=600) > 0.5).astype(int)
+    train = spark.createDataFrame([(*map(float, r), int(label)) for r, label in zip(x, y)],
+                                  ", ".join(f"{n} double" for n in names) + ", label int")
+    spark.sparkContext.setJobGroup("related", "fit of closely related features")
+    fitted = model.fit_purchase_model(train, names)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("related")
+    spark.sparkContext.setJobGroup("tests", "tests")
+    want = numpy_logistic((x - x.mean(axis=0)) / x.std(axis=0), y, 600 / (2 * np.bincount(y)[y]))
+    assert [*fitted.coefficients(), fitted.intercept()] == pytest.approx(list(want), abs=1e-7)
+    assert len(jobs) < 30
